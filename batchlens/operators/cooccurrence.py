@@ -5,11 +5,21 @@ With ``w = min(window, 20)``, positions ``i < j`` pair when ``j - i < w``; by de
 ``i <= max(0, n - w + 1)`` takes part (at the end of a file only one more token gets its pairs),
 and ``full_tail=True`` drops that bound. ``w <= 1`` gives no pairs.
 
-Plan: lines are shuffled once by ``(path, block)`` and numbered with a two-level running sum
-(:func:`batchlens.sources.lines.number_across_file`). Pairs inside one line come from array
-slices, with no shuffle at all. Only pairs that cross a line break need a join, and that join
-touches just the last ``w - 1`` tokens of each line (left) and the first ``w - 1`` tokens of each
-line (right), keyed on the unique ``(path, position)`` -- so it is neither skewed nor large.
+Plan (:func:`numbered_lines`): each line is tokenized where it is read, and the token arrays are
+shuffled once, by ``(path, block)`` with ``block = offset // 1 MiB``, so a file holding a large
+share of the corpus still spreads over many tasks. Two branches read that one shuffle (both use
+all of its columns, so Spark reuses the exchange):
+
+* per block, a small summary -- its token count and its first ``w - 1`` tokens -- is aggregated
+  without a further shuffle and turned, per file, into the block's starting position, the
+  file's token count and the ``w - 1`` tokens that follow the block;
+* the lines of each block are sorted once; in that order re-delivered copies are dropped (a copy
+  sits next to its original), tokens are counted up to each line, and each line gets the first
+  ``w - 1`` tokens of the lines after it.
+
+Joined with the (small) block summaries, every line knows its starting position and the tokens
+that follow it, so all pairs -- inside a line or across line breaks -- come from array slices of
+one row, with no join on positions.
 """
 
 from __future__ import annotations
@@ -18,9 +28,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import letter_tokens as letters_expr
-from batchlens.sources.lines import BLOCK_BYTES, file_blocks, number_across_file
+from batchlens.session import ensure_checkpoint_dir
 
 MAX_WINDOW = 20
+# Lines are grouped into blocks of this many bytes of file offset; a block is the unit one task
+# orders.
+BLOCK_BYTES = 1 << 20
 
 
 def effective_window(window: int) -> int:
@@ -28,12 +41,70 @@ def effective_window(window: int) -> int:
     return min(int(window), MAX_WINDOW)
 
 
-def numbered_lines(raw: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Lines once each with ``tokens`` (letter runs), ``ntok``, ``start`` and ``file_total``."""
-    blocks = file_blocks(raw, block_bytes).select(
-        "line_id", "path", "block", "offset", letters_expr("text").alias("tokens"))
-    blocks = blocks.withColumn("ntok", F.size("tokens").cast("long"))
-    return number_across_file(blocks, "ntok")
+def _block_summaries(shuffled: DataFrame, reach: int) -> DataFrame:
+    """``path, block, block_start, file_total, after`` for blocks holding tokens.
+
+    ``after`` is the first ``reach`` tokens of the file after the block. A block's lines are
+    collected as a set (copies are identical rows, so they collapse), which is bounded by the
+    block's bytes.
+    """
+    entry = F.when(F.size("tokens") > 0, F.struct(
+        "offset", "line_id", F.size("tokens").cast("long").alias("n"),
+        F.slice("tokens", 1, reach).alias("head")))
+    blocks = (shuffled.groupBy("path", "block")
+              .agg(F.array_sort(F.collect_set(entry)).alias("lines")))
+    blocks = blocks.select(
+        "path", "block",
+        F.aggregate("lines", F.lit(0).cast("long"), lambda acc, x: acc + x["n"]).alias("items"),
+        F.slice(F.flatten(F.transform(F.slice("lines", 1, reach), lambda x: x["head"])),
+                1, reach).alias("head"),
+    ).filter(F.col("items") > 0)
+    in_file = Window.partitionBy("path").orderBy("block")
+    return blocks.select(
+        "path", "block",
+        F.coalesce(F.sum("items").over(in_file.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).cast("long").alias("block_start"),
+        F.sum("items").over(Window.partitionBy("path")).cast("long").alias("file_total"),
+        F.slice(F.flatten(F.collect_list("head").over(in_file.rowsBetween(1, reach))),
+                1, reach).alias("after"),
+    )
+
+
+def numbered_lines(raw: DataFrame, window: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Lines holding tokens, once each: ``path, tokens, ntok, start, file_total, follow``.
+
+    ``start`` is the file position of the line's first token, ``file_total`` the file's token
+    count and ``follow`` the first ``w - 1`` tokens after the line in its file (fewer at the end).
+    """
+    reach = max(effective_window(window) - 1, 1)
+    shuffled = raw.select(
+        "line_id", "path", F.col("byte_offset").alias("offset"),
+        # Non-nullable, so both branches below keep identical plans and share the shuffle.
+        F.coalesce(F.floor(F.col("byte_offset") / F.lit(block_bytes)).cast("long"),
+                   F.lit(0).cast("long")).alias("block"),
+        letters_expr("text").alias("tokens"),
+    ).filter(F.col("path").isNotNull()).repartition("path", "block")
+    summaries = _block_summaries(shuffled, reach)
+
+    in_block = Window.partitionBy("path", "block").orderBy("offset", "line_id")
+    once = (shuffled.withColumn("prev", F.lag("line_id").over(in_block))
+            .filter(F.col("prev").isNull() | (F.col("prev") != F.col("line_id")))
+            .withColumn("ntok", F.size("tokens").cast("long"))
+            .filter(F.col("ntok") > 0))
+    lines = once.select(
+        "path", "block", "tokens", "ntok",
+        F.coalesce(F.sum("ntok").over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).cast("long").alias("local_start"),
+        F.flatten(F.collect_list(F.slice("tokens", 1, reach))
+                  .over(in_block.rowsBetween(1, reach))).alias("next_in_block"),
+    )
+    return lines.join(summaries, ["path", "block"]).select(
+        "path", "tokens", "ntok",
+        (F.col("block_start") + F.col("local_start")).alias("start"),
+        "file_total",
+        F.slice(F.concat("next_in_block", F.coalesce("after", F.array().cast("array<string>"))),
+                1, reach).alias("follow"),
+    )
 
 
 def letter_tokens(raw: DataFrame) -> DataFrame:
@@ -46,40 +117,33 @@ def letter_tokens(raw: DataFrame) -> DataFrame:
 def window_pairs(raw: DataFrame, window: int = 2, full_tail: bool = False) -> DataFrame:
     """``path, pos, word, neighbor, distance`` for every pair inside the window."""
     w = effective_window(window)
-    lines = numbered_lines(raw)
+    lines = numbered_lines(raw, window)
     if w <= 1:
         return lines.select(
             "path", F.lit(0).cast("long").alias("pos"), F.lit("").alias("word"),
             F.lit("").alias("neighbor"), F.lit(0).alias("distance")).filter(F.lit(False))
-    bound = F.greatest(F.lit(0), F.col("file_total") - F.lit(w - 1))
-
-    toks = lines.select("path", "start", "ntok", "file_total", "tokens",
-                        F.posexplode("tokens").alias("k", "word"))
-    toks = toks.withColumn("pos", (F.col("start") + F.col("k")).cast("long"))
-    if not full_tail:
-        toks = toks.filter(F.col("pos") <= bound)
-
-    # Pairs whose neighbour is in the same line: the next w-1 tokens of the line's array.
-    inline = toks.select(
-        "path", "pos", "word",
-        F.posexplode(F.slice("tokens", F.col("k").cast("int") + 2, w - 1))
-         .alias("d0", "neighbor"))
-    inline = inline.select("path", "pos", "word", "neighbor",
-                           (F.col("d0") + 1).cast("int").alias("distance"))
-
-    # Pairs that cross line breaks: tokens near the end of a line look up later lines' heads.
-    tails = toks.filter(F.col("k") + F.lit(w - 1) >= F.col("ntok")).select(
-        "path", "pos", "word",
-        F.explode(F.sequence((F.col("ntok") - F.col("k")).cast("int"), F.lit(w - 1)))
-         .alias("distance"))
-    tails = tails.withColumn("target", F.col("pos") + F.col("distance"))
-    heads = lines.select("path", "start", F.posexplode(F.slice("tokens", 1, w - 1))
-                         .alias("k", "neighbor"))
-    heads = heads.select("path", (F.col("start") + F.col("k")).cast("long").alias("target"),
-                         "neighbor")
-    crossing = tails.join(heads, ["path", "target"]).select(
-        "path", "pos", "word", "neighbor", F.col("distance").cast("int").alias("distance"))
-    return inline.unionByName(crossing)
+    reach = F.concat("tokens", "follow")
+    if full_tail:
+        sources = F.col("ntok")
+    else:
+        # Positions start .. bound of this line are pair sources.
+        bound = F.greatest(F.lit(0), F.col("file_total") - F.lit(w - 1))
+        sources = F.least(F.col("ntok"), F.greatest(F.lit(0), bound - F.col("start") + 1))
+    # Each source k of the line pairs with reach[k + d], d = 1 .. w-1; built as one array per
+    # line, so no row ever carries a copy of the whole line.
+    per_line = F.flatten(F.transform(
+        F.sequence(F.lit(0), F.col("sources").cast("int") - 1),
+        lambda k: F.transform(
+            F.sequence(F.lit(1), F.lit(w - 1)),
+            lambda d: F.struct(k.alias("k"), d.alias("distance"),
+                               F.get(F.col("reach"), k).alias("word"),
+                               F.get(F.col("reach"), k + d).alias("neighbor")))))
+    pairs = (lines.select("path", "start", reach.alias("reach"), sources.alias("sources"))
+             .filter(F.col("sources") > 0)
+             .select("path", "start", F.inline(per_line)))
+    return pairs.filter(F.col("neighbor").isNotNull()).select(
+        "path", (F.col("start") + F.col("k")).cast("long").alias("pos"), "word", "neighbor",
+        F.col("distance").cast("int").alias("distance"))
 
 
 def cooccurrence(raw: DataFrame, window: int = 2, full_tail: bool = False) -> DataFrame:
@@ -93,13 +157,17 @@ def cooccurrence(raw: DataFrame, window: int = 2, full_tail: bool = False) -> Da
 def top_neighbors(counts: DataFrame, k: int = 5) -> DataFrame:
     """``word, position, neighbor, count``: each word's ``k`` most frequent co-occurring words.
 
-    Ranked by count descending, ties by neighbour. The ``row_number() <= k`` filter lets Spark
-    keep only ``k`` rows per word in each task before the shuffle (window group limit).
+    Each unordered count is read once and turned into both of its directions by one generator
+    (a pair of equal words only once). Ranked by count descending, ties by neighbour; the
+    ``row_number() <= k`` filter lets Spark keep only ``k`` rows per word in each task before the
+    shuffle (window group limit).
     """
-    both = counts.select(F.col("word_a").alias("word"), F.col("word_b").alias("neighbor"),
-                         "count").unionByName(
-        counts.filter(F.col("word_a") != F.col("word_b"))
-              .select(F.col("word_b").alias("word"), F.col("word_a").alias("neighbor"), "count"))
+    forward = F.struct(F.col("word_a").alias("word"), F.col("word_b").alias("neighbor"))
+    backward = F.struct(F.col("word_b").alias("word"), F.col("word_a").alias("neighbor"))
+    directions = F.when(F.col("word_a") == F.col("word_b"), F.array(forward)).otherwise(
+        F.array(forward, backward))
+    both = counts.select(F.explode(directions).alias("d"), "count").select(
+        "d.word", "d.neighbor", "count")
     w = Window.partitionBy("word").orderBy(F.desc("count"), "neighbor")
     return (both.withColumn("position", F.row_number().over(w))
             .filter(F.col("position") <= k)
@@ -110,10 +178,14 @@ def top_neighbors(counts: DataFrame, k: int = 5) -> DataFrame:
 def relative_frequency(pairs: DataFrame) -> DataFrame:
     """``word, neighbor, count, share``: share of each follower among all followers of a word.
 
-    Pair counts and per-word totals are both aggregates (one row per key), so their join is
-    between two reduced tables; adaptive execution splits a word with very many followers.
+    The pair counts are needed twice (as rows and for the per-word totals), so they are
+    checkpointed once to the session's shared folder and both uses read that copy. Totals are an
+    aggregate of the counts (one row per word), and the join of the two stays skew-proof: a word
+    with very many followers meets a single total row, which adaptive execution can split.
     """
-    counts = pairs.groupBy("word", "neighbor").agg(F.count("*").alias("count"))
+    ensure_checkpoint_dir(pairs.sparkSession)
+    counts = (pairs.groupBy("word", "neighbor").agg(F.count("*").alias("count"))
+              .checkpoint(eager=True))
     totals = counts.groupBy("word").agg(F.sum("count").alias("followers"))
     return (counts.join(totals, "word")
             .select("word", "neighbor", "count",

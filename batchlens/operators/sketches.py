@@ -5,9 +5,9 @@
 * Quantiles use Spark's mergeable quantile summaries (``percentile_approx``).
 * Heavy hitters need exact membership at a threshold (every item at or above ``hi`` percent, no
   item below ``lo``). They are computed from exact counts, which partial aggregation makes a
-  cheap, skew-proof aggregation, and the threshold is a scalar subquery over the same counts, so
-  nothing but the final rows leaves the executors. The reported counts are therefore exact,
-  which is within any error bound.
+  cheap, skew-proof aggregation. The counts are checkpointed once, their total is the only value
+  brought to the driver, and the threshold filter reads the checkpointed copy. The reported
+  counts are therefore exact, which is within any error bound.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.session import ensure_checkpoint_dir
+
 # Relative standard deviation asked of HyperLogLog++ (about 1%, well inside a 3% bound).
 DISTINCT_RSD = 0.01
 # Accuracy parameter of percentile_approx: rank error at most 1/accuracy of the row count.
@@ -41,8 +43,12 @@ def heavy_hitters(counts: DataFrame, count_col: str, share: float,
     """Rows of ``counts`` whose ``count_col`` is at least ``share`` of the total.
 
     ``total`` is a one-row, one-column DataFrame with the total to compare against; by default
-    the sum of ``count_col``.
+    the sum of ``count_col``. The default total needs the counts twice, so they are checkpointed
+    once to the session's shared folder; only the total (one number) reaches the driver.
     """
     if total is None:
+        ensure_checkpoint_dir(counts.sparkSession)
+        counts = counts.checkpoint(eager=True)
         total = counts.agg(F.sum(count_col))
-    return counts.filter(F.col(count_col) >= F.lit(share) * total.scalar())
+    value = total.first()[0] or 0
+    return counts.filter(F.col(count_col) >= F.lit(share) * F.lit(value))
\ No newline at end of file

@@ -4,9 +4,9 @@ A *lines* DataFrame has the columns ``line_id, path, doc, offset, text``: one ro
 file, ``doc`` the file's base name and ``offset`` the byte offset at which the line starts.
 
 Delivered line tables may hold re-delivered copies of a line (same ``line_id``, identical row).
-:func:`read_lines` drops them with one shuffle keyed on ``line_id``; jobs that need a file's lines
-in order use :func:`file_blocks`, which shuffles once on ``(path, block)`` and drops the copies
-inside that same partitioning, so no second exchange of the text is needed.
+:func:`read_lines` drops them with one shuffle keyed on ``line_id``. (Jobs that need a file's
+lines in order drop copies inside their own ordering shuffle instead; see
+:mod:`batchlens.operators.cooccurrence`.)
 """
 
 from __future__ import annotations
@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.text import STOPWORD_TOKEN, base_name, extract_all, utf8_length
 
-# Lines are grouped into blocks of this many bytes of file offset when a file's lines must be
-# numbered in order; a block is the unit that one task orders, so one huge file still spreads
-# over many tasks.
-BLOCK_BYTES = 1 << 20
-
-
 def delivered_lines(raw: DataFrame) -> DataFrame:
     """Rename a delivered-lines table to the lines layout (copies not yet removed)."""
     return raw.select(
@@ -42,42 +36,6 @@ def read_lines(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     return lines.dropDuplicates(["line_id"])
 
 
-def file_blocks(raw: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Lines once each, hash-partitioned by ``(path, block)`` with ``block = offset // block_bytes``.
-
-    Copies of a line have the same path and offset, hence the same block, so they are removed
-    inside the partitioning that the per-block ordering uses next.
-    """
-    lines = delivered_lines(raw).drop(*(["loaded_at"] if "loaded_at" in raw.columns else []))
-    lines = lines.withColumn("block", F.floor(F.col("offset") / F.lit(block_bytes)).cast("long"))
-    return lines.repartition("path", "block").dropDuplicates(["path", "block", "line_id"])
-
-
-def number_across_file(blocks: DataFrame, count_col: str) -> DataFrame:
-    """Add ``start`` (items in earlier lines of the same file) and ``file_total`` (items in file).
-
-    ``blocks`` comes from :func:`file_blocks` and has a per-line item count in ``count_col``.
-    This is a two-level running sum: lines are ordered inside their block (one task per block),
-    and block totals -- one small row per block -- are ordered per file. No task ever holds all
-    lines of a file, so a single enormous file does not become one straggling task.
-    """
-    within = Window.partitionBy("path", "block").orderBy("offset", "line_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = blocks.withColumn("local_start", F.coalesce(F.sum(count_col).over(within), F.lit(0)))
-    totals = blocks.groupBy("path", "block").agg(F.sum(count_col).alias("block_items"))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("path")
-    totals = totals.select(
-        "path", "block",
-        F.coalesce(F.sum("block_items").over(earlier), F.lit(0)).alias("block_start"),
-        F.sum("block_items").over(whole).alias("file_total"),
-    )
-    return (local.join(totals, ["path", "block"])
-            .withColumn("start", (F.col("block_start") + F.col("local_start")).cast("long"))
-            .withColumn("file_total", F.col("file_total").cast("long"))
-            .drop("block_start", "local_start"))
-
-
 def read_documents(raw: DataFrame) -> DataFrame:
     """One row per file: ``path, doc, text, lines``; lines joined by LF in offset order.
 

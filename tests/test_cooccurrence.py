@@ -71,19 +71,33 @@ def test_letter_tokens_numbered_across_lines(raw):
     assert got == want
 
 
-def test_numbering_with_tiny_blocks(raw):
-    # Blocks of 8 bytes put nearly every line in its own block: the two-level running sum
-    # must still number tokens exactly as one ordered pass over the file would.
-    lines = co.numbered_lines(raw, block_bytes=8)
+@pytest.mark.parametrize("window", [2, 4])
+def test_numbering_with_tiny_blocks(raw, window):
+    # Blocks of 8 bytes put nearly every line in its own block: positions, file totals and the
+    # tokens following each line must still come out as one ordered pass over the file would.
+    lines = co.numbered_lines(raw, window, block_bytes=8)
+    files = _brute_tokens(_rows())
     got = {}
-    for r in lines.select("path", "start", "tokens", "file_total").collect():
+    for r in lines.select("path", "start", "tokens", "file_total", "follow").collect():
+        toks = files[r.path]
         for k, t in enumerate(r.tokens):
             got[(r.path, r.start + k)] = t
-        assert r.file_total == len(_brute_tokens(_rows())[r.path])
-    want = {(p, i): t for p, toks in _brute_tokens(_rows()).items() for i, t in enumerate(toks)}
+        assert r.file_total == len(toks)
+        after = r.start + len(r.tokens)
+        assert list(r.follow) == toks[after:after + window - 1]
+    want = {(p, i): t for p, toks in files.items() for i, t in enumerate(toks)}
     assert got == want
 
 
+@pytest.mark.parametrize("window", [2, 3, 6])
+def test_window_pairs_with_tiny_blocks(raw, window, monkeypatch):
+    numbered = co.numbered_lines
+    monkeypatch.setattr(co, "numbered_lines", lambda r, w=2: numbered(r, w, block_bytes=8))
+    got = Counter(tuple(r) for r in co.window_pairs(raw, window)
+                  .select("path", "pos", "word", "neighbor", "distance").collect())
+    assert got == _brute_pairs(_rows(), window)
+
+
 @pytest.mark.parametrize("window,full_tail", [(2, False), (3, False), (5, True), (25, False),
                                               (1, False)])
 def test_window_pairs(raw, window, full_tail):
