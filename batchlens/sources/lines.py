@@ -39,17 +39,18 @@ def read_lines(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
 def read_documents(raw: DataFrame) -> DataFrame:
     """One row per file: ``path, doc, text, lines``; lines joined by LF in offset order.
 
-    Files are never merged, even when base names repeat. A document is one row, so a single
-    file must fit in a task's memory; everything else is spread by path.
+    Files are never merged, even when base names repeat. Copies of a line are identical rows, so
+    collecting each file's lines as a set removes them inside the same (partially aggregated)
+    shuffle that gathers the file: the text crosses the network once. A document is one row, so
+    a single file must fit in a task's memory; everything else is spread by path.
     """
-    lines = read_lines(raw)
+    lines = delivered_lines(raw)
+    parts = F.array_sort(F.collect_set(F.struct("offset", "line_id", "text")))
     return (lines.groupBy("path")
-            .agg(F.first("doc").alias("doc"),
-                 F.sort_array(F.collect_list(F.struct("offset", "text"))).alias("parts"),
-                 F.count("*").alias("lines"))
+            .agg(F.first("doc").alias("doc"), parts.alias("parts"))
             .select("path", "doc",
                     F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
-                    F.col("lines").cast("long").alias("lines")))
+                    F.size("parts").cast("long").alias("lines")))
 
 
 def stopwords(stop_lines: DataFrame) -> DataFrame:
