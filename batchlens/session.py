@@ -22,7 +22,9 @@ def build_session(app_name: str = "batchlens", master: str | None = None,
 
     Adaptive execution coalesces small shuffle partitions, splits skewed join partitions and turns
     joins into broadcasts only when the measured side is small. ANSI mode makes overflow and bad
-    casts errors instead of silent NULLs or wrapped values.
+    casts errors instead of silent NULLs or wrapped values. Streaming state (one key per line id
+    for de-duplication, one row per hour for windows) lives in RocksDB on local disk rather than
+    on the JVM heap, with changelog checkpoints so each micro-batch uploads only its changes.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +37,9 @@ def build_session(app_name: str = "batchlens", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
