@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.joins import bounded_broadcast
+from batchlens.session import ensure_checkpoint_dir
 
 # Right operands with at most this many cells are broadcast to the join.
 BROADCAST_CELLS = 4_000_000
@@ -60,6 +61,11 @@ def matrix_product(m: DataFrame, n: DataFrame, m_shape: tuple[int, int],
     inner_n, c = n_shape
     if inner != inner_n:
         raise ValueError(f"inner sizes differ: M is {r}x{inner}, N is {inner_n}x{c}")
+    # Each operand is read more than once (product terms, touched rows or columns, the size
+    # check before a broadcast), so its cells are parsed once and checkpointed.
+    ensure_checkpoint_dir(m.sparkSession)
+    m = m.select("i", "j", "value").checkpoint(eager=True)
+    n = n.select("i", "j", "value").checkpoint(eager=True)
     product = multiply(m, n)
     if zeros == "omit":
         return product.filter(F.col("value") != 0)

@@ -27,16 +27,24 @@ CHECKPOINT_EVERY = 4
 
 
 def pagerank_step(state: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """One step over a ``page, rank, links`` state; returns the next ``page, rank, links``."""
+    """One step over a ``page, rank, links`` state; returns the next ``page, rank, links``.
+
+    One pass: every page with links emits its own row (carrying its links, no rank) and one
+    contribution row per link occurrence; a single aggregation by page sums the contributions
+    and keeps the links, so the state is read once and partial aggregation absorbs pages with
+    very many in-links.
+    """
     linked = state.filter(F.size("links") > 0)
-    contrib = (linked.select(F.explode("links").alias("page"),
-                             (F.col("rank") / F.size("links")).alias("c"))
-               .groupBy("page").agg(F.sum("c").alias("incoming")))
-    own = linked.select("page", "links")
-    return (own.join(contrib, "page", "full_outer")
+    share = F.col("rank") / F.size("links")
+    own = F.array(F.struct(F.col("page").alias("page"), F.lit(0.0).alias("c"),
+                           F.col("links").alias("links")))
+    sent = F.transform("links", lambda t: F.struct(
+        t.alias("page"), share.alias("c"), F.lit(None).cast("array<string>").alias("links")))
+    rows = linked.select(F.explode(F.concat(own, sent)).alias("r")).select("r.*")
+    return (rows.groupBy("page")
+            .agg(F.sum("c").alias("incoming"), F.first("links", ignorenulls=True).alias("links"))
             .select("page",
-                    (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0)))
-                    .alias("rank"),
+                    (F.lit(1.0 - damping) + F.lit(damping) * F.col("incoming")).alias("rank"),
                     F.coalesce("links", F.array().cast("array<string>")).alias("links")))
 
 
@@ -70,6 +78,9 @@ class RankIteration:
         ensure_checkpoint_dir(self.spark)
         self.damping = damping
         self.checkpoint_every = checkpoint_every
+        # The state feeds links, edges, vertices and the first ranks; it is built (parsed from
+        # its source) once and read back from the checkpoint by all of them.
+        state = state.select("page", "rank", "links").checkpoint(eager=True)
         self.links = state.filter(F.size("links") > 0).select("page", "links")
         self.edges = weighted_edges(state).repartition("src").persist()
         self.vertices = (self.links.select("page")

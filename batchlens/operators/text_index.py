@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.joins import bounded_broadcast
+from batchlens.session import ensure_checkpoint_dir
 from batchlens.functions.text import NORMALIZED_TERM, normalized_terms as norm_expr, \
     whitespace_tokens as ws_expr
 
@@ -89,8 +90,11 @@ def top_terms_with_postings(tf: DataFrame, k: int = 100) -> DataFrame:
     """``rank, term, postings, total`` for the ``k`` most frequent terms.
 
     Totals are computed first; postings are then built only for the chosen ``k`` terms, joined
-    through a broadcast of those ``k`` rows.
+    through a broadcast of those ``k`` rows. The term frequencies are read twice, so they are
+    built once and checkpointed to the session's shared folder.
     """
+    ensure_checkpoint_dir(tf.sparkSession)
+    tf = tf.select("term", "doc", "tf").checkpoint(eager=True)
     totals = tf.groupBy("term").agg(F.sum("tf").alias("total"))
     best = top_terms(totals, k)
     chosen = tf.join(F.broadcast(best.select("term")), "term")

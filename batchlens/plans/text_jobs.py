@@ -15,7 +15,7 @@ from batchlens.functions import formats
 from batchlens.functions.text import NORMALIZED_TERM
 from batchlens.operators import text_index as ti
 from batchlens.operators.similarity import document_similarity as similar_documents
-from batchlens.session import fresh_dir
+from batchlens.session import ensure_checkpoint_dir, fresh_dir
 from batchlens.sources.lines import read_documents as documents_of, read_lines as lines_of, \
     stopwords
 from batchlens.sources.sinks import read_written_lines, write_chunks as chunk_sink, write_lines
@@ -108,20 +108,28 @@ def top_terms_with_postings(spark: SparkSession, root: str, k: int = 100) -> Dat
     return ti.top_terms_with_postings(_tf(spark, root), k)
 
 
-def default_query_terms(spark: SparkSession, root: str, positions=(10, 20)) -> DataFrame:
+def default_query_terms(tf: DataFrame, positions=(10, 20)) -> DataFrame:
     """Terms at the given 1-based positions of the totals ranking (total desc, term asc)."""
-    totals = ti.term_totals(_lines(spark, root), _stop(spark, root))
+    totals = tf.groupBy("term").agg(F.sum("tf").alias("total"))
     best = ti.top_terms(totals, max(positions))
     return best.filter(F.col("rank").isin(list(positions))).select("term")
 
 
 def term_search_and(spark: SparkSession, root: str, terms: list[str] | None = None) -> DataFrame:
-    """Documents containing every query term, scored by their summed counts: ``doc, score``."""
+    """Documents containing every query term, scored by their summed counts: ``doc, score``.
+
+    Without ``terms`` the query is the terms ranked 10th and 20th by corpus count; the term
+    frequencies then serve both the query and the search, so they are built once and
+    checkpointed.
+    """
+    tf = _tf(spark, root)
     if terms:
         query = spark.createDataFrame([(t.lower(),) for t in terms], "term string")
     else:
-        query = default_query_terms(spark, root)
-    return ti.term_search_and(_tf(spark, root), query)
+        ensure_checkpoint_dir(spark)
+        tf = tf.checkpoint(eager=True)
+        query = default_query_terms(tf)
+    return ti.term_search_and(tf, query)
 
 
 def document_similarity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
