@@ -8,9 +8,10 @@ in-links vanishes.
 
 Iterating: from the first step on, the vertex set is fixed (the edge endpoints) and the links
 never change, so the loop keeps a static weighted edge table ``src, dst, share`` (repeated links
-collapsed, ``share = weight / out_degree``) hash-partitioned by ``src`` and cached once, and a
-small ``page, rank`` table per step. Each step is one join on ``src`` plus one aggregation on
-``dst`` whose partial aggregation absorbs pages with very many in-links. Lineage is cut with
+collapsed, ``share = weight / out_degree``, plus a zero-share self-edge per vertex so every vertex
+gets a row) hash-partitioned by ``src`` and cached once, and a small ``page, rank`` table per
+step. Each step is one join on ``src`` plus one aggregation on ``dst`` whose partial aggregation
+absorbs pages with very many in-links. Lineage is cut with
 reliable checkpoints in the session's checkpoint folder every few steps, so a lost executor
 recomputes at most those steps.
 """
@@ -56,13 +57,12 @@ def weighted_edges(state: DataFrame) -> DataFrame:
             .select("src", "dst", (F.col("w") / F.col("deg")).alias("share")))
 
 
-def _advance(ranks: DataFrame, edges: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
+def _advance(ranks: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     incoming = (ranks.join(edges, ranks.page == edges.src)
                 .select(F.col("dst").alias("page"), (F.col("rank") * F.col("share")).alias("c"))
                 .groupBy("page").agg(F.sum("c").alias("incoming")))
-    return (vertices.join(incoming, "page", "left")
-            .select("page", (F.lit(1.0 - damping)
-                             + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank")))
+    return incoming.select(
+        "page", (F.lit(1.0 - damping) + F.lit(damping) * F.col("incoming")).alias("rank"))
 
 
 class RankIteration:
@@ -82,16 +82,20 @@ class RankIteration:
         # its source) once and read back from the checkpoint by all of them.
         state = state.select("page", "rank", "links").checkpoint(eager=True)
         self.links = state.filter(F.size("links") > 0).select("page", "links")
-        self.edges = weighted_edges(state).repartition("src").persist()
-        self.vertices = (self.links.select("page")
-                         .unionByName(self.edges.select(F.col("dst").alias("page")))
-                         .distinct().persist())
+        edges = weighted_edges(state)
+        vertices = (self.links.select("page")
+                    .unionByName(edges.select(F.col("dst").alias("page"))).distinct())
+        # A zero-share self-edge per vertex makes every vertex appear in each step's sum, so a
+        # step needs no join with the vertex list: one join on src, one aggregation on dst.
+        loops = vertices.select(F.col("page").alias("src"), F.col("page").alias("dst"),
+                                F.lit(0.0).alias("share"))
+        self.edges = edges.unionByName(loops).repartition("src").persist()
         self.ranks = state.select("page", "rank")
         self.steps = 0
 
     def step(self) -> DataFrame:
         """Advance one step; every few steps the ranks are checkpointed (lineage cut)."""
-        self.ranks = _advance(self.ranks, self.edges, self.vertices, self.damping)
+        self.ranks = _advance(self.ranks, self.edges, self.damping)
         self.steps += 1
         if self.steps % self.checkpoint_every == 0:
             self.ranks = self.ranks.checkpoint(eager=True)
@@ -113,7 +117,6 @@ class RankIteration:
 
     def release(self) -> None:
         self.edges.unpersist()
-        self.vertices.unpersist()
 
 
 def pagerank(state: DataFrame, steps: int = 10, damping: float = DAMPING) -> DataFrame:
@@ -128,9 +131,11 @@ def pagerank_until_converged(state: DataFrame, tolerance: float = 1e-10,
     """``page, rank, steps``: iterate until no rank changes by more than ``tolerance``.
 
     The change is measured with one small aggregate per check (the largest absolute change),
-    which is the only value brought to the driver.
+    which is the only value brought to the driver. Every check runs a job, so the ranks are
+    checkpointed after every step: each check then reads two stored rank tables instead of
+    recomputing steps since an earlier checkpoint.
     """
-    it = RankIteration(state, damping)
+    it = RankIteration(state, damping, checkpoint_every=1)
     previous = it.ranks
     while True:
         for _ in range(check_every):
