@@ -28,12 +28,14 @@ def delivered_lines(raw: DataFrame) -> DataFrame:
 def read_lines(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     """Each delivered line once: ``line_id, path, doc, offset, text`` (+ ``loaded_at``).
 
-    Copies share their ``line_id`` and are identical, so keeping any one of them is exact.
+    Copies share their ``line_id`` and are identical rows, so removing whole-row duplicates is
+    exact; as a plain ``distinct`` it runs as a hash aggregation (partial before the shuffle)
+    instead of sorting the text by ``line_id``.
     """
     lines = delivered_lines(raw)
     if not keep_loaded_at and "loaded_at" in lines.columns:
         lines = lines.drop("loaded_at")
-    return lines.dropDuplicates(["line_id"])
+    return lines.distinct()
 
 
 def read_documents(raw: DataFrame) -> DataFrame:
