@@ -68,6 +68,18 @@ def document_frequency(tf: DataFrame) -> DataFrame:
     return tf.groupBy("term").agg(F.count("*").alias("docs"), F.sum("tf").alias("total"))
 
 
+def tfidf(tf: DataFrame, corpus_docs: int) -> DataFrame:
+    """``term, doc, tf, docs, tfidf`` with ``tfidf = tf * ln(corpus_docs / docs)``.
+
+    ``docs`` is the number of documents containing the term. It is an aggregate of ``tf`` (one row
+    per term, partially aggregated) joined back on the term; a term found in very many documents
+    meets a single row there, which adaptive execution can split or broadcast.
+    """
+    docs = tf.groupBy("term").agg(F.count("*").alias("docs"))
+    weight = F.col("tf") * F.log(F.lit(float(corpus_docs)) / F.col("docs"))
+    return tf.join(docs, "term").select("term", "doc", "tf", "docs", weight.alias("tfidf"))
+
+
 def frequency_index(tf: DataFrame) -> DataFrame:
     """``term, postings, total``: each term's ``(doc, tf)`` list sorted by doc, with its total."""
     return (tf.groupBy("term")

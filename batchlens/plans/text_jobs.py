@@ -82,6 +82,20 @@ def document_frequency(spark: SparkSession, root: str) -> DataFrame:
     return ti.document_frequency(_tf(spark, root))
 
 
+def tfidf_scores(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF weight of each non-stop term in each document: ``term, doc, tf, docs, tfidf``.
+
+    ``tfidf = tf * ln(N / docs)`` with ``N`` the number of documents of the corpus (base names
+    with at least one line) and ``docs`` the documents containing the term. The term
+    frequencies are read twice (per-term counts, then the weights), so they are built once and
+    checkpointed; ``N`` is the one number brought to the driver.
+    """
+    ensure_checkpoint_dir(spark)
+    tf = _tf(spark, root).checkpoint(eager=True)
+    corpus_docs = _lines(spark, root).select("doc").distinct().count()
+    return ti.tfidf(tf, corpus_docs)
+
+
 def frequency_index(spark: SparkSession, root: str) -> DataFrame:
     """Per-term postings ``(doc, tf)`` sorted by doc, with the total: ``term, postings, total``."""
     return ti.frequency_index(_tf(spark, root))

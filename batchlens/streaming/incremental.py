@@ -121,8 +121,11 @@ def incremental_index_merge(spark: SparkSession, root: str, batches: int = 4,
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
-    """Delivered lines once each with ``doc`` and the UTC ``load_date``."""
-    once = raw.dropDuplicates(["line_id"])
+    """Delivered lines once each with ``doc`` and the UTC ``load_date``.
+
+    Copies are identical rows, so a whole-row ``distinct`` (a hash aggregation) removes them.
+    """
+    once = raw.select("line_id", "path", "byte_offset", "text", "loaded_at").distinct()
     return once.select("line_id", "path", F.substring_index("path", "/", -1).alias("doc"),
                        "byte_offset", "text", "loaded_at",
                        F.to_date("loaded_at").alias("load_date"))
