@@ -20,13 +20,13 @@ classified AS (
                 THEN 'out_of_range' END AS pre
     FROM mparsed
 ),
-judged AS (
+checked AS (
     SELECT matrix, line_id, line, i, j, value, nrows, ncols,
            CASE WHEN pre IS NOT NULL THEN pre
                 WHEN count(*) OVER (PARTITION BY matrix, pre, i, j) > 1 THEN 'duplicate' END AS reason
     FROM classified
 ),
 valid AS (
-    SELECT matrix, i, j, value, nrows, ncols FROM judged WHERE reason IS NULL
+    SELECT matrix, i, j, value, nrows, ncols FROM checked WHERE reason IS NULL
 )
-SELECT matrix, line_id, line, reason FROM judged WHERE reason IS NOT NULL
+SELECT matrix, line_id, line, reason FROM checked WHERE reason IS NOT NULL
