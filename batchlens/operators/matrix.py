@@ -1,9 +1,9 @@
 """Exact sparse integer matrix product ``P = M x N``.
 
 ``P[i,k] = sum over j of M[i,j] * N[j,k]``; absent cells are 0. Products and sums are exact:
-products are 64-bit with ANSI overflow errors, and the sum is accumulated as a 38-digit decimal
-and narrowed back to 64 bits at the end, so the result never wraps and never fails merely
-because a partial sum in some task left the 64-bit range.
+each product and the sum are 38-digit decimals (any product of two 64-bit integers fits), and
+the sum is narrowed back to 64 bits at the end with ANSI overflow errors, so the result never
+wraps and never fails merely because one term or a partial sum left the 64-bit range.
 
 Plan: one equi-join on the inner index ``j`` and one aggregation on ``(i, k)``. The right operand
 is broadcast when its number of cells is below a checked bound; otherwise both sides shuffle on
@@ -32,8 +32,9 @@ def multiply(m: DataFrame, n: DataFrame, broadcast_cells: int = BROADCAST_CELLS)
     left = m.select("i", F.col("j").alias("inner"), F.col("value").alias("a"))
     right = n.select(F.col("i").alias("inner"), F.col("j").alias("k"), F.col("value").alias("b"))
     right = bounded_broadcast(right, broadcast_cells)
+    exact = "decimal(38,0)"  # holds any product of two 64-bit integers
     terms = left.join(right, "inner").select(
-        "i", "k", (F.col("a") * F.col("b")).cast("decimal(20,0)").alias("p"))
+        "i", "k", (F.col("a").cast(exact) * F.col("b").cast(exact)).alias("p"))
     return (terms.groupBy("i", "k").agg(F.sum("p").alias("s"))
             .select("i", F.col("k").alias("j"), F.col("s").cast("long").alias("value")))
 

@@ -54,3 +54,19 @@ def test_shapes_must_agree(operands):
     m, n = operands
     with pytest.raises(ValueError):
         matrix_product(m, n, (4, 3), (4, 2))
+
+
+def test_terms_beyond_64_bits_that_cancel(spark):
+    # Each product term exceeds 64 bits, but the two cancel, leaving only the third term (5).
+    big = 4_000_000_000_000
+    m = spark.createDataFrame([(1, 1, big), (1, 2, -big), (1, 3, 5)], CELLS)
+    n = spark.createDataFrame([(1, 1, big), (2, 1, big), (3, 1, 1)], CELLS)
+    assert [tuple(r) for r in multiply(m, n).collect()] == [(1, 1, 5)]
+
+
+def test_result_beyond_64_bits_is_an_error(spark):
+    big = 4_000_000_000_000
+    m = spark.createDataFrame([(1, 1, big)], CELLS)
+    n = spark.createDataFrame([(1, 1, big)], CELLS)
+    with pytest.raises(Exception, match="(?i)overflow|out of range|cannot be represented"):
+        multiply(m, n).collect()
