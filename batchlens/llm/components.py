@@ -1,0 +1,40 @@
+"""Connected components of a graph that is far too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from batchlens.llm.working import WorkingTables
+
+
+def _least_neighbour(edges: DataFrame) -> DataFrame:
+    """Edges (u, v) with the smallest node among u and its neighbours v as ``least``."""
+    least = edges.groupBy("u").agg(F.min("v").alias("least"))
+    return edges.join(least, "u").withColumn("least", F.least("u", "least"))
+
+
+def components(edges: DataFrame, tables: WorkingTables, name: str) -> DataFrame:
+    """For each node of ``edges`` (a, b), the smallest node that links lead to, as ``root``.
+
+    Alternating stars: every node hands its larger, then its smaller neighbours to the smallest
+    node it knows, until all edges lead to a root. This takes a number of steps that grows with
+    the logarithm of the graph, whatever its shape. Neighbours are never gathered in one place.
+    """
+    now = tables.save(f"{name}-0", edges.filter("a != b").select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    step, before = 0, None
+    while True:
+        state = now.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
+        if state == before:
+            break
+        before, step = state, step + 1
+        both = now.union(now.select(F.col("v"), F.col("u")))
+        large = _least_neighbour(both).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        linked = _least_neighbour(large.distinct())
+        small = linked.select(F.col("v").alias("u"), F.col("least").alias("v")) \
+            .union(linked.select("u", F.col("least").alias("v"))).filter("u != v").distinct()
+        now = tables.save(f"{name}-{step}", small)
+        tables.drop(f"{name}-{step - 1}")
+    return now.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
+        now.select("v", "v").distinct())
