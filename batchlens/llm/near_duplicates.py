@@ -8,6 +8,10 @@ ones, of which two must be shared, and these are indexed in pairs.
 Documents with equal sets are one node. In each list of the index, all nodes are compared with one
 node of it first, which joins a group of near copies without comparing all its pairs; only pairs
 that are still in different groups after that are compared among themselves.
+
+A comparison starts with sketches of 512 bits, in which every shingle of a set flips one bit. Two
+sets differ in at least as many shingles as their sketches do in bits, so most pairs end there; the
+sets themselves are made anew from the text, for the documents of the other pairs alone.
 """
 
 from __future__ import annotations
@@ -26,9 +30,10 @@ from batchlens.llm.words import BASE, SPACED_LOWER, grams, mix, signed, words_of
 from batchlens.llm.working import WorkingTables, row_key, ship_package
 from batchlens.sources.tables import table
 
-FREQUENT = 256           # occurrences in prefixes from which a shingle counts as frequent
-FREQUENT_LIMIT = 1 << 20  # most shingles in that class: 8 MB are sent to each worker
-PIVOT_ROUNDS = 3
+FREQUENT = 32            # occurrences in prefixes from which a shingle counts as frequent
+FREQUENT_LIMIT = 1 << 21  # most shingles in that class: 16 MB are sent to each worker
+PIVOT_ROUNDS = 2
+SKETCH_WORDS = 8
 KEY = "struct<a: bigint, b: bigint>"
 
 
@@ -78,23 +83,32 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     return np.concatenate([rare, mix(often[one] * np.uint64(BASE) + often[other])])
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell which of 512 classes hold an odd number of a set's shingles."""
+    bits = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
 def _index(n: int, percent: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, common = TaskContext.get().partitionId() << 33, frequent.value
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                sizes, contents, entries = [], [], []
+                sizes, contents, sketches, entries = [], [], [], []
                 for shingles in shingle_sets(part.column("text"), n):
                     sizes.append(len(shingles))
                     contents.append(hashlib.blake2b(shingles, digest_size=16).digest())
+                    sketches.append(sketch(shingles))
                     entries.append(signatures(shingles, common, percent))
                 ends = np.cumsum([0, *map(len, entries)]).astype(np.int32)
                 yield pa.record_batch([
                     pa.array(np.arange(row, row + len(part))), part.column("doc_id"), part.column("key"),
                     pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * SKETCH_WORDS),
+                                             pa.array(np.concatenate(sketches))),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(np.concatenate(entries))))],
-                    names=["row", "doc_id", "key", "n_shingles", "content", "entries"])
+                    names=["row", "doc_id", "key", "n_shingles", "content", "sketch", "entries"])
                 row += len(part)
     return run
 
@@ -133,48 +147,56 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     frequent = spark.sparkContext.broadcast(np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)))
     scanned = tables.save("scanned", source.mapInArrow(
         _index(n, percent, frequent),
-        f"row long, doc_id long, key {KEY}, n_shingles long, content binary, entries array<long>"))
+        f"row long, doc_id long, key {KEY}, n_shingles long, content binary, sketch array<long>, "
+        "entries array<long>"))
     nodes = tables.save("nodes", scanned.filter("n_shingles > 0").groupBy("content").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("first_id")))
     entries = scanned.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").select(
-        F.explode("entries").alias("entry"), F.col("row").alias("node"), F.col("n_shingles").alias("size"))
+        F.explode("entries").alias("entry"), F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch")
     shared = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
         .filter("low < high").select("entry")
     lists = tables.save("lists", entries.join(shared, "entry"))
-    wanted = scanned.select("row", "key").join(lists.select(F.col("node").alias("row")).distinct(), "row") \
-        .groupBy("key").agg(F.min("row").alias("node"))
-    sets = tables.save("sets", source.select("key", "text").join(wanted, "key").select("node", "text")
-                       .mapInArrow(_sets(n), "node long, shingles array<long>")
-                       .dropDuplicates(["node"]))
+    keys = scanned.select(F.col("row").alias("node"), "key")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def similar(one: str, other: str):
+        """Whether sizes and sketches allow the similarity asked for."""
+        size, other_size = F.col(f"{one}size"), F.col(f"{other}size")
+        bits = F.aggregate(F.zip_with(f"{one}sketch", f"{other}sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                           F.lit(0), lambda total, x: total + x)
+        return ((F.least(size, other_size) * 100 >= F.greatest(size, other_size) * percent)
+                & (bits * (100 + percent) <= (size + other_size) * (100 - percent)))
+
+    def linked(pairs: DataFrame, step: int) -> DataFrame:
         """Those pairs (a, b) whose sets are similar enough."""
+        pairs = tables.save(f"pairs-{step}", pairs.distinct())
+        nodes_ = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = tables.save(f"wanted-{step}", keys.join(nodes_, "node"))
+        sets = tables.save(f"sets-{step}", source.select("key", "text").join(wanted, "key").select("node", "text")
+                           .mapInArrow(_sets(n), "node long, shingles array<long>").dropDuplicates(["node"]))
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a") \
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
         common = F.size(F.array_intersect("one", "other")).cast("long")
         union = F.size("one") + F.size("other") - common
-        return both.filter(common * 100 >= union * percent).select("a", "b")
-
-    def similar_size(a: str, b: str):
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+        links = tables.save(f"links-{step}", both.filter(common * 100 >= union * percent).select("a", "b"))
+        tables.drop(f"pairs-{step}", f"wanted-{step}", f"sets-{step}")
+        return links
 
     groups = spark.createDataFrame([], "node long, root long")
     links = None
     for step in range(PIVOT_ROUNDS + 1):
         labelled = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = labelled.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                              F.min(F.struct(F.xxhash64("node", F.lit(step)), "node", "root", "size"))
-                                              .alias("pivot")).filter("low < high")
+        split = labelled.groupBy("entry").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"),
+            F.min(F.struct(F.xxhash64("node", F.lit(step)).alias("draw"), "node", "root", "size", "sketch"))
+            .alias("other")).filter("low < high")
         if step < PIVOT_ROUNDS:
-            pairs = labelled.join(split.select("entry", "pivot"), "entry") \
-                .filter(F.col("root") != F.col("pivot.root")).filter(similar_size("size", "pivot.size")) \
-                .select(F.greatest("node", "pivot.node").alias("a"), F.least("node", "pivot.node").alias("b"))
+            pairs = labelled.join(split.select("entry", "other"), "entry").filter("root != other.root")
         else:
-            rest = tables.save("rest", labelled.join(split.select("entry"), "entry"))
-            other = rest.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "size")])
-            pairs = rest.join(other, "entry").filter("root < other_root").filter(similar_size("size", "other_size")) \
-                .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"))
-        found = tables.save(f"links-{step}", linked(pairs.distinct()))
+            rest = labelled.join(split.select("entry"), "entry")
+            other = rest.select("entry", F.struct("node", "root", "size", "sketch").alias("other"))
+            pairs = rest.join(other, "entry").filter("root < other.root")
+        found = linked(pairs.filter(similar("", "other.")).select(
+            F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")), step)
         links = found if links is None else links.union(found)
         groups = components(links, tables, f"groups-{step}")
     members = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
