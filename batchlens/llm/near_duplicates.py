@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.components import components
 from batchlens.llm.words import BASE, SPACED_LOWER, grams, mix, signed, words_of
-from batchlens.llm.working import WorkingTables, row_key, ship_package
+from batchlens.llm.working import WorkingTables, row_key, ship_package, unused_name
 from batchlens.sources.tables import table
 
 FREQUENT = 32            # occurrences in prefixes from which a shingle counts as frequent
@@ -132,7 +132,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     ``n``-word shingles, or all its words as one shingle if they are fewer. Documents are linked if
     their sets' intersection has at least ``percent`` hundredths of their union. Columns: ``key``
     (see :func:`row_key`), ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
-    that links lead to. Null and empty texts have no shingles and no links. A null id is never
+    that links lead to, and ``group``, the same for all of a group. Null and empty texts have no shingles and no links. A null id is never
     the smallest, unless a group has no other. Repeated rows each get a row.
     """
     if not 50 < percent <= 100:
@@ -201,12 +201,27 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
         groups = components(links, tables, f"groups-{step}")
     members = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    by_content = members.join(least, "root").select("content", "component_id")
+    by_content = members.join(least, "root").select("content", "root", "component_id")
     return tables.save("groups", scanned.select("key", "doc_id", "n_shingles", "content").join(
         by_content, "content", "left").select(
-        "key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+        "key", "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id"))
+        .otherwise(F.col("component_id")).alias("component_id"), F.col("root").alias("group")))
+
+
+def keep_one_of_each_group(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``documents``, with all their columns, of each group of near copies only the smallest id.
+
+    Texts without words belong to no group and stay. Rows equal in id and text stay once.
+    """
+    groups = near_duplicate_groups(documents, n, percent)
+    first = groups.filter(F.col("group").isNotNull()).groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")).select("first.key")
+    name = unused_name(documents, "row_key")
+    kept = first.union(groups.filter(F.col("group").isNull()).select("key")).withColumnRenamed("key", name)
+    return documents.withColumn(name, row_key()).join(kept, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return near_duplicate_groups(table(spark, tables_dir, "documents"), 3, 90).drop("key")
+    return near_duplicate_groups(table(spark, tables_dir, "documents"), 3, 90).select(
+        "doc_id", "n_shingles", "component_id")

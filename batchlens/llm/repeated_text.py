@@ -14,6 +14,7 @@ one reference.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.llm.words import SPACED, grams, signed, smallest_grams, words_of
-from batchlens.llm.working import WorkingTables, row_key, ship_package
+from batchlens.llm.working import WorkingTables, row_key, ship_package, unused_name
 from batchlens.sources.tables import table
 
+WORD = re.compile(rb"[^ \t\n\x0b\x0c\r]+")
 ANCHOR_SHARE = 3  # an anchor has a third of a window's words
 KEY = "struct<a: bigint, b: bigint>"
 SPAN = "struct<start: bigint, end: bigint, source_id: bigint, source_start: bigint>"
@@ -151,12 +153,45 @@ def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """The rows of ``documents`` with their ``spans``; rows equal in id and text share them."""
-    from batchlens.llm.working import unused_name
     name = unused_name(documents, "row_key")
     shared = spans.select(F.col("key").alias(name), "n_words", "spans").dropDuplicates([name])
     return documents.withColumn(name, row_key()).join(shared, name).drop(name)
 
 
+def _cut(text: str, spans: list[dict]) -> str:
+    """``text`` without the words in ``spans``; the white space before each gap stays."""
+    data = text.encode()
+    starts = [m.start() for m in WORD.finditer(data)] + [len(data)]
+    out, done = [data[:starts[0]]], 0
+    for span in spans:
+        if span["start"] > done:
+            out.append(data[starts[done]:starts[span["start"]]])
+        done = max(done, span["end"])
+    return b"".join([*out, data[starts[done]:]]).decode()
+
+
+def remove_repeated_text(documents: DataFrame, window: int = 50) -> DataFrame:
+    """``documents``, with all their columns, without the passages that smaller ids have.
+
+    Documents of which nothing is left are dropped; texts that were empty before stay.
+    """
+    name = unused_name(documents, "spans")
+    at = documents.columns.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [_cut(t.as_py(), s.as_py()) if len(s) else t.as_py()
+                     for t, s in zip(batch.column(at), batch.column(len(batch.columns) - 1))]
+            left = [bool(t and t.strip()) or not len(s) for t, s in zip(texts, batch.column(len(batch.columns) - 1))]
+            columns = [*batch.columns[:at], pa.array(texts, pa.string()), *batch.columns[at + 1:-1]]
+            yield pa.record_batch(columns, names=batch.schema.names[:-1]).filter(pa.array(left, pa.bool_()))
+
+    spans = repeated_spans(documents, window).select("key", F.col("spans").alias(name)).dropDuplicates(["key"])
+    key = unused_name(documents, "row_key")
+    return documents.withColumn(key, row_key()).join(spans.withColumnRenamed("key", key), key) \
+        .select(*documents.columns, name).mapInArrow(cut, documents.schema)
+
+
 def repeated_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document an earlier one has, and a digest of the text that is left."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
