@@ -10,8 +10,9 @@ node of it first, which joins a group of near copies without comparing all its p
 that are still in different groups after that are compared among themselves.
 
 A comparison starts with sketches of 512 bits, in which every shingle of a set flips one bit. Two
-sets differ in at least as many shingles as their sketches do in bits, so most pairs end there; the
-sets themselves are made anew from the text, for the documents of the other pairs alone.
+sets differ in at least as many shingles as their sketches do in bits, so most pairs end there, and
+nearly all others at wider sketches that grow with the text. The sets themselves are made anew from
+the text, for the documents of the pairs that are left.
 """
 
 from __future__ import annotations
@@ -89,26 +90,54 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
 
 
+def wide_sketch(shingles: np.ndarray) -> bytes:
+    """The same with at least as many bits as shingles, and so as telling for long texts."""
+    size = max(64, 1 << max(0, len(shingles) - 1).bit_length())
+    bits = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((bits & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """In how many shingles two sets differ at least, by their wide sketches."""
+    a, b = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+    while len(a) != len(b):  # a sketch's halves add up to the sketch of half the size
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[:len(a) // 2] ^ a[len(a) // 2:]
+    return int(np.unpackbits(a ^ b).sum())
+
+
+def _close(percent: int):
+    """Pairs whose wide sketches allow the similarity asked for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("sizes").to_pylist()
+            near = [least_difference(one, other) * (100 + percent) <= size * (100 - percent) for one, other, size in zip(
+                batch.column("one").to_pylist(), batch.column("other").to_pylist(), sizes)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+    return run
+
+
 def _index(n: int, percent: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, common = TaskContext.get().partitionId() << 33, frequent.value
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                sizes, contents, sketches, entries = [], [], [], []
+                sizes, contents, sketches, wide, entries = [], [], [], [], []
                 for shingles in shingle_sets(part.column("text"), n):
                     sizes.append(len(shingles))
                     contents.append(hashlib.blake2b(shingles, digest_size=16).digest())
                     sketches.append(sketch(shingles))
+                    wide.append(wide_sketch(shingles))
                     entries.append(signatures(shingles, common, percent))
                 ends = np.cumsum([0, *map(len, entries)]).astype(np.int32)
                 yield pa.record_batch([
                     pa.array(np.arange(row, row + len(part))), part.column("doc_id"), part.column("key"),
                     pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * SKETCH_WORDS),
-                                             pa.array(np.concatenate(sketches))),
+                                             pa.array(np.concatenate(sketches))), pa.array(wide, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(np.concatenate(entries))))],
-                    names=["row", "doc_id", "key", "n_shingles", "content", "sketch", "entries"])
+                    names=["row", "doc_id", "key", "n_shingles", "content", "sketch", "wide", "entries"])
                 row += len(part)
     return run
 
@@ -148,7 +177,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     scanned = tables.save("scanned", source.mapInArrow(
         _index(n, percent, frequent),
         f"row long, doc_id long, key {KEY}, n_shingles long, content binary, sketch array<long>, "
-        "entries array<long>"))
+        "wide binary, entries array<long>"))
     nodes = tables.save("nodes", scanned.filter("n_shingles > 0").groupBy("content").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("first_id")))
     entries = scanned.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").select(
@@ -168,7 +197,11 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
 
     def linked(pairs: DataFrame, step: int) -> DataFrame:
         """Those pairs (a, b) whose sets are similar enough."""
-        pairs = tables.save(f"pairs-{step}", pairs.distinct())
+        first, second = (scanned.select(F.col("row").alias(node), F.col("wide").alias(name), F.col("n_shingles").alias(size))
+                         for node, name, size in (("a", "one", "n"), ("b", "other", "m")))
+        pairs = tables.save(f"pairs-{step}", pairs.distinct().join(first, "a").join(second, "b").select(
+            "a", "b", "one", "other", (F.col("n") + F.col("m")).alias("sizes")).mapInArrow(
+            _close(percent), "a long, b long"))
         nodes_ = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = tables.save(f"wanted-{step}", keys.join(nodes_, "node"))
         sets = tables.save(f"sets-{step}", source.select("key", "text").join(wanted, "key").select("node", "text")
