@@ -86,16 +86,17 @@ def distances(rows: DataFrame, statistics: dict[str, float], tables: WorkingTabl
         near = tables.save(f"distances-{step}", near)
         core = near.groupBy("kind").agg(F.percentile_approx("distance", CORE).alias("most"))
         pairs = [(a, b) for i, a in enumerate(names) for b in names[:i + 1]]
-        means = near.join(core, "kind").filter("distance <= most").groupBy("kind").agg(
+        means = tables.save(f"means-{step}", near.join(core, "kind").filter("distance <= most").groupBy("kind").agg(
             *[F.avg(c).alias(f"m_{c}") for c in names],
-            *[F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in pairs])
+            *[F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in pairs]))
         # Row by row of the Cholesky factor: later entries use the columns made before.
         for i, a in enumerate(names):
             for j, b in enumerate(names[:i + 1]):
                 rest = F.col(f"c_{a}_{b}") - sum((F.col(f"f_{a}_{k}") * F.col(f"f_{b}_{k}") for k in names[:j]), F.lit(0.0))
                 means = means.withColumn(f"f_{a}_{b}", F.sqrt(F.greatest(rest, F.lit(0.0)) + statistics[a] ** 2)
                                          if a == b else rest / F.col(f"f_{b}_{b}"))
-        near = near.drop("distance").join(means.select("kind", *[c for c in means.columns if c[:2] in ("m_", "f_")]), "kind")
+        factor = tables.save(f"factor-{step}", means.select("kind", *[c for c in means.columns if c[:2] in ("m_", "f_")]))
+        near = near.drop("distance").join(factor, "kind")
         for i, a in enumerate(names):
             near = near.withColumn(f"z_{a}", (F.col(a) - F.col(f"m_{a}") - sum(
                 (F.col(f"f_{a}_{b}") * F.col(f"z_{b}") for b in names[:i]), F.lit(0.0))) / F.col(f"f_{a}_{a}"))
