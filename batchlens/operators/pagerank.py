@@ -125,6 +125,9 @@ def pagerank(state: DataFrame, steps: int = 10, damping: float = DAMPING) -> Dat
     return it.run(steps)
 
 
+ROUNDING = 2.0 ** -50  # a few units in the last place: large ranks can't settle closer than that
+
+
 def pagerank_until_converged(state: DataFrame, tolerance: float = 1e-10,
                              damping: float = DAMPING, check_every: int = 1,
                              max_steps: int = 10_000) -> DataFrame:
@@ -146,9 +149,10 @@ def pagerank_until_converged(state: DataFrame, tolerance: float = 1e-10,
         if it.steps == 1:
             continue
         change = (it.ranks.join(previous.withColumnRenamed("rank", "before"), "page")
-                  .agg(F.max(F.abs(F.col("rank") - F.col("before")))).first()[0])
-        if change is not None and change <= tolerance:
+                  .agg(F.max(F.abs(F.col("rank") - F.col("before")) - F.abs("rank") * ROUNDING)).first()[0])
+        if change is None or change <= tolerance:  # None: the graph has no links and no ranks
             break
+    it.release()
     return it.ranks.select("page", "rank", F.lit(it.steps).cast("int").alias("steps"))
 
 

@@ -40,18 +40,26 @@ def jobs() -> dict:
     return found
 
 
-def _value(text: str):
-    if "," in text:
-        return [_value(t) for t in text.split(",") if t != ""]
-    try:
-        return int(text)
-    except ValueError:
-        return text
+def _value(text: str, declared: inspect.Parameter):
+    """``text`` as the type that the job's parameter declares; text where it declares none."""
+    kind = str(declared.annotation)
+    if "list" in kind:
+        items = [t for t in text.split(",") if t != ""]
+        return [int(t) for t in items] if "int" in kind else items
+    if "bool" in kind:
+        return text.lower() == "true"
+    for name, convert in (("int", int), ("float", float)):
+        if name in kind and "str" not in kind:
+            return convert(text)
+    return text
 
 
 def run_job(spark: SparkSession, job: str, tables: str, output: str | None = None,
             params: dict | None = None) -> DataFrame:
-    """Run one job by name; ``output`` is passed to jobs that write, ignored by the others."""
+    """Run one job by name; ``output`` is passed to jobs that write their own layout.
+
+    The result of any other job is written there as a Parquet table.
+    """
     registry = jobs()
     if job not in registry:
         raise ValueError(f"unknown job {job!r}; known jobs: {', '.join(sorted(registry))}")
@@ -61,11 +69,14 @@ def run_job(spark: SparkSession, job: str, tables: str, output: str | None = Non
     unknown = [k for k in kwargs if k not in accepted]
     if unknown:
         raise ValueError(f"job {job} has no parameter(s) {unknown}")
+    kwargs = {k: _value(v, accepted[k]) if isinstance(v, str) else v for k, v in kwargs.items()}
     if output:
         for name in ("output", "workdir", "target", "location"):
             if name in accepted:
                 kwargs[name] = output
-                break
+                return fn(spark, tables, **kwargs)
+        fn(spark, tables, **kwargs).write.parquet(output)
+        return spark.read.parquet(output)
     return fn(spark, tables, **kwargs)
 
 
@@ -88,7 +99,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if "=" not in p:
             parser.error(f"parameter {p!r} is not name=value")
         k, v = p.split("=", 1)
-        params[k] = _value(v)
+        params[k] = v
     session = spark or build_session(master=args.master)
     result = run_job(session, args.job, args.tables, args.output, params)
     if not args.output:

@@ -9,13 +9,15 @@ as the next step's input, which also cuts the lineage of the iteration.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions import formats
 from batchlens.operators import pagerank as pr
 from batchlens.operators import wiki
-from batchlens.session import fresh_dir, list_dirs, path_exists
+from batchlens.session import fresh_dir, list_dirs, path_exists, rename
 from batchlens.sources.graph_state import read_graph as parse_state, state_rejects
 from batchlens.sources.sinks import write_lines
 from batchlens.sources.tables import RANK_SNAPSHOT_LINES, WIKI_DUMP_LINES, table
@@ -129,8 +131,40 @@ def read_state_folder(spark: SparkSession, folder: str) -> DataFrame:
     return parse_state(raw)
 
 
-def _write_state(state: DataFrame, folder: str) -> None:
-    write_lines(_writable(state), state_layout(state), folder)
+def _write_state(state: DataFrame, folder: str, always_links_field: bool = False) -> None:
+    write_lines(_writable(state), state_layout(state, always_links_field), folder)
+
+
+def _publish(spark: SparkSession, write, folder: str) -> None:
+    """Let ``write`` fill a new folder, which gets its name once it is complete.
+
+    What an interrupted run left under that name is moved aside and never read.
+    """
+    attempt = f"{folder}-attempt-{uuid.uuid4().hex[:8]}"
+    write(attempt)
+    if path_exists(spark, folder):
+        rename(spark, folder, f"{folder}-incomplete-{uuid.uuid4().hex[:8]}")
+    rename(spark, attempt, folder)
+
+
+def _keep_state(spark: SparkSession, state: DataFrame, output: str, step: int) -> DataFrame:
+    """Write a step's state as ``Data<step>`` lines, and as a table from which the run goes on.
+
+    The table also has the pages whose names can't be written as one line.
+    """
+    table_folder = f"{output}/_states/{step}"
+    if not _complete(spark, table_folder):
+        _publish(spark, state.write.parquet, table_folder)
+    kept = spark.read.schema(state.schema).parquet(table_folder)
+    _publish(spark, lambda folder: _write_state(kept, folder, step == 0), f"{output}/Data{step}")
+    return kept
+
+
+def _kept_state(spark: SparkSession, output: str, step: int) -> DataFrame:
+    table_folder = f"{output}/_states/{step}"
+    if _complete(spark, table_folder):
+        return spark.read.parquet(table_folder)
+    return read_state_folder(spark, f"{output}/Data{step}")
 
 
 def _complete(spark: SparkSession, folder: str) -> bool:
@@ -142,8 +176,8 @@ def run_steps(spark: SparkSession, state: DataFrame, output: str, first: int, la
     """Write states ``Data<first>`` .. ``Data<last>`` below ``output``, resuming if possible.
 
     Step ``k`` reads ``Data<k-1>`` (or ``state`` for the first step of a fresh run). Complete
-    state folders are never recomputed; an incomplete one (no ``_SUCCESS``) is replaced by a
-    fresh attempt folder, so a partial state is never read.
+    state folders are never recomputed; an incomplete one (no ``_SUCCESS``) is replaced, and never
+    read.
     """
     done = [int(n[4:]) for n in list_dirs(spark, output)
             if n.startswith("Data") and n[4:].isdigit() and _complete(spark, f"{output}/{n}")]
@@ -152,14 +186,10 @@ def run_steps(spark: SparkSession, state: DataFrame, output: str, first: int, la
     start = first
     if done:
         latest = max(done)
-        current = read_state_folder(spark, f"{output}/Data{latest}")
+        current = _kept_state(spark, output, latest)
         start = latest + 1
     for k in range(start, last + 1):
-        folder = f"{output}/Data{k}"
-        if path_exists(spark, folder) and not _complete(spark, folder):
-            raise RuntimeError(f"{folder} is incomplete; remove it before resuming")
-        _write_state(pr.pagerank_step(current, damping), folder)
-        current = read_state_folder(spark, folder)
+        current = _keep_state(spark, pr.pagerank_step(current, damping), output, k)
     return current
 
 
@@ -190,14 +220,13 @@ def pagerank_driver_job(spark: SparkSession, root: str, output: str | None = Non
     graph = _graph(spark, root)
     if not output:
         return pr.rank_listing(pr.pagerank(graph, steps))
-    if not _complete(spark, f"{output}/Data0"):
-        write_lines(_writable(graph), state_layout(graph, always_links_field=True),
-                    f"{output}/Data0")
-    start = read_state_folder(spark, f"{output}/Data0")
+    start = _kept_state(spark, output, 0) if _complete(spark, f"{output}/Data0") \
+        else _keep_state(spark, graph, output, 0)
     final = run_steps(spark, start, output, 1, steps)
     listing = pr.rank_listing(final)
     if not _complete(spark, f"{output}/FinalRank"):
-        write_lines(listing, formats.key_value("rank", "page"), f"{output}/FinalRank")
+        _publish(spark, lambda folder: write_lines(listing, formats.key_value("rank", "page"), folder),
+                 f"{output}/FinalRank")
     return listing
 
 
@@ -215,6 +244,6 @@ def pagerank_resume_job(spark: SparkSession, root: str, output: str | None = Non
         return it.state()
     final = run_steps(spark, saved, output, saved_step + 1, steps)
     if not _complete(spark, f"{output}/FinalRank"):
-        write_lines(pr.rank_listing(final), formats.key_value("rank", "page"),
-                    f"{output}/FinalRank")
+        _publish(spark, lambda folder: write_lines(
+            pr.rank_listing(final), formats.key_value("rank", "page"), folder), f"{output}/FinalRank")
     return final

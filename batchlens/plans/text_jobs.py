@@ -137,7 +137,7 @@ def term_search_and(spark: SparkSession, root: str, terms: list[str] | None = No
     checkpointed.
     """
     tf = _tf(spark, root)
-    if terms:
+    if terms is not None:
         query = spark.createDataFrame([(t.lower(),) for t in terms], "term string")
     else:
         ensure_checkpoint_dir(spark)

@@ -105,6 +105,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one file, not a folder of files."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another name on the same file system."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(path)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"cannot rename {path} to {target}")
+
+
 def write_marker(spark: SparkSession, path: str, content: str) -> None:
     """Write a small text file atomically enough for commit markers (write, then rename)."""
     jvm = spark.sparkContext._jvm

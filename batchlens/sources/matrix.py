@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # i,j<TAB>value with optional spaces around each field.
-CELL_PATTERN = r"^ *([+-]?[0-9]+) *, *([+-]?[0-9]+) *\t *([+-]?[0-9]+) *$"
+CELL_PATTERN = r"^ *([+-]?[0-9]+) *, *([+-]?[0-9]+) *\t *([+-]?[0-9]+) *\z"
 # A shape directory such as M_200_1000 anywhere in the path.
 SHAPE_PATTERN = r"(?:^|/)([A-Za-z]+)_([0-9]+)_([0-9]+)(?:/|$)"
 

@@ -20,9 +20,9 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType,
 from batchlens.functions.text import base_name
 
 # A decimal integer, optionally signed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# A decimal or exponent number, optionally signed, or NaN / Infinity.
-DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+# A decimal or exponent number, optionally signed, or NaN.
+DOUBLE_PATTERN = r"^[+-]?(NaN|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 RELATION_A = StructType([
     StructField("id", IntegerType()), StructField("name", StringType()),

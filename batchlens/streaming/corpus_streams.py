@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import whitespace_tokens
-from batchlens.session import fresh_dir
+from batchlens.session import fresh_dir, is_file
 from batchlens.streaming.changelog import changelog_writer, latest
 from batchlens.sources.tables import TEXT_LINES
 
@@ -28,7 +28,7 @@ def line_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     """A stream of delivered lines from the Parquet files at ``source``."""
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
-    if source.endswith(".parquet"):
+    if is_file(spark, source):
         # A single file: stream its folder, restricted to that file name.
         folder, name = source.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
