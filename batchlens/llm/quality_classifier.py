@@ -24,6 +24,7 @@ from batchlens.sources.tables import table
 SAMPLE = 20_000  # most documents of each kind that the fit uses
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"\n", b".,;:", b"!?", b"|", b"#*$%&", b"<>{}[]()=/\\_~^@+",
          bytes(range(128, 192))]
+N_FEATURES = len(KINDS) + 4
 KEY = "struct<a: bigint, b: bigint>"
 
 
@@ -112,10 +113,9 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
 def fit(trusted: np.ndarray, unlabelled: np.ndarray, decay: float = 1e-5) -> Classifier:
     """Learn from the features of trusted and of unlabelled texts."""
     if not len(trusted) or not len(unlabelled):
-        width = (trusted if len(trusted) else unlabelled).shape[-1] if len(trusted) or len(unlabelled) else 0
-        weights = np.zeros(2 * width + 1)
+        weights = np.zeros(2 * N_FEATURES + 1)
         weights[-1] = 2.0  # nothing to learn from: every text passes
-        return Classifier(np.zeros(width), np.ones(width), weights, 1.0)
+        return Classifier(np.zeros(N_FEATURES), np.ones(N_FEATURES), weights, 1.0)
     mean, scale = trusted.mean(axis=0), trusted.std(axis=0) + 0.01
     p, u = _design(trusted, mean, scale), _design(unlabelled, mean, scale)
     half = len(p) // 2 or 1
@@ -141,7 +141,7 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, decay: float = 1e-5) -> Cla
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column("features").flatten().to_numpy().reshape(len(batch), -1)
+            rows = batch.column("features").flatten().to_numpy().reshape(len(batch), N_FEATURES)
             yield pa.record_batch([batch.column("doc_id"), batch.column("key"), pa.array(
                 model.value.score(rows))], names=["doc_id", "key", "score"])
     return run
@@ -149,7 +149,7 @@ def _score(model):
 
 def _sample(features: DataFrame) -> np.ndarray:
     rows = features.orderBy(F.xxhash64("key")).limit(SAMPLE).select("features").toPandas()["features"]
-    return np.array([*rows], np.float64).reshape(len(rows), -1)
+    return np.array([*rows], np.float64).reshape(len(rows), N_FEATURES)
 
 
 def in_training_part(doc_id: str = "doc_id"):
