@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from batchlens.functions.links import link_targets, page_body, page_title
 
 
-def extract_pages(dump: DataFrame) -> DataFrame:
-    """``line_id, page, body`` for dump lines that are complete pages with a non-empty title."""
+def _pages(dump: DataFrame) -> DataFrame:
     pages = dump.select("line_id", page_title(F.col("line")).alias("page"),
-                        page_body(F.col("line")).alias("body"))
+                        page_body(F.col("line")).alias("body"), F.sha2("line", 256).alias("version"))
     return pages.filter(F.col("page").isNotNull() & (F.col("page") != "")
                         & F.col("body").isNotNull())
 
 
+def extract_pages(dump: DataFrame) -> DataFrame:
+    """``line_id, page, body`` for dump lines that are complete pages with a non-empty title."""
+    return _pages(dump).drop("version")
+
+
 def extract_links(pages: DataFrame, normalized: bool = False) -> DataFrame:
     """``line_id, src, pos, dst``: one row per accepted link occurrence, pos from 1 per line.
 
@@ -37,13 +41,9 @@ def extract_links(pages: DataFrame, normalized: bool = False) -> DataFrame:
 def duplicate_titles(dump: DataFrame) -> DataFrame:
     """``page, lines, versions`` for titles found on two or more dump lines.
 
-    Lines are first counted per distinct ``(page, line)`` text, so each version travels once.
+    Versions are told apart by SHA-256, so that no text is shuffled.
     """
-    pages = dump.select("line_id", "line", page_title(F.col("line")).alias("page"),
-                        page_body(F.col("line")).alias("body"))
-    pages = pages.filter(F.col("page").isNotNull() & (F.col("page") != "")
-                         & F.col("body").isNotNull())
-    per_version = pages.groupBy("page", "line").agg(F.count("*").alias("n"))
+    per_version = _pages(dump).groupBy("page", "version").agg(F.count("*").alias("n"))
     return (per_version.groupBy("page")
             .agg(F.sum("n").alias("lines"), F.count("*").alias("versions"))
             .filter(F.col("lines") >= 2)
@@ -56,12 +56,11 @@ def build_graph(dump: DataFrame) -> DataFrame:
 
     Verbatim repeated lines count once (the earliest ``line_id`` stands for them); the links of
     a title's other lines are concatenated in ``line_id`` order, each line's links in text order.
-    Titles without accepted links get an empty array.
+    Titles without accepted links get an empty array. Only titles, links and a SHA-256 of each
+    line are shuffled.
     """
-    lines = dump.select("line_id", "line")
-    versions = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
-    pages = extract_pages(versions.select("line_id", "line"))
-    per_line = pages.select("page", "line_id", link_targets("body").alias("links"))
+    per_line = (_pages(dump).select("page", "version", "line_id", link_targets("body").alias("links"))
+                .groupBy("page", "version").agg(F.min("line_id").alias("line_id"), F.first("links").alias("links")))
     return (per_line.groupBy("page")
             .agg(F.sort_array(F.collect_list(F.struct("line_id", "links"))).alias("parts"))
             .select("page", F.lit(1.0).alias("rank"),
@@ -93,7 +92,8 @@ def inlink_counts(state: DataFrame) -> DataFrame:
 
 def dangling_targets(state: DataFrame) -> DataFrame:
     """``target, in_links`` for link targets that are not a page of the state (exact match)."""
-    counts = edges_of(state).groupBy("dst").agg(F.count("*").alias("in_links"))
-    pages = state.select(F.col("page").alias("dst"))
-    return (counts.join(pages, "dst", "left_anti")
-            .select(F.col("dst").alias("target"), "in_links"))
+    page = F.array(F.struct(F.col("page").alias("name"), F.lit(0).alias("link")))
+    targets = F.transform("links", lambda link: F.struct(link.alias("name"), F.lit(1).alias("link")))
+    return (state.select(F.inline(F.concat(page, targets))).groupBy("name")
+            .agg(F.sum("link").alias("in_links"), F.min("link").alias("least")).filter("least = 1")
+            .select(F.col("name").alias("target"), "in_links"))

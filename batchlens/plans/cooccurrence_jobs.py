@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.functions import formats
 from batchlens.operators import cooccurrence as co
-from batchlens.sources.sinks import write_lines
+from batchlens.sources.sinks import write_result
 from batchlens.sources.tables import TEXT_LINES, table
 
 
@@ -29,9 +29,7 @@ def cooccurrence_job(spark: SparkSession, root: str, window: int = 2,
                      output: str | None = None) -> DataFrame:
     """Unordered pair counts within the window; ``count<TAB>word_a,word_b`` lines."""
     result = co.cooccurrence(_raw(spark, root), window)
-    if output:
-        write_lines(result, formats.pair_count("count", "word_a", "word_b"), output)
-    return result
+    return write_result(result, formats.pair_count("count", "word_a", "word_b"), output)
 
 
 def cooccurrence_full_tail(spark: SparkSession, root: str, window: int = 5) -> DataFrame:

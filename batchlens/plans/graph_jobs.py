@@ -9,6 +9,7 @@ as the next step's input, which also cuts the lineage of the iteration.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from batchlens.functions import formats
 from batchlens.operators import pagerank as pr
 from batchlens.operators import wiki
-from batchlens.session import fresh_dir, list_dirs, path_exists, rename
+from batchlens.session import ensure_checkpoint_dir, fresh_dir, list_dirs, path_exists, rename
 from batchlens.sources.graph_state import read_graph as parse_state, state_rejects
-from batchlens.sources.sinks import write_lines
+from batchlens.sources.sinks import write_lines, write_rejects, write_result
 from batchlens.sources.tables import RANK_SNAPSHOT_LINES, WIKI_DUMP_LINES, table
 
 STEPS = 10
 
+log = logging.getLogger(__name__)
+
 
 def _dump(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, WIKI_DUMP_LINES).select("line_id", "line")
@@ -64,11 +67,10 @@ def _writable(state: DataFrame) -> DataFrame:
 
 
 def graph_build_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """The initial state ``page, rank, links``; with ``output`` written to ``<output>/Data0``."""
-    state = _graph(spark, root)
-    if output:
-        write_lines(_writable(state), state_layout(state, always_links_field=True),
-                    f"{output}/Data0")
+    """The initial state ``page, rank, links``, written to ``<output>/Data0``."""
+    ensure_checkpoint_dir(spark)
+    state = _graph(spark, root).checkpoint()
+    _write_state(state, f"{output or fresh_dir(spark, 'graph')}/Data0", always_links_field=True)
     return state
 
 
@@ -117,10 +119,9 @@ def top_ranked_pages(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 
 
 def read_graph(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """The saved state, one row per page: ``page, rank, links``; rejects optionally written."""
+    """The saved state, one row per page: ``page, rank, links``; rejects are written too."""
     lines = table(spark, root, RANK_SNAPSHOT_LINES)
-    if quarantine:
-        state_rejects(lines).write.mode("errorifexists").parquet(quarantine)
+    write_rejects(lines, state_rejects(lines), quarantine)
     return parse_state(lines)
 
 
@@ -132,6 +133,9 @@ def read_state_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_state(state: DataFrame, folder: str, always_links_field: bool = False) -> None:
+    unwritable = state.filter(F.col("page").rlike("[\t\r\n]")).count()
+    if unwritable:
+        log.warning("%d pages have a tab or line break in their name and no line in %s", unwritable, folder)
     write_lines(_writable(state), state_layout(state, always_links_field), folder)
 
 
@@ -196,30 +200,27 @@ def run_steps(spark: SparkSession, state: DataFrame, output: str, first: int, la
 def pagerank_iteration_job(spark: SparkSession, root: str,
                            output: str | None = None) -> DataFrame:
     """One step over the saved state: ``page, rank, links``; written as state lines."""
-    result = pr.pagerank_step(read_graph(spark, root))
-    if output:
-        _write_state(result, output)
+    ensure_checkpoint_dir(spark)
+    result = pr.pagerank_step(read_graph(spark, root)).checkpoint()
+    _write_state(result, output or fresh_dir(spark, "ranks"))
     return result
 
 
 def rank_viewer_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """All pages of the saved state by descending rank as floats: ``rank, page`` in order."""
     result = pr.rank_listing(read_graph(spark, root))
-    if output:
-        write_lines(result, formats.key_value("rank", "page"), output)
-    return result
+    return write_result(result, formats.key_value("rank", "page"), output)
 
 
 def pagerank_driver_job(spark: SparkSession, root: str, output: str | None = None,
                         steps: int = STEPS) -> DataFrame:
     """Dump to graph, ``steps`` steps, sorted listing: ``rank (float), page`` in order.
 
-    With ``output``: writes ``Data0`` .. ``Data<steps>`` and ``FinalRank`` and resumes from the
-    latest complete state on restart. Without it the steps run in memory with checkpoints.
+    Writes ``Data0`` .. ``Data<steps>`` and ``FinalRank`` below ``output`` (or else a new folder) and
+    resumes from the latest complete state on restart.
     """
+    output = output or fresh_dir(spark, "ranking")
     graph = _graph(spark, root)
-    if not output:
-        return pr.rank_listing(pr.pagerank(graph, steps))
     start = _kept_state(spark, output, 0) if _complete(spark, f"{output}/Data0") \
         else _keep_state(spark, graph, output, 0)
     final = run_steps(spark, start, output, 1, steps)
@@ -234,14 +235,11 @@ def pagerank_resume_job(spark: SparkSession, root: str, output: str | None = Non
                         saved_step: int = 4, steps: int = STEPS) -> DataFrame:
     """Finish a ranking run from the saved state of step ``saved_step``: ``page, rank, links``.
 
-    With ``output``: writes ``Data<saved_step+1>`` .. ``Data<steps>`` and ``FinalRank``; a
-    restart continues from the latest complete state.
+    Writes ``Data<saved_step+1>`` .. ``Data<steps>`` and ``FinalRank`` below ``output`` (or else a new
+    folder); a restart continues from the latest complete state.
     """
+    output = output or fresh_dir(spark, "ranking")
     saved = read_graph(spark, root)
-    if not output:
-        it = pr.RankIteration(saved)
-        it.run(steps - saved_step)
-        return it.state()
     final = run_steps(spark, saved, output, saved_step + 1, steps)
     if not _complete(spark, f"{output}/FinalRank"):
         _publish(spark, lambda folder: write_lines(

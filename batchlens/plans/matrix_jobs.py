@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from batchlens.functions import formats
 from batchlens.operators.matrix import matrix_product
 from batchlens.sources import matrix as src
-from batchlens.sources.sinks import write_lines
+from batchlens.sources.sinks import write_rejects, write_result
 from batchlens.sources.tables import LEFT_MATRIX_LINES, RIGHT_MATRIX_LINES, table
 
 
@@ -39,15 +39,13 @@ def matrix_multiply_job(spark: SparkSession, root: str, output: str | None = Non
                         quarantine: str | None = None) -> DataFrame:
     """Exact product with every touched cell, zeros included: ``i, j, value``.
 
-    With ``quarantine`` the rejected lines are written there as Parquet; with ``output`` the
-    product is written as ``i,j<TAB>value`` lines.
+    The rejected lines are written as Parquet to ``quarantine``, the product as ``i,j<TAB>value``
+    lines to ``output``; each goes to a new folder where none is given.
     """
-    if quarantine:
-        matrix_cell_validation(spark, root).write.mode("errorifexists").parquet(quarantine)
+    m, n = _lines(spark, root)
+    write_rejects(m.unionByName(n), matrix_cell_validation(spark, root), quarantine)
     result = _product(spark, root, "touched")
-    if output:
-        write_lines(result, formats.matrix_cell("i", "j", "value"), output)
-    return result
+    return write_result(result, formats.matrix_cell("i", "j", "value"), output)
 
 
 def matrix_multiply_nonzero(spark: SparkSession, root: str) -> DataFrame:

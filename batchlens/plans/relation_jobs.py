@@ -14,7 +14,7 @@ from batchlens.functions import formats
 from batchlens.operators import relational as rel
 from batchlens.session import fresh_dir
 from batchlens.sources import relations as src
-from batchlens.sources.sinks import write_lines
+from batchlens.sources.sinks import write_lines, write_rejects, write_result
 from batchlens.sources.tables import MEASURE_LINES, PERSON_LINES, table
 
 TUPLE = ["id", "name", "age", "weight"]
@@ -33,12 +33,11 @@ def _named(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_relation(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Accepted Relation A rows: ``line_id, relation, id, name, age, weight``.
 
-    With ``quarantine`` the rejected lines are written there as Parquet (``line_id, path, line,
-    reason``); the job never fails on bad lines.
+    Rejected lines are written as Parquet (``line_id, path, line, reason``) to ``quarantine``, or
+    else to a new folder; the job never fails on bad lines.
     """
     lines = table(spark, root, PERSON_LINES)
-    if quarantine:
-        src.relation_rejects(lines).write.mode("errorifexists").parquet(quarantine)
+    write_rejects(lines, src.relation_rejects(lines), quarantine)
     return src.read_relation(lines)
 
 
@@ -57,8 +56,7 @@ def relation_rejects(spark: SparkSession, root: str) -> DataFrame:
 def read_measures(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Accepted Relation B rows: ``line_id, id, gender, height``."""
     lines = table(spark, root, MEASURE_LINES)
-    if quarantine:
-        src.measure_rejects(lines).write.mode("errorifexists").parquet(quarantine)
+    write_rejects(lines, src.measure_rejects(lines), quarantine)
     return src.read_measures(lines)
 
 
@@ -73,9 +71,7 @@ def selection_job(spark: SparkSession, root: str, column="age", value: str = "30
     """Selected rows plus their ``id,name,age,weight`` line, written to a new folder."""
     chosen = select_equal(spark, root, column, value)
     result = chosen.withColumn("line", formats.comma_record(*TUPLE))
-    if output:
-        write_lines(result, "line", output)
-    return result
+    return write_result(result, "line", output)
 
 
 def project_column(spark: SparkSession, root: str, column="weight") -> DataFrame:
@@ -90,9 +86,7 @@ def projection_job(spark: SparkSession, root: str, column="age",
     """One column's typed values, one per line: ``line_id, value``."""
     result = project_column(spark, root, column)
     result = result.select("line_id", F.col(result.columns[1]).alias("value"))
-    if output:
-        write_lines(result, formats.text("value"), output)
-    return result
+    return write_result(result, formats.text("value"), output)
 
 
 def project_distinct(spark: SparkSession, root: str, columns=("name", "age")) -> DataFrame:
@@ -106,9 +100,7 @@ def distinct_projection_job(spark: SparkSession, root: str, column="name",
     rows = _persons(spark, root).select(*TUPLE)
     result = rel.project_distinct(rows, [column])
     result = result.select(F.col(result.columns[0]).alias("value"))
-    if output:
-        write_lines(result, formats.text("value"), output)
-    return result
+    return write_result(result, formats.text("value"), output)
 
 
 def project_except(spark: SparkSession, root: str, column="weight") -> DataFrame:
@@ -133,9 +125,7 @@ def natural_join_job(spark: SparkSession, root: str, on="id", left_name: str = L
     left = rows.filter(is_left).select(*TUPLE)
     right = rows.filter(~is_left).select(*TUPLE)
     result = rel.equi_join(left, right, on)
-    if output:
-        write_lines(result, formats.comma_record(*result.columns), output)
-    return result
+    return write_result(result, formats.comma_record(*result.columns), output)
 
 
 def union_all_relations(spark: SparkSession, root: str) -> DataFrame:
@@ -153,9 +143,7 @@ def intersect_relations(spark: SparkSession, root: str) -> DataFrame:
 def intersection_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Each tuple occurring exactly twice over all files, once; comma-separated lines."""
     result = rel.rows_occurring(_persons(spark, root).select(*TUPLE), 2)
-    if output:
-        write_lines(result, formats.comma_record(*TUPLE), output)
-    return result
+    return write_result(result, formats.comma_record(*TUPLE), output)
 
 
 def difference_relations(spark: SparkSession, root: str) -> DataFrame:
@@ -171,9 +159,7 @@ def difference_job(spark: SparkSession, root: str, left_name: str = LEFT_NAME,
     is_left = F.col("relation") == F.lit(left_name)
     result = rel.difference(rows.filter(is_left).select(*TUPLE),
                             rows.filter(~is_left).select(*TUPLE))
-    if output:
-        write_lines(result, formats.comma_record(*TUPLE), output)
-    return result
+    return write_result(result, formats.comma_record(*TUPLE), output)
 
 
 def person_measure_join(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each job takes ``(spark, root)`` -- the folder holding ``text_lines.parquet`` and
 ``stopword_lines.parquet`` -- plus its own parameters, and returns its result DataFrame. Jobs
-with a text layout also take ``output``: when given, the result is written there in that layout
-(the folder must not exist yet).
+with a text layout write it to the folder ``output``, which must not exist yet, or else to a new
+folder below the shared one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from batchlens.operators.similarity import document_similarity as similar_docume
 from batchlens.session import ensure_checkpoint_dir, fresh_dir
 from batchlens.sources.lines import read_documents as documents_of, read_lines as lines_of, \
     stopwords
-from batchlens.sources.sinks import read_written_lines, write_chunks as chunk_sink, write_lines
+from batchlens.sources.sinks import read_written_lines, write_chunks as chunk_sink, write_result
 from batchlens.sources.tables import STOPWORD_LINES, TEXT_LINES, table
 
 DEFAULT_NEEDLE = "https://docs.example.invalid/"
@@ -104,17 +104,13 @@ def frequency_index(spark: SparkSession, root: str) -> DataFrame:
 def frequency_index_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The frequency index, written as ``term<TAB><doc,tf>;...;<total,n>.`` lines."""
     result = ti.frequency_index(_tf(spark, root))
-    if output:
-        write_lines(result, formats.postings_line("term", "postings", "total"), output)
-    return result
+    return write_result(result, formats.postings_line("term", "postings", "total"), output)
 
 
 def inverted_index_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Corpus count per non-stop term labelled with its last document; ``term#doc<TAB>total``."""
     result = ti.term_totals(_lines(spark, root), _stop(spark, root))
-    if output:
-        write_lines(result, formats.term_doc_total("term", "last_doc", "total"), output)
-    return result
+    return write_result(result, formats.term_doc_total("term", "last_doc", "total"), output)
 
 
 def top_terms_with_postings(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -160,9 +156,7 @@ def location_index(spark: SparkSession, root: str) -> DataFrame:
 def location_index_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Per word, every ``(doc, offset)`` occurrence sorted; ``word<TAB>doc#offset;...`` lines."""
     result = ti.location_index_lists(_lines(spark, root))
-    if output:
-        write_lines(result, formats.locations("word", "locations"), output)
-    return result
+    return write_result(result, formats.locations("word", "locations"), output)
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
@@ -173,9 +167,7 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
 def word_count_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Word counts, written as ``word<TAB>count`` lines."""
     result = ti.word_count(_lines(spark, root))
-    if output:
-        write_lines(result, formats.key_value("word", "count"), output)
-    return result
+    return write_result(result, formats.key_value("word", "count"), output)
 
 
 def grep_lines(spark: SparkSession, root: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
@@ -192,9 +184,7 @@ def grep_export_job(spark: SparkSession, root: str, needle: str = DEFAULT_NEEDLE
                     output: str | None = None) -> DataFrame:
     """Matching lines exported into files of at most ``lines_per_file`` lines each."""
     result = grep_lines(spark, root, needle).select("line_id", "path", "text")
-    if output:
-        chunk_sink(result, "text", output, lines_per_file)
-    return result
+    return write_result(result, "text", output, lines_per_file)
 
 
 def write_chunks(spark: SparkSession, root: str, lines_per_file: int = DEFAULT_CHUNK_LINES,

@@ -62,18 +62,20 @@ def stopwords(stop_lines: DataFrame) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, paths, with_offsets: bool = True) -> DataFrame:
-    """Lines of plain UTF-8 text files: ``path, doc, offset, text`` (offset in bytes).
+    """Lines of plain UTF-8 text files: ``line_id, path, doc, offset, text`` (offset in bytes).
+
+    ``paths`` are files, or folders that are read with all below them. Ids ascend within a file.
 
     Reads with ``lineSep="\\n"`` so a CR of a CRLF file stays in the value and counts in the
     byte length; the offset is a two-level running sum of line lengths, first within each file
     split (in scan order) and then over the splits of a file. A trailing CR is stripped last.
     Spark's text source skips empty files and files whose names start with ``_`` or ``.``.
     """
-    df = spark.read.option("lineSep", "\n").text(paths)
+    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
     meta = df.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("seq"),
+        F.monotonically_increasing_id().alias("line_id"),
         F.col("value"),
     )
     # file_path is a URI; decode percent-escapes so names with spaces read as written.
@@ -81,9 +83,9 @@ def read_text_files(spark: SparkSession, paths, with_offsets: bool = True) -> Da
     meta = meta.withColumn("path", F.regexp_replace(decoded, r"^file:(//)?", ""))
     meta = meta.withColumn("doc", base_name("path"))
     if not with_offsets:
-        return meta.select("path", "doc", F.regexp_replace("value", "\r$", "").alias("text"))
+        return meta.select("line_id", "path", "doc", F.regexp_replace("value", r"\r\z", "").alias("text"))
     meta = meta.withColumn("len", utf8_length("value") + F.lit(1))
-    in_split = Window.partitionBy("path", "split_start").orderBy("seq").rowsBetween(
+    in_split = Window.partitionBy("path", "split_start").orderBy("line_id").rowsBetween(
         Window.unboundedPreceding, -1)
     meta = meta.withColumn("rel", F.coalesce(F.sum("len").over(in_split), F.lit(0)))
     splits = meta.groupBy("path", "split_start").agg(F.sum("len").alias("split_bytes"))
@@ -92,8 +94,8 @@ def read_text_files(spark: SparkSession, paths, with_offsets: bool = True) -> Da
     splits = splits.select("path", "split_start",
                            F.coalesce(F.sum("split_bytes").over(earlier), F.lit(0)).alias("base"))
     return (meta.join(splits, ["path", "split_start"])
-            .select("path", "doc", (F.col("base") + F.col("rel")).cast("long").alias("offset"),
-                    F.regexp_replace("value", "\r$", "").alias("text")))
+            .select("line_id", "path", "doc", (F.col("base") + F.col("rel")).cast("long").alias("offset"),
+                    F.regexp_replace("value", r"\r\z", "").alias("text")))
 
 
 def read_text_documents(spark: SparkSession, paths, binary: bool = False) -> DataFrame:

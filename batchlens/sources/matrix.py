@@ -25,12 +25,8 @@ def shape_of(path) -> tuple:
     return (F.when(rows != "", rows.try_cast("long")), F.when(cols != "", cols.try_cast("long")))
 
 
-def classify_cells(lines: DataFrame, matrix: str) -> DataFrame:
-    """Every line of one matrix: ``matrix, line_id, line, i, j, value, rows, cols, reason``.
-
-    ``reason`` is NULL for a valid cell. Duplicates are found with one aggregation keyed on the
-    cell, whose partial aggregation keeps even a much-repeated cell cheap.
-    """
+def _parse_cells(lines: DataFrame, matrix: str) -> DataFrame:
+    """Every line of one matrix, with the ``reason`` for which it is no cell by itself, or NULL."""
     m = F.regexp_extract("line", CELL_PATTERN, 0) != ""
     i = F.regexp_extract("line", CELL_PATTERN, 1).try_cast("long")
     j = F.regexp_extract("line", CELL_PATTERN, 2).try_cast("long")
@@ -43,30 +39,27 @@ def classify_cells(lines: DataFrame, matrix: str) -> DataFrame:
     )
     well_formed = (F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("value").isNotNull())
     in_range = (F.col("i").between(1, F.col("rows")) & F.col("j").between(1, F.col("cols")))
-    parsed = parsed.withColumn(
+    return parsed.withColumn(
         "reason",
         F.when(~well_formed, F.lit("malformed"))
          .when(F.col("rows").isNull() | F.col("cols").isNull() | ~in_range, F.lit("out_of_range")))
-    repeated = (parsed.filter(F.col("reason").isNull())
-                .groupBy("matrix", "i", "j").count()
-                .filter(F.col("count") > 1)
-                .select("matrix", "i", "j", F.lit(True).alias("dup")))
-    return (parsed.join(repeated, ["matrix", "i", "j"], "left")
-            .withColumn("reason", F.when(F.col("reason").isNull() & F.col("dup"),
-                                         F.lit("duplicate")).otherwise(F.col("reason")))
-            .drop("dup"))
 
 
 def read_matrix(lines: DataFrame, matrix: str) -> DataFrame:
     """Valid cells of one matrix: ``matrix, i, j, value``."""
-    return (classify_cells(lines, matrix).filter(F.col("reason").isNull())
-            .select("matrix", "i", "j", "value"))
+    return (_parse_cells(lines, matrix).filter(F.col("reason").isNull())
+            .groupBy("matrix", "i", "j").agg(F.count("*").alias("lines"), F.min("value").alias("value"))
+            .filter("lines = 1").select("matrix", "i", "j", "value"))
 
 
 def cell_rejects(lines: DataFrame, matrix: str) -> DataFrame:
     """Rejected lines of one matrix: ``matrix, line_id, line, reason``."""
-    return (classify_cells(lines, matrix).filter(F.col("reason").isNotNull())
-            .select("matrix", "line_id", "line", "reason"))
+    parsed = _parse_cells(lines, matrix)
+    cells = parsed.filter(F.col("reason").isNull())
+    repeated = cells.groupBy("i", "j").count().filter("count > 1").select("i", "j")
+    columns = ["matrix", "line_id", "line", "reason"]
+    return parsed.filter(F.col("reason").isNotNull()).select(columns).union(
+        cells.join(repeated, ["i", "j"], "left_semi").withColumn("reason", F.lit("duplicate")).select(columns))
 
 
 def matrix_shape(lines: DataFrame) -> tuple[int, int]:

@@ -6,10 +6,15 @@ its files with an earlier run's. A folder is complete when Spark's ``_SUCCESS``
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.formats import no_nulls
+from batchlens.session import ensure_checkpoint_dir, fresh_dir
+
+log = logging.getLogger(__name__)
 
 
 def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "errorifexists",
@@ -25,6 +30,32 @@ def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "error
     writer.text(path)
 
 
+def write_result(result: DataFrame, line: Column | str, path: str | None = None,
+                 max_lines_per_file: int = 0) -> DataFrame:
+    """Write a job's result as text lines and return it: computed once, rows in the same order.
+
+    Without ``path`` the lines go to a new folder below the shared one.
+    """
+    spark = result.sparkSession
+    ensure_checkpoint_dir(spark)
+    kept = result.checkpoint()
+    path = path or fresh_dir(spark, "result")
+    write_lines(kept, line, path, max_lines_per_file=max_lines_per_file)
+    log.info("result written to %s", path)
+    return kept
+
+
+def write_rejects(lines: DataFrame, rejects: DataFrame, path: str | None = None) -> None:
+    """Write the ``rejects`` among ``lines`` as a Parquet table, and log how many there are.
+
+    Without ``path`` they go to a new folder below the shared one.
+    """
+    path = path or fresh_dir(lines.sparkSession, "rejects")
+    rejects.write.mode("errorifexists").parquet(path)
+    rejected = lines.sparkSession.read.schema(rejects.schema).parquet(path).count()
+    log.info("%d lines accepted, %d rejected and written to %s", lines.count() - rejected, rejected, path)
+
+
 def write_chunks(df: DataFrame, text_col: str, path: str, lines_per_file: int) -> None:
     """Write ``text_col`` into files of at most ``lines_per_file`` lines (``<= 0``: no cap)."""
     write_lines(df, text_col, path, max_lines_per_file=lines_per_file, what="line")

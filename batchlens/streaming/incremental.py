@@ -20,6 +20,8 @@ skipped, so a rerun over the same input inserts nothing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ INDEX_SCHEMA = "term string, doc string, tf long"
 CLEAN_SCHEMA = ("line_id long, path string, doc string, byte_offset long, text string, "
                 "loaded_at timestamp, load_date date")
 
+log = logging.getLogger(__name__)
+
 
 class IncrementalTermIndex:
     """A versioned ``term, doc, tf`` table kept current batch by batch (see module notes)."""
@@ -139,14 +143,13 @@ def ingest_lines(spark: SparkSession, raw: DataFrame, target: str) -> dict:
     """
     stats = raw.agg(F.count("*").alias("rows"),
                     F.count_distinct("line_id").alias("distinct")).first()
-    incoming = clean_lines(raw)
+    incoming, before = clean_lines(raw), 0
     if path_exists(spark, target):
         existing = spark.read.schema(CLEAN_SCHEMA).parquet(target).select("line_id")
+        before = existing.count()
         incoming = incoming.join(existing, "line_id", "left_anti")
-    incoming = incoming.persist()
-    inserted = incoming.count()
-    incoming.write.mode("append").partitionBy("load_date").parquet(target)
-    incoming.unpersist()
+    incoming.hint("rebalance", F.col("load_date")).write.mode("append").partitionBy("load_date").parquet(target)
+    inserted = spark.read.schema(CLEAN_SCHEMA).parquet(target).count() - before
     return {"rows": stats["rows"], "duplicates_dropped": stats["rows"] - stats["distinct"],
             "inserted": inserted, "already_present": stats["distinct"] - inserted}
 
@@ -160,7 +163,7 @@ def read_clean_lines(spark: SparkSession, target: str) -> DataFrame:
 def ingest_text_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Validate and de-duplicate delivered lines into a date-partitioned clean table."""
     location = target or fresh_dir(spark, "clean-lines")
-    ingest_lines(spark, table(spark, root, TEXT_LINES), location)
+    log.info("lines ingested: %s", ingest_lines(spark, table(spark, root, TEXT_LINES), location))
     return read_clean_lines(spark, location)
 
 
