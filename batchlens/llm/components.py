@@ -14,6 +14,13 @@ def _least_neighbour(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u").withColumn("least", F.least("u", "least"))
 
 
+def _finished(edges: DataFrame) -> bool:
+    """Whether every node is a root or has a single edge, which leads to a root."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up")).union(edges.select("v", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")) \
+        .filter("up > 1 OR (up = 1 AND n > 1)").count() == 0
+
+
 def components(edges: DataFrame, tables: WorkingTables, name: str) -> DataFrame:
     """For each node of ``edges`` (a, b), the smallest node that links lead to, as ``root``.
 
@@ -23,15 +30,12 @@ def components(edges: DataFrame, tables: WorkingTables, name: str) -> DataFrame:
     """
     now = tables.save(f"{name}-0", edges.filter("a != b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    step, before = 0, None
-    while True:
-        state = now.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
-        if state == before:
-            break
-        before, step = state, step + 1
+    step = 0
+    while not _finished(now):
+        step += 1
         both = now.union(now.select(F.col("v"), F.col("u")))
         large = _least_neighbour(both).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        linked = _least_neighbour(large.distinct())
+        linked = _least_neighbour(large)
         small = linked.select(F.col("v").alias("u"), F.col("least").alias("v")) \
             .union(linked.select("u", F.col("least").alias("v"))).filter("u != v").distinct()
         now = tables.save(f"{name}-{step}", small)

@@ -215,7 +215,6 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
         return links
 
     groups = spark.createDataFrame([], "node long, root long")
-    links = None
     for step in range(PIVOT_ROUNDS + 1):
         labelled = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
         split = labelled.groupBy("entry").agg(
@@ -230,8 +229,10 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
             pairs = rest.join(other, "entry").filter("root < other.root")
         found = linked(pairs.filter(similar("", "other.")).select(
             F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")), step)
-        links = found if links is None else links.union(found)
+        # Earlier links are in the groups already, each node one step from its root.
+        links = found.union(groups) if step else found
         groups = components(links, tables, f"groups-{step}")
+        tables.drop(f"links-{step}")
     members = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_content = members.join(least, "root").select("content", "root", "component_id")
