@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from batchlens.llm import pseudo_likelihood as p
 
@@ -43,3 +44,16 @@ def test_odd_rows(spark, documents):
     assert [r.n_words for r in got] == [0, 0, 1, 300000, 1]
     assert got[0].score is None and got[2].score == got[4].score and np.isfinite(got[3].score)
     assert p.pseudo_likelihood(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("frequent", [p.FREQUENT, 3])
+def test_words_of_a_class_differ_by_their_counts(spark, documents, monkeypatch, frequent):
+    monkeypatch.setattr(p, "FREQUENT", frequent)  # with 3, the words compared here are rare
+    made_up = pa.array([f"w{i}" for i in range(40000)])
+    classes = np.concatenate([c for c, _, _ in p.examples(made_up)])
+    common, rare, unseen = (made_up[int(i)].as_py() for i in np.flatnonzero(classes == classes[0])[:3])
+    trained = p.train_on(documents([f"a {common} b"] * 50 + [f"a {rare} b"] * 2))
+    assert trained.counts.count() == 4
+    got = {r.doc_id: r.log_probability for r in p.pseudo_likelihood(
+        documents([f"a {w} b" for w in (common, rare, unseen)]), trained).collect()}
+    assert np.isclose(got[0] - got[1], np.log(50 / 2)) and np.isclose(got[1] - got[2], np.log(2 / 0.5))
