@@ -32,6 +32,7 @@ SIDES = (-2, -1, 1, 2)     # where the context stands
 WIDTH = 16
 BATCH = 4096
 START_ROWS = 2000          # documents for the start
+START_CHARS = 8192         # characters of each that the start reads
 FREQUENT = 1 << 16         # one in so many words makes a word frequent, so there are no more such words
 UNSEEN = 0.5               # occurrences that all unseen words of a class count as
 
@@ -184,12 +185,17 @@ def _score(shared):
     return run
 
 
+def start_texts(documents: DataFrame) -> pa.Array:
+    """The beginnings of a few documents, chosen by a hash so that every source has its share."""
+    return documents.select(F.left("text", F.lit(START_CHARS)).alias("text"), F.xxhash64("doc_id", "text").alias("hash")) \
+        .orderBy("hash").limit(START_ROWS).select("text").toArrow().column(0).combine_chunks()
+
+
 def train_model(documents: DataFrame) -> Model:
     """A model of the classes of words in all ``documents``."""
     spark = documents.sparkSession
     model = new_model()
-    sample = documents.select("text").limit(START_ROWS).toArrow().column(0).combine_chunks()
-    for classes, around, _ in examples(sample.slice(0, START_ROWS)):
+    for classes, around, _ in examples(start_texts(documents)):
         train(model, classes, around)
     parts = documents.select("text").mapInArrow(_train_part(spark.sparkContext.broadcast(model)),
                                                 "place int, total double, n long")

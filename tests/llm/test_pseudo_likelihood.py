@@ -57,3 +57,10 @@ def test_words_of_a_class_differ_by_their_counts(spark, documents, monkeypatch,
     got = {r.doc_id: r.log_probability for r in p.pseudo_likelihood(
         documents([f"a {w} b" for w in (common, rare, unseen)]), trained).collect()}
     assert np.isclose(got[0] - got[1], np.log(50 / 2)) and np.isclose(got[1] - got[2], np.log(2 / 0.5))
+
+
+def test_start_is_spread_and_bounded(spark, documents):
+    rows = documents(["first " * 5000] * 3000 + ["second"] * 3000).coalesce(1)
+    texts = p.start_texts(rows).to_pylist()
+    assert len(texts) == p.START_ROWS and max(map(len, texts)) <= p.START_CHARS
+    assert 800 < texts.count("second") < 1200
