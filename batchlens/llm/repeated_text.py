@@ -1,8 +1,8 @@
 """Substring de-duplication: passages that an earlier document already has.
 
-Relative Lempel-Ziv parsing: each document is written as factors copied from reference text, the
-documents with smaller ids, and only factors of at least ``window`` words count. The reference is
-indexed by every window of text that can occur twice, so a factor is followed from one window to
+Each document's factors are passages copied from reference text, the documents with smaller ids, and
+only factors of at least ``window`` words count. They come from a join of windows by hash, not from a
+greedy search for the longest factor; both cover the same words. The reference is indexed by every window of text that can occur twice, so a factor is followed from one window to
 the next for as long as the same place goes on, and the windows across its end are looked up like
 all others: a passage put together from two references loses no window.
 
