@@ -21,8 +21,9 @@ CORE = 0.75       # share of a group that its estimates rest on
 STEPS = 3         # concentration steps
 CUTOFF = 38.0     # squared distance; normal data pass it about once in 10**6 documents
 # Statistics and the least standard deviation that they are taken to have. Clean texts of a group
-# often share one value exactly, and then a single odd character must not count as far away.
-STATISTICS = {"symbols": 0.04, "capitals": 0.06, "dup_lines": 0.15, "repeats": 0.12, "echoes": 0.1,
+# often share one value exactly, and then a single odd character must not count as far away. Among
+# texts that repeat no lines, one with over 55 % repeated lines is rejected for them alone.
+STATISTICS = {"symbols": 0.04, "capitals": 0.06, "dup_lines": 0.12, "repeats": 0.12, "echoes": 0.1,
               "word_length": 0.12}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -49,3 +50,14 @@ def test_nothing_to_learn_from(spark, documents):
     rows = quality_classifier.quality_scores(documents([None, "", "word " * 9]), labels).collect()
     assert len(rows) == 3 and all(0.3 <= r.score <= 1 for r in rows)
     assert quality_classifier.keep_good(documents([]), labels).count() == 0
+
+
+def test_repeated_short_lines_are_enough(documents):
+    """Made-up texts of short lines: 30 of the last one's 40 lines are repeats, in changing order."""
+    random.seed(9)
+    clean = ["\n".join(f"{random.choice('abcdefgh') * 4} {i:02}{k:02}" for k in range(40)) for i in range(60)]
+    lines = [f"{c * 4} 99{k:02}" for k, c in enumerate("abcdefghab")]
+    junk = "\n".join(x for _ in range(4) for x in random.sample(lines, 10))
+    rows = {r.doc_id: r for r in quality_rules.quality_rules(documents([*clean, junk])).collect()}
+    assert rows[60].n_dup_lines == 30 and not rows[60].base_failed and not rows[60].kept
+    assert all(rows[i].kept for i in range(60))
