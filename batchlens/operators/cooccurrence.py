@@ -5,7 +5,7 @@ With ``w = min(window, 20)``, positions ``i < j`` pair when ``j - i < w``; by de
 ``i <= max(0, n - w + 1)`` takes part (at the end of a file only one more token gets its pairs),
 and ``full_tail=True`` drops that bound. ``w <= 1`` gives no pairs.
 
-Plan (:func:`numbered_lines`): each line is tokenized where it is read, and the token arrays are
+Plan (:func:`lines_with_following`): each line is tokenized where it is read, and the token arrays are
 shuffled once, by ``(path, block)`` with ``block = offset // 1 MiB``, so a file holding a large
 share of the corpus still spreads over many tasks. Two branches read that one shuffle (both use
 all of its columns, so Spark reuses the exchange):
@@ -24,7 +24,9 @@ one row, with no join on positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import letter_tokens as letters_expr
@@ -71,18 +73,24 @@ def _block_summaries(shuffled: DataFrame, reach: int) -> DataFrame:
 
 
 def numbered_lines(raw: DataFrame, window: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Lines holding tokens, once each: ``path, tokens, ntok, start, file_total, follow``.
+    """The letter tokens of each line, with as many after it as a window of ``window`` reaches."""
+    return lines_with_following(raw, effective_window(window) - 1, letters_expr, block_bytes)
+
+
+def lines_with_following(raw: DataFrame, reach: int, tokenize: Callable[[str], Column],
+                         block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Lines holding tokens, once each: ``line_id, path, offset, tokens, ntok, start, file_total, follow``.
 
     ``start`` is the file position of the line's first token, ``file_total`` the file's token
-    count and ``follow`` the first ``w - 1`` tokens after the line in its file (fewer at the end).
+    count and ``follow`` the first ``reach`` tokens after the line in its file (fewer at the end).
     """
-    reach = max(effective_window(window) - 1, 1)
+    reach = max(reach, 1)
     shuffled = raw.select(
         "line_id", "path", F.col("byte_offset").alias("offset"),
         # Non-nullable, so both branches below keep identical plans and share the shuffle.
         F.coalesce(F.floor(F.col("byte_offset") / F.lit(block_bytes)).cast("long"),
                    F.lit(0).cast("long")).alias("block"),
-        letters_expr("text").alias("tokens"),
+        tokenize("text").alias("tokens"),
     ).filter(F.col("path").isNotNull()).repartition("path", "block")
     summaries = _block_summaries(shuffled, reach)
 
@@ -92,14 +100,14 @@ def numbered_lines(raw: DataFrame, window: int = 2, block_bytes: int = BLOCK_BYT
             .withColumn("ntok", F.size("tokens").cast("long"))
             .filter(F.col("ntok") > 0))
     lines = once.select(
-        "path", "block", "tokens", "ntok",
+        "line_id", "path", "offset", "block", "tokens", "ntok",
         F.coalesce(F.sum("ntok").over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).cast("long").alias("local_start"),
         F.flatten(F.collect_list(F.slice("tokens", 1, reach))
                   .over(in_block.rowsBetween(1, reach))).alias("next_in_block"),
     )
     return lines.join(summaries, ["path", "block"]).select(
-        "path", "tokens", "ntok",
+        "line_id", "path", "offset", "tokens", "ntok",
         (F.col("block_start") + F.col("local_start")).alias("start"),
         "file_total",
         F.slice(F.concat("next_in_block", F.coalesce("after", F.array().cast("array<string>"))),

@@ -10,68 +10,117 @@ is broadcast when its number of cells is below a checked bound; otherwise both s
 ``j`` and adaptive execution splits a dense inner index.
 
 ``zeros="touched"`` also writes cell ``(i, k)`` as 0 when row ``i`` of M or column ``k`` of N has a
-cell. Those cells are generated per touched row (``explode(sequence(1, C))``) and per touched
-column (``explode(sequence(1, R))``), never by a cross join; their number can approach ``R * C``,
-so ``zeros="omit"`` is the form to use for very large, very sparse operands.
+cell. Those cells are generated per touched row and per touched column, in pieces and never by a
+cross join; their number can approach ``R * C``, so ``zeros="omit"`` is the form to use for very large, very sparse operands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.functions.exact import EXACT, exact_sum
 from batchlens.functions.joins import bounded_broadcast
-from batchlens.session import ensure_checkpoint_dir
+from batchlens.working_tables import WorkingTables
 
 # Right operands with at most this many cells are broadcast to the join.
 BROADCAST_CELLS = 4_000_000
 
 
-def multiply(m: DataFrame, n: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> DataFrame:
-    """``i, j, value`` (j is the product column) for cells with at least one product term."""
+def _terms(m: DataFrame, n: DataFrame, broadcast_cells: int) -> DataFrame:
+    """``i, j, product`` for every pair of cells that share the inner index."""
     left = m.select("i", F.col("j").alias("inner"), F.col("value").alias("a"))
-    right = n.select(F.col("i").alias("inner"), F.col("j").alias("k"), F.col("value").alias("b"))
-    right = bounded_broadcast(right, broadcast_cells)
-    exact = "decimal(38,0)"  # holds any product of two 64-bit integers
-    terms = left.join(right, "inner").select(
-        "i", "k", (F.col("a").cast(exact) * F.col("b").cast(exact)).alias("p"))
-    return (terms.groupBy("i", "k").agg(F.sum("p").alias("s"))
-            .select("i", F.col("k").alias("j"), F.col("s").cast("long").alias("value")))
+    right = n.select(F.col("i").alias("inner"), "j", F.col("value").alias("b"))
+    return left.join(bounded_broadcast(right, broadcast_cells), "inner").select(
+        "i", "j", (F.col("a").cast(EXACT) * F.col("b").cast(EXACT)).alias("product"))
+
+
+def multiply(m: DataFrame, n: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> DataFrame:
+    """``i, j, value`` of ``M x N`` for cells with at least one product term."""
+    return (_terms(m, n, broadcast_cells).groupBy("i", "j").agg(F.sum("product").alias("s"))
+            .select("i", "j", F.col("s").cast("long").alias("value")))
+
+
+def _numbers(end: int, piece: int = 4096) -> Column:
+    """The first number of each piece of ``1..end``."""
+    return F.explode(F.sequence(F.lit(1).cast("long"), F.lit(end).cast("long"), F.lit(piece).cast("long")))
+
+
+def _piece(start: str, end: int, piece: int = 4096) -> Column:
+    return F.explode(F.sequence(F.col(start), F.least(F.col(start) + (piece - 1), F.lit(end).cast("long"))))
 
 
 def touched_cells(m: DataFrame, n: DataFrame, rows: int, cols: int) -> DataFrame:
-    """``i, j`` for every cell whose row of M or column of N holds a cell."""
+    """``i, j`` for every cell whose row of M or column of N holds a cell.
+
+    Indexes are generated in pieces, so no array is as long as the matrix is wide or high.
+    """
     m_rows = m.select("i").distinct()
-    n_cols = n.select(F.col("j").alias("k")).distinct()
-    by_row = m_rows.select("i", F.explode(F.sequence(F.lit(1).cast("long"),
-                                                     F.lit(cols).cast("long"))).alias("j"))
-    by_col = n_cols.select(F.explode(F.sequence(F.lit(1).cast("long"),
-                                                F.lit(rows).cast("long"))).alias("i"),
-                           F.col("k").alias("j"))
-    by_col = by_col.join(m_rows, "i", "left_anti")
-    return by_row.unionByName(by_col)
+    n_cols = n.select("j").distinct()
+    by_row = m_rows.select("i", _numbers(cols).alias("start")).select("i", _piece("start", cols).alias("j"))
+    by_col = n_cols.select("j", _numbers(rows).alias("start")).select(_piece("start", rows).alias("i"), "j")
+    return by_row.unionByName(by_col.join(m_rows, "i", "left_anti"))
 
 
 def matrix_product(m: DataFrame, n: DataFrame, m_shape: tuple[int, int],
                    n_shape: tuple[int, int], zeros: str = "touched") -> DataFrame:
     """``i, j, value`` of ``M x N`` for valid cells ``i, j, value`` of each operand.
 
-    ``zeros`` is ``"touched"`` (write touched zero cells) or ``"omit"`` (non-zero cells only).
+    ``zeros`` is ``"touched"`` (write touched zero cells) or ``"omit"`` (non-zero cells only). Both
+    operands are read several times, so they should come from a saved table.
     """
-    r, inner = m_shape
-    inner_n, c = n_shape
-    if inner != inner_n:
-        raise ValueError(f"inner sizes differ: M is {r}x{inner}, N is {inner_n}x{c}")
-    # Each operand is read more than once (product terms, touched rows or columns, the size
-    # check before a broadcast), so its cells are parsed once and checkpointed.
-    ensure_checkpoint_dir(m.sparkSession)
-    m = m.select("i", "j", "value").checkpoint(eager=True)
-    n = n.select("i", "j", "value").checkpoint(eager=True)
+    check_chain([m_shape, n_shape])
     product = multiply(m, n)
     if zeros == "omit":
         return product.filter(F.col("value") != 0)
     if zeros != "touched":
         raise ValueError("zeros must be 'touched' or 'omit'")
-    cells = touched_cells(m, n, r, c)
+    cells = touched_cells(m, n, m_shape[0], n_shape[1])
     return (cells.join(product, ["i", "j"], "left")
             .select("i", "j", F.coalesce("value", F.lit(0).cast("long")).alias("value")))
+
+
+def check_chain(shapes: list[tuple[int, int]]) -> None:
+    """Each matrix must have as many columns as the next has rows."""
+    for number, ((_, columns), (rows, _)) in enumerate(pairwise(shapes), 1):
+        if columns != rows:
+            raise ValueError(f"inner sizes differ: operand {number} has {columns} columns, the next {rows} rows")
+
+
+def cheapest_order(shapes: list[tuple[int, int]]):
+    """How to multiply a chain with the fewest products of cells, as nested pairs of positions.
+
+    The best order of a stretch is the best split into two stretches, each in its own best order;
+    stretches are solved from the shortest on.
+    """
+    best = {(at, at): (0, at) for at in range(len(shapes))}
+    for length in range(1, len(shapes)):
+        for first in range(len(shapes) - length):
+            last = first + length
+            best[first, last] = min(
+                ((best[first, cut][0] + best[cut + 1, last][0] + shapes[first][0] * shapes[cut][1] * shapes[last][1],
+                  (best[first, cut][1], best[cut + 1, last][1])) for cut in range(first, last)),
+                key=lambda choice: choice[0])
+    return best[0, len(shapes) - 1][1]
+
+
+def multiply_chain(operands: list[DataFrame], shapes: list[tuple[int, int]]) -> DataFrame:
+    """The non-zero cells ``i, j, value`` of the product of all operands, exact to 38 digits.
+
+    The order of multiplication follows from the shapes. Each product is saved before it is an
+    operand itself. A cell with more than 38 digits is an error, in a product on the way as well.
+    """
+    check_chain(shapes)
+    tables = WorkingTables(operands[0].sparkSession, "matrix-chain")
+
+    def product(order) -> DataFrame:
+        if isinstance(order, int):
+            return operands[order]
+        left, right = map(product, order)
+        cells = (_terms(left, right, BROADCAST_CELLS).groupBy("i", "j")
+                 .agg(exact_sum(F.col("product")).alias("value")).filter("value != 0"))
+        return tables.save(f"product-{len(tables.saved)}", cells)
+
+    return product(cheapest_order(shapes))

@@ -4,7 +4,8 @@
 
 ``--tables`` is the folder holding the ``<table>.parquet`` inputs; ``--output`` is the new folder
 the job writes (jobs without a text layout print a sample instead). Further ``name=value``
-arguments become the job's keyword parameters; integers are converted, ``a,b`` becomes a list.
+arguments become the job's keyword parameters; integers are converted, ``a,b`` becomes a list, and
+``1:a,2:b`` numbered texts. Folders of written lines and rejects, and their counts, are told on stderr.
 ``python -m batchlens --list`` prints the job names.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,8 @@ def jobs() -> dict:
 def _value(text: str, declared: inspect.Parameter):
     """``text`` as the type that the job's parameter declares; text where it declares none."""
     kind = str(declared.annotation)
+    if "dict" in kind:
+        return {int(number): value for number, value in (item.split(":", 1) for item in text.split(","))}
     if "list" in kind:
         items = [t for t in text.split(",") if t != ""]
         return [int(t) for t in items] if "int" in kind else items
@@ -100,6 +104,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             parser.error(f"parameter {p!r} is not name=value")
         k, v = p.split("=", 1)
         params[k] = v
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("batchlens").setLevel(logging.INFO)
     session = spark or build_session(master=args.master)
     result = run_job(session, args.job, args.tables, args.output, params)
     if not args.output:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from batchlens.functions import formats
 from batchlens.operators import pagerank as pr
 from batchlens.operators import wiki
+from batchlens.operators.link_paths import link_distances, link_islands
+from batchlens.operators.link_repair import suggest_titles
 from batchlens.session import ensure_checkpoint_dir, fresh_dir, list_dirs, path_exists, rename
 from batchlens.sources.graph_state import read_graph as parse_state, state_rejects
 from batchlens.sources.sinks import write_lines, write_rejects, write_result
@@ -107,6 +109,32 @@ def pagerank_ten_steps(spark: SparkSession, root: str, steps: int = STEPS) -> Da
     return pr.pagerank(_graph(spark, root), steps)
 
 
+def pagerank_normalized(spark: SparkSession, root: str, steps: int = STEPS,
+                        damping: float = pr.DAMPING) -> DataFrame:
+    """Ranks that sum to 1, with the rank of pages without links shared out: ``page, rank``."""
+    return pr.pagerank_normalized(_graph(spark, root), steps, damping)
+
+
+def link_distance_job(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
+    """Fewest links to follow from a start page to every page and link target: ``page, distance``.
+
+    NULL where none lead there. The default start is the most linked page that has links itself.
+    """
+    return link_distances(_graph(spark, root), start)
+
+
+def link_islands_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of pages that links join in either direction: ``page, island, size``."""
+    return link_islands(_graph(spark, root))
+
+
+def broken_link_repair_job(spark: SparkSession, root: str, greatest_distance: int = 2) -> DataFrame:
+    """The closest title for every link target without a page: ``target, in_links, suggestion, distance``."""
+    pages = wiki.extract_pages(_dump(spark, root))
+    return suggest_titles(wiki.extract_links(pages, normalized=True), pages.select(
+        F.regexp_replace("page", r"\s", "_").alias("title")), greatest_distance)
+
+
 def pagerank_until_converged(spark: SparkSession, root: str,
                              tolerance: float = 1e-10) -> DataFrame:
     """Ranks once no rank changes by more than ``tolerance``: ``page, rank, steps``."""

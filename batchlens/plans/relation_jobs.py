@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchlens.functions import formats
 from batchlens.operators import relational as rel
@@ -41,13 +42,6 @@ def read_relation(spark: SparkSession, root: str, quarantine: str | None = None)
     return src.read_relation(lines)
 
 
-def relation_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``accepted, rejected`` line counts of Relation A in one pass."""
-    parsed = src.parse_relation(table(spark, root, PERSON_LINES))
-    return parsed.agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-                      F.count("reason").alias("rejected"))
-
-
 def relation_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Relation A lines that fail parsing: ``line_id, path, line, reason``."""
     return src.relation_rejects(table(spark, root, PERSON_LINES))
@@ -89,7 +83,7 @@ def projection_job(spark: SparkSession, root: str, column="age",
     return write_result(result, formats.text("value"), output)
 
 
-def project_distinct(spark: SparkSession, root: str, columns=("name", "age")) -> DataFrame:
+def project_distinct(spark: SparkSession, root: str, columns: list[str] = ("name", "age")) -> DataFrame:
     """Distinct combinations of the chosen columns."""
     return rel.project_distinct(_persons(spark, root).select(*TUPLE), list(columns))
 
@@ -181,3 +175,61 @@ def write_records(spark: SparkSession, root: str, output: str | None = None) ->
     result = rows.select("line_id", formats.comma_record(*TUPLE).alias("line"))
     write_lines(result, "line", output or fresh_dir(spark, "records"))
     return result
+
+
+def relation_group_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per name over all files, with mean age and weight: ``name, count, mean_age, mean_weight``.
+
+    A NaN weight makes its name's mean NaN.
+    """
+    return _persons(spark, root).groupBy("name").agg(
+        F.count("*").alias("count"), F.avg("age").alias("mean_age"), F.avg("weight").alias("mean_weight"))
+
+
+def relation_merge_job(spark: SparkSession, root: str, master_name: str = LEFT_NAME,
+                       delivery_name: str = RIGHT_NAME, output: str | None = None) -> DataFrame:
+    """Bring a master relation up to date by id: ``id, name, age, weight, change``.
+
+    The delivery's row counts where there is one, else the master's, always as a whole; of several
+    rows of an id on one side, the one with the largest line_id. ``change`` is ``inserted``, ``updated``
+    or ``unchanged``, by parsed values: NaN equals NaN. The merged rows are written as
+    ``id,name,age,weight`` lines. Both sides meet in one aggregation by id, without a join.
+    """
+    def latest(relation: str):
+        return F.max_by(F.when(F.col("relation") == relation, F.struct("name", "age", "weight")),
+                        F.when(F.col("relation") == relation, F.col("line_id")))
+    sides = (_persons(spark, root).filter(F.col("relation").isin(master_name, delivery_name))
+             .groupBy("id").agg(latest(master_name).alias("old"), latest(delivery_name).alias("new")))
+    change = (F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "unchanged")
+              .when(F.col("old").eqNullSafe(F.col("new")), "unchanged").otherwise("updated"))
+    result = sides.select("id", F.coalesce("new", "old").alias("row"), change.alias("change")).select(
+        "id", "row.*", "change")
+    return write_result(result, formats.comma_record(*TUPLE), output)
+
+
+def join_declared(left: DataFrame, right: DataFrame, left_schema: StructType, right_schema: StructType,
+                  on: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Join two relations given as lines (``line_id, path, line``) of any declared schemas.
+
+    One row per pair of a left and a right line with the same value in the column ``on``: the left
+    one's other columns, the key, the right one's. The rows are also written as comma-separated lines
+    to ``output``, and rejected lines with their reason as Parquet to ``quarantine``; each goes to a new
+    folder where none is given.
+    """
+    parsed = [src.parse_lines(lines.select("line_id", "path", "line"), schema)
+              for lines, schema in ((left, left_schema), (right, right_schema))]
+    write_rejects(left.select("line_id").union(right.select("line_id")),
+                  rel.union_all(*map(src.rejected, parsed)), quarantine)
+    result = rel.equi_join(*[src.accepted(side).select("row.*") for side in parsed], on)
+    return write_result(result, formats.comma_record(*result.columns), output)
+
+
+def declared_schema_join_job(spark: SparkSession, root: str, left: str, right: str, left_schema: str,
+                             right_schema: str, on: str, output: str | None = None,
+                             quarantine: str | None = None) -> DataFrame:
+    """:func:`join_declared` for the lines of the tables or folders ``left`` and ``right`` below ``root``.
+
+    Schemas read like ``id bigint, name string``.
+    """
+    return join_declared(table(spark, root, left), table(spark, root, right), StructType.fromDDL(left_schema),
+                         StructType.fromDDL(right_schema), on, output, quarantine)

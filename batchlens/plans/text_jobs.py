@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from batchlens.functions import formats
 from batchlens.functions.text import NORMALIZED_TERM
 from batchlens.operators import text_index as ti
+from batchlens.operators.search import phrase_search, query_terms, ranked_search
 from batchlens.operators.similarity import document_similarity as similar_documents
 from batchlens.session import ensure_checkpoint_dir, fresh_dir
 from batchlens.sources.lines import read_documents as documents_of, read_lines as lines_of, \
-    stopwords
+    read_text_files, stopwords
 from batchlens.sources.sinks import read_written_lines, write_chunks as chunk_sink, write_result
 from batchlens.sources.tables import STOPWORD_LINES, TEXT_LINES, table
 
@@ -142,6 +143,35 @@ def term_search_and(spark: SparkSession, root: str, terms: list[str] | None = No
     return ti.term_search_and(tf, query)
 
 
+def _batch(spark: SparkSession, queries: dict[int, str] | DataFrame) -> DataFrame:
+    return queries if isinstance(queries, DataFrame) else spark.createDataFrame(
+        list(queries.items()), "query int, text string")
+
+
+def ranked_search_job(spark: SparkSession, root: str, queries: dict[int, str] | DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most relevant documents for each of a batch of queries: ``query, position, doc, score``.
+
+    ``queries`` gives each query's number and text, as a table for large batches. A document needs only
+    one of a query's terms.
+    """
+    ensure_checkpoint_dir(spark)
+    return ranked_search(_tf(spark, root).checkpoint(), query_terms(_batch(spark, queries), _stop(spark, root)), k)
+
+
+def phrase_search_job(spark: SparkSession, root: str, phrases: dict[int, str] | DataFrame) -> DataFrame:
+    """Every place where a phrase of the batch occurs word for word: ``query, line_id, pos, path, offset``."""
+    return phrase_search(table(spark, root, TEXT_LINES), _batch(spark, phrases))
+
+
+def text_folder_load_job(spark: SparkSession, root: str, paths: list[str] = ()) -> DataFrame:
+    """Lines of the text files below ``root``: ``line_id, path, doc, offset, text``.
+
+    ``paths`` limits them to these files and folders below ``root``. The column ``path`` starts there.
+    """
+    root = root.rstrip("/")
+    return read_text_files(spark, [f"{root}/{p.strip('/')}" for p in paths] or root, below=root)
+
+
 def document_similarity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each document's ``k`` most similar documents by shared term counts:
     ``doc, position, other_doc, dot``."""

@@ -88,13 +88,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path for ``file:`` or plain paths, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme, host and final slash."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toUri().getPath().rstrip("/")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -136,25 +134,6 @@ def write_marker(spark: SparkSession, path: str, content: str) -> None:
     fs.rename(tmp, target)
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Read a small marker file written by :func:`write_marker`, or None if absent."""
-    if not path_exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    stream = fs.open(target)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder (empty if it does not exist)."""
     if not path_exists(spark, path):
@@ -168,5 +147,5 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 __all__ = [
     "build_session", "shared_dir", "fresh_dir", "ensure_checkpoint_dir", "path_exists",
-    "write_marker", "read_marker", "list_dirs", "local_path",
+    "write_marker", "list_dirs", "absolute_path",
 ]

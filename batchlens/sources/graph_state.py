@@ -23,7 +23,7 @@ def classify_state_lines(lines: DataFrame) -> DataFrame:
     page = f[0]
     rank_text = F.trim(F.get(f, 1))
     rank = F.when(rank_text.rlike(RANK_PATTERN), rank_text.try_cast("double"))
-    third = F.regexp_replace(F.coalesce(F.get(f, 2), F.lit("")), ",+$", "")
+    third = F.regexp_replace(F.coalesce(F.get(f, 2), F.lit("")), r",+\z", "")
     links = F.when(third == "", F.array().cast("array<string>")).otherwise(F.split(third, ",", -1))
     finite = rank.isNotNull() & ~F.isnan(rank) & (F.abs(rank) < F.lit(float("inf")))
     reason = (F.when(n < 2, F.lit("too_few_fields"))

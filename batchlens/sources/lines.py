@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import STOPWORD_TOKEN, base_name, extract_all, utf8_length
+from batchlens.session import absolute_path
+
 
 def delivered_lines(raw: DataFrame) -> DataFrame:
     """Rename a delivered-lines table to the lines layout (copies not yet removed)."""
@@ -61,16 +63,23 @@ def stopwords(stop_lines: DataFrame) -> DataFrame:
             .distinct())
 
 
-def read_text_files(spark: SparkSession, paths, with_offsets: bool = True) -> DataFrame:
+def read_text_files(spark: SparkSession, paths: str | list[str], with_offsets: bool = True,
+                    below: str | None = None) -> DataFrame:
     """Lines of plain UTF-8 text files: ``line_id, path, doc, offset, text`` (offset in bytes).
 
-    ``paths`` are files, or folders that are read with all below them. Ids ascend within a file.
+    ``paths`` are files, or folders that are read with all below them. Ids ascend within a file. With
+    ``below``, paths start after that folder.
 
     Reads with ``lineSep="\\n"`` so a CR of a CRLF file stays in the value and counts in the
     byte length; the offset is a two-level running sum of line lengths, first within each file
     split (in scan order) and then over the splits of a file. A trailing CR is stripped last.
-    Spark's text source skips empty files and files whose names start with ``_`` or ``.``.
+    In folders, files whose names start with ``_`` or ``.`` are skipped, as Spark's own markers have such
+    names; to list one is an error.
     """
+    hidden = [p for p in ([paths] if isinstance(paths, str) else paths)
+              if p.rstrip("/").rsplit("/", 1)[-1].startswith(("_", "."))]
+    if hidden:
+        raise ValueError(f"names that start with _ or . can't be read: {hidden}")
     df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
     meta = df.select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -80,7 +89,12 @@ def read_text_files(spark: SparkSession, paths, with_offsets: bool = True) -> Da
     )
     # file_path is a URI; decode percent-escapes so names with spaces read as written.
     decoded = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
-    meta = meta.withColumn("path", F.regexp_replace(decoded, r"^file:(//)?", ""))
+    if below is None:
+        path = F.regexp_replace(decoded, r"^file:(//)?", "")
+    else:
+        path = F.substring(F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""),
+                           F.lit(len(absolute_path(spark, below)) + 1), F.lit(2 ** 31 - 1))
+    meta = meta.withColumn("path", path)
     meta = meta.withColumn("doc", base_name("path"))
     if not with_offsets:
         return meta.select("line_id", "path", "doc", F.regexp_replace("value", r"\r\z", "").alias("text"))
@@ -96,16 +110,3 @@ def read_text_files(spark: SparkSession, paths, with_offsets: bool = True) -> Da
     return (meta.join(splits, ["path", "split_start"])
             .select("line_id", "path", "doc", (F.col("base") + F.col("rel")).cast("long").alias("offset"),
                     F.regexp_replace("value", r"\r\z", "").alias("text")))
-
-
-def read_text_documents(spark: SparkSession, paths, binary: bool = False) -> DataFrame:
-    """One row per file: ``path, doc, text`` (or ``content`` bytes with ``binary=True``)."""
-    if binary:
-        df = spark.read.format("binaryFile").load(paths)
-        return df.select(F.regexp_replace("path", r"^file:(//)?", "").alias("path"),
-                         base_name("path").alias("doc"), "content")
-    df = spark.read.option("wholetext", "true").text(paths)
-    decoded = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
-    return df.select(F.regexp_replace(decoded, r"^file:(//)?", "").alias("path"),
-                     base_name(F.regexp_replace(decoded, r"^file:(//)?", "")).alias("doc"),
-                     F.col("value").alias("text"))

@@ -1,6 +1,6 @@
 """Sparse integer matrices stored as ``i,j<TAB>value`` lines, 1-based.
 
-The shape lives in a directory of the path, ``M_<rows>_<cols>`` or ``N_<rows>_<cols>``. Every
+The name and shape live in a directory of the path, such as ``M_<rows>_<cols>``. Every
 line is classified: a valid cell, ``malformed`` (not three integers in that form, or beyond 64
 bits), ``out_of_range`` (an index outside ``1..shape``) or ``duplicate`` (a well-formed, in-range
 cell that appears on more than one line of the same matrix; all its lines are rejected).
@@ -25,7 +25,12 @@ def shape_of(path) -> tuple:
     return (F.when(rows != "", rows.try_cast("long")), F.when(cols != "", cols.try_cast("long")))
 
 
-def _parse_cells(lines: DataFrame, matrix: str) -> DataFrame:
+def lines_of_matrix(lines: DataFrame, matrix: str) -> DataFrame:
+    """The lines of the files below a shape directory of the matrix ``matrix``."""
+    return lines.filter(F.regexp_extract("path", SHAPE_PATTERN, 1) == matrix)
+
+
+def parse_cells(lines: DataFrame, matrix: str) -> DataFrame:
     """Every line of one matrix, with the ``reason`` for which it is no cell by itself, or NULL."""
     m = F.regexp_extract("line", CELL_PATTERN, 0) != ""
     i = F.regexp_extract("line", CELL_PATTERN, 1).try_cast("long")
@@ -45,21 +50,25 @@ def _parse_cells(lines: DataFrame, matrix: str) -> DataFrame:
          .when(F.col("rows").isNull() | F.col("cols").isNull() | ~in_range, F.lit("out_of_range")))
 
 
-def read_matrix(lines: DataFrame, matrix: str) -> DataFrame:
-    """Valid cells of one matrix: ``matrix, i, j, value``."""
-    return (_parse_cells(lines, matrix).filter(F.col("reason").isNull())
+def valid_cells(parsed: DataFrame) -> DataFrame:
+    """``matrix, i, j, value`` of the parsed cells that are given on one line only."""
+    return (parsed.filter(F.col("reason").isNull())
             .groupBy("matrix", "i", "j").agg(F.count("*").alias("lines"), F.min("value").alias("value"))
             .filter("lines = 1").select("matrix", "i", "j", "value"))
 
 
-def cell_rejects(lines: DataFrame, matrix: str) -> DataFrame:
-    """Rejected lines of one matrix: ``matrix, line_id, line, reason``."""
-    parsed = _parse_cells(lines, matrix)
+def rejected_cells(parsed: DataFrame) -> DataFrame:
+    """Rejected lines among the parsed ones: ``matrix, line_id, line, reason``."""
     cells = parsed.filter(F.col("reason").isNull())
-    repeated = cells.groupBy("i", "j").count().filter("count > 1").select("i", "j")
+    repeated = cells.groupBy("matrix", "i", "j").count().filter("count > 1").select("matrix", "i", "j")
     columns = ["matrix", "line_id", "line", "reason"]
     return parsed.filter(F.col("reason").isNotNull()).select(columns).union(
-        cells.join(repeated, ["i", "j"], "left_semi").withColumn("reason", F.lit("duplicate")).select(columns))
+        cells.join(repeated, ["matrix", "i", "j"], "left_semi").withColumn("reason", F.lit("duplicate")).select(columns))
+
+
+def read_matrix(lines: DataFrame, matrix: str) -> DataFrame:
+    """Valid cells of one matrix: ``matrix, i, j, value``."""
+    return valid_cells(parse_cells(lines, matrix))
 
 
 def matrix_shape(lines: DataFrame) -> tuple[int, int]:

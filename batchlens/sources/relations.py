@@ -1,10 +1,10 @@
 """Relation files: unquoted comma-separated lines parsed by position.
 
-Relation A lines are ``id,name,age,weight``; Relation B lines are ``id,gender,height``. A line is
-split on commas, trailing empty fields are dropped and fields past the schema are ignored.
-Numbers may carry surrounding spaces; the name is kept exactly (``""`` stays ``""``). Lines that
-do not parse are not dropped silently: :func:`parse_relation` tags each with a ``reason`` so a
-job can write accepted rows and a quarantine table from one scan.
+Relation A lines are ``id,name,age,weight``; Relation B lines are ``id,gender,height``; any other
+schema can be declared. A line is split on commas, trailing empty fields are dropped and fields past
+the schema are ignored. Numbers may carry surrounding spaces; texts are kept exactly (``""`` stays
+``""``). Lines that do not parse are not dropped silently: :func:`parse_lines` tags each with a
+``reason`` so a job can write accepted rows and a quarantine table from one scan.
 
 The CSV reader is avoided on purpose: it turns ``""`` into NULL and handles extra fields and
 short rows differently.
@@ -12,10 +12,12 @@ short rows differently.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType, StringType, \
-    BooleanType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from batchlens.functions.text import base_name
 
@@ -37,7 +39,7 @@ RELATION_B = StructType([
 def split_fields(line) -> Column:
     """Comma-separated fields with trailing empty fields dropped."""
     col = F.col(line) if isinstance(line, str) else line
-    return F.split(F.regexp_replace(col, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(col, r",+\z", ""), ",", -1)
 
 
 def parse_int(field: Column) -> Column:
@@ -46,6 +48,12 @@ def parse_int(field: Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
+def parse_long(field: Column) -> Column:
+    """A 64-bit integer from a decimal field with optional surrounding spaces, else NULL."""
+    t = F.trim(field)
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("long"))
+
+
 def parse_double(field: Column) -> Column:
     """A double from a decimal, exponent or NaN field with optional surrounding spaces, else NULL."""
     t = F.trim(field)
@@ -57,69 +65,60 @@ def parse_bool(field: Column) -> Column:
     return F.lower(field) == F.lit("true")
 
 
-def parse_relation(lines: DataFrame) -> DataFrame:
-    """Relation A rows with a ``reason`` column: NULL when accepted, else why the line failed.
+PARSERS = {StringType(): lambda field: field, BooleanType(): parse_bool, DoubleType(): parse_double,
+           IntegerType(): parse_int, LongType(): parse_long}
 
-    Input: ``line_id, path, line``. Output: ``line_id, path, line, relation, id, name, age,
-    weight, reason`` where ``relation`` is the file's base name and ``reason`` is ``short_row``
-    (fewer than four fields) or ``bad_number`` (id, age or weight does not parse).
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each line as a ``row`` of ``schema``, with a ``reason``: NULL, or why the line was rejected.
+
+    Input: ``line_id, path, line``. Output: ``line_id, path, line, relation, row, reason``, where
+    ``relation`` is the file's base name and ``reason`` is ``short_row`` (fewer fields than the schema
+    has) or ``bad_number`` (a number does not parse, or is empty). Columns may be strings, booleans,
+    doubles, and integers of 32 or 64 bits.
     """
-    f = split_fields("line")
-    n = F.size(f)
-    id_, age, weight = parse_int(f[0]), parse_int(F.get(f, 2)), parse_double(F.get(f, 3))
-    enough = n >= 4
-    reason = (F.when(~enough, F.lit("short_row"))
-              .when(id_.isNull() | age.isNull() | weight.isNull(), F.lit("bad_number")))
-    return lines.select(
-        "line_id", "path", "line", base_name("path").alias("relation"),
-        F.when(enough, id_).alias("id"),
-        F.when(enough, F.get(f, 1)).alias("name"),
-        F.when(enough, age).alias("age"),
-        F.when(enough, weight).alias("weight"),
-        reason.alias("reason"),
-    )
+    unknown = [f.name for f in schema if f.dataType not in PARSERS]
+    if unknown:
+        raise ValueError(f"can't parse the types of {unknown}; use string, boolean, double, int or bigint")
+    fields = split_fields("line")
+    values = [PARSERS[f.dataType](F.get(fields, at)) for at, f in enumerate(schema)]
+    enough = F.size(fields) >= len(schema)
+    numbers = [v.isNull() for v, f in zip(values, schema) if f.dataType not in (StringType(), BooleanType())]
+    reason = F.when(~enough, F.lit("short_row")).when(reduce(or_, numbers, F.lit(False)), F.lit("bad_number"))
+    row = F.struct(*[F.when(enough, v).alias(f.name) for v, f in zip(values, schema)])
+    return lines.select("line_id", "path", "line", base_name("path").alias("relation"),
+                        row.alias("row"), reason.alias("reason"))
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The rows of :func:`parse_lines` that parsed."""
+    return parsed.filter(F.col("reason").isNull())
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Rejected lines: ``line_id, path, line, reason``."""
+    return parsed.filter(F.col("reason").isNotNull()).select("line_id", "path", "line", "reason")
 
 
 def read_relation(lines: DataFrame) -> DataFrame:
     """Accepted Relation A rows: ``line_id, relation, id, name, age, weight``."""
-    return (parse_relation(lines).filter(F.col("reason").isNull())
-            .select("line_id", "relation", "id", "name", "age", "weight"))
+    return accepted(parse_lines(lines, RELATION_A)).select("line_id", "relation", "row.*")
 
 
 def relation_rejects(lines: DataFrame) -> DataFrame:
     """Rejected Relation A lines: ``line_id, path, line, reason``."""
-    return (parse_relation(lines).filter(F.col("reason").isNotNull())
-            .select("line_id", "path", "line", "reason"))
+    return rejected(parse_lines(lines, RELATION_A))
 
 
-def parse_measures(lines: DataFrame) -> DataFrame:
-    """Relation B rows with a ``reason`` column (NULL when accepted).
+def read_measures(lines: DataFrame) -> DataFrame:
+    """Accepted Relation B rows: ``line_id, id, gender, height``.
 
     ``gender`` is true exactly when the field equals ``true`` ignoring case, so ``yes``, ``1``,
     ``no`` and an empty field are false; a cast would wrongly accept some of them.
     """
-    f = split_fields("line")
-    n = F.size(f)
-    id_, height = parse_int(f[0]), parse_double(F.get(f, 2))
-    enough = n >= 3
-    reason = (F.when(~enough, F.lit("short_row"))
-              .when(id_.isNull() | height.isNull(), F.lit("bad_number")))
-    return lines.select(
-        "line_id", "path", "line", base_name("path").alias("relation"),
-        F.when(enough, id_).alias("id"),
-        F.when(enough, parse_bool(F.get(f, 1))).alias("gender"),
-        F.when(enough, height).alias("height"),
-        reason.alias("reason"),
-    )
-
-
-def read_measures(lines: DataFrame) -> DataFrame:
-    """Accepted Relation B rows: ``line_id, id, gender, height``."""
-    return (parse_measures(lines).filter(F.col("reason").isNull())
-            .select("line_id", "id", "gender", "height"))
+    return accepted(parse_lines(lines, RELATION_B)).select("line_id", "row.*")
 
 
 def measure_rejects(lines: DataFrame) -> DataFrame:
     """Rejected Relation B lines: ``line_id, path, line, reason``."""
-    return (parse_measures(lines).filter(F.col("reason").isNotNull())
-            .select("line_id", "path", "line", "reason"))
+    return rejected(parse_lines(lines, RELATION_B))

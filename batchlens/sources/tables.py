@@ -19,14 +19,14 @@ LEFT_MATRIX_LINES = "left_matrix_lines"
 RIGHT_MATRIX_LINES = "right_matrix_lines"
 PERSON_LINES = "person_lines"
 MEASURE_LINES = "measure_lines"
+CHAIN_MATRIX_LINES = "chain_matrix_lines"
 
-# The columns of each table, made from the lines of text files.
+# The columns of tables made from the lines of text files; others have line_id, path and line.
 TEXT_LAYOUTS = {
     TEXT_LINES: ["line_id", "path", "offset AS byte_offset", "text", "CAST(NULL AS timestamp) AS loaded_at"],
     STOPWORD_LINES: ["line_id AS line_no", "text"],
     WIKI_DUMP_LINES: ["line_id", "path AS dump_file", "text AS line"],
-} | {name: ["line_id", "path", "text AS line"] for name in (
-    RANK_SNAPSHOT_LINES, LEFT_MATRIX_LINES, RIGHT_MATRIX_LINES, PERSON_LINES, MEASURE_LINES)}
+}
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,7 +35,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     try:
         return spark.read.parquet(f"{folder}.parquet")
     except AnalysisException as error:
-        if name not in TEXT_LAYOUTS or error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    layout = TEXT_LAYOUTS[name]
+    layout = TEXT_LAYOUTS.get(name, ["line_id", "path", "text AS line"])
     return read_text_files(spark, folder, with_offsets=name == TEXT_LINES).selectExpr(*layout)

@@ -85,3 +85,17 @@ def test_run_steps_resumes_from_latest_complete_state(spark, state, scratch):
     for _ in range(5):
         want = python_step(want)
     assert {p: v[0] for p, v in more.items()} == pytest.approx({p: v[0] for p, v in want.items()})
+
+
+def test_normalized_ranks(spark):
+    links = {page: targets for page, _, targets in GRAPH if targets}
+    names = sorted({*links, *(t for targets in links.values() for t in targets)})
+    ranks = dict.fromkeys(names, 1 / len(names))
+    for _ in range(7):
+        lost = sum(rank for page, rank in ranks.items() if page not in links)
+        ranks = {v: 0.15 / len(names) + 0.85 * (lost / len(names) + sum(
+            ranks[u] * targets.count(v) / len(targets) for u, targets in links.items())) for v in names}
+    found = {r.page: r.rank for r in pr.pagerank_normalized(spark.createDataFrame(GRAPH, STATE), 7).collect()}
+    assert found == pytest.approx(ranks) and sum(found.values()) == pytest.approx(1)
+    without = spark.createDataFrame([("a", 1.0, [])], STATE)
+    assert pr.pagerank_normalized(without, 2).count() == 0

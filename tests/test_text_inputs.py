@@ -87,3 +87,23 @@ def test_offsets_count_carriage_returns(spark, root):
     assert [(row.doc, row.offset, row.text) for row in lines[:2]] == [
         ("left.csv", 0, "1,ann,20,50.5"), ("left.csv", 15, "2,bob,30,70")]
     assert lines[0].path.endswith("/a b/left.csv")
+
+
+def test_text_folder(spark, tmp_path):
+    files = {"corpus/a b/100%.txt": "one\r\n\r\n \ttwo \x0c\n", "corpus/a+b/100%.txt": "\nx\ry\n", "corpus/r\u00e9sum\u00e9.txt": "\u00e9\nz\n",
+             "other/it.txt": "no\n"}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content, newline="")
+    found = text_jobs.text_folder_load_job(spark, f"{tmp_path}/", ["corpus"])
+    assert found.columns == ["line_id", "path", "doc", "offset", "text"]
+    rows = found.collect()
+    assert len({r.line_id for r in rows}) == len(rows)
+    assert sorted((r.path, r.doc, r.offset, r.text) for r in rows) == [
+        ("/corpus/a b/100%.txt", "100%.txt", 0, "one"), ("/corpus/a b/100%.txt", "100%.txt", 5, ""),
+        ("/corpus/a b/100%.txt", "100%.txt", 7, " \ttwo \x0c"), ("/corpus/a+b/100%.txt", "100%.txt", 0, ""),
+        ("/corpus/a+b/100%.txt", "100%.txt", 1, "x\ry"), ("/corpus/r\u00e9sum\u00e9.txt", "r\u00e9sum\u00e9.txt", 0, "\u00e9"),
+        ("/corpus/r\u00e9sum\u00e9.txt", "r\u00e9sum\u00e9.txt", 3, "z")]
+    assert text_jobs.text_folder_load_job(spark, str(tmp_path)).count() == 8
+    with pytest.raises(ValueError, match="_x"):
+        text_jobs.text_folder_load_job(spark, str(tmp_path), ["_x"])
