@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.words import ALPHANUMERIC_LOWER, Words, signed, smallest_grams, words_of
-from batchlens.llm.working import WorkingTables, drop_rows, row_key, ship_package
+from batchlens.llm.working import drop_rows, row_key, ship_package
 from batchlens.sources.tables import table
+from batchlens.working_tables import WorkingTables
 
 BITMAP_BITS = 1 << 26
 HIT = "gram: bigint, size: int, at: int, around: binary"

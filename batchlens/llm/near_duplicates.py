@@ -26,10 +26,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm.components import components
+from batchlens.operators.components import components
 from batchlens.llm.words import BASE, SPACED_LOWER, grams, mix, signed, words_of
-from batchlens.llm.working import WorkingTables, row_key, ship_package, unused_name
+from batchlens.llm.working import row_key, ship_package, unused_name
 from batchlens.sources.tables import table
+from batchlens.working_tables import WorkingTables
 
 FREQUENT = 32            # occurrences in prefixes from which a shingle counts as frequent
 FREQUENT_LIMIT = 1 << 21  # most shingles in that class: 16 MB are sent to each worker

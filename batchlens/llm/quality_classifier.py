@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.words import SPACED_LOWER, words_of
-from batchlens.llm.working import WorkingTables, drop_rows, row_key, ship_package
+from batchlens.llm.working import drop_rows, row_key, ship_package
 from batchlens.sources.tables import table
+from batchlens.working_tables import WorkingTables
 
 SAMPLE = 20_000  # most documents of each kind that the fit uses
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"\n", b".,;:", b"!?", b"|", b"#*$%&", b"<>{}[]()=/\\_~^@+",

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm.working import WorkingTables, row_key
+from batchlens.llm.working import row_key
 from batchlens.sources.tables import table
+from batchlens.working_tables import WorkingTables
 
 SPACES, SYMBOLS, CAPITALS = " \t\n\x0b\x0c\r", "#*$%&|<>", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW = 8

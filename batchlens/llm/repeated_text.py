@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.llm.words import SPACED, grams, signed, smallest_grams, words_of
-from batchlens.llm.working import WorkingTables, row_key, ship_package, unused_name
+from batchlens.llm.working import row_key, ship_package, unused_name
 from batchlens.sources.tables import table
+from batchlens.working_tables import WorkingTables
 
 WORD = re.compile(rb"[^ \t\n\x0b\x0c\r]+")
 ANCHOR_SHARE = 3  # an anchor has a third of a window's words

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from batchlens.llm.words import chunks, mix, powers, text_buffer
+from batchlens.llm.words import chunks, hash_long, mix, powers, text_buffer
 
 SLOTS_BITS = 22
 MOST_IDS = 1 << 24  # kept ids; the table starts anew beyond that
@@ -98,7 +98,9 @@ class Encoder:
         up, down = powers(len(data) + 1)
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
-        keys = mix((total[cuts[1:]] - total[cuts[:-1]]) * down[cuts[:-1]]) | np.uint64(1)
+        keys = mix((total[cuts[1:]] - total[cuts[:-1]]) * down[cuts[:-1]])
+        hash_long(keys, data, cuts[:-1], cuts[1:])
+        keys |= np.uint64(1)
         slots = keys >> np.uint64(64 - SLOTS_BITS)
         places, lengths = self.places[slots].astype(np.int64), self.lengths[slots]
         new = np.flatnonzero(self.keys[slots] != keys)

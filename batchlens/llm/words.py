@@ -1,12 +1,14 @@
 """Words of many texts at once, as 64-bit hashes in numpy arrays.
 
 A word's hash is a polynomial in its bytes modulo 2**64, read from one running sum over the whole
-buffer, so the cost is a few array passes per byte however many words there are. Two different
-words share a hash with a probability of about 2**-64.
+buffer, so the cost is a few array passes per byte however many words there are. Such polynomials
+collide for certain regular patterns of a thousand bytes and more, so words of over 64 bytes are hashed
+with BLAKE2 instead. Two different words share a hash with a probability of about 2**-64.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+LONG_BYTES = 64
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -52,6 +55,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def hash_long(hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+    """Replace the hashes of the words of over 64 bytes in ``data`` (uint8) by those of BLAKE2."""
+    for i in np.flatnonzero(ends - starts > LONG_BYTES):
+        digest = hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -135,6 +145,7 @@ def words_of(column: pa.Array, classes: np.ndarray) -> Iterator[Words]:
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(values * up[:len(part)], out=total[1:])
         hashes = mix((total[ends] - total[starts]) * down[starts])
+        hash_long(hashes, (values - np.uint64(1)).astype(np.uint8), starts, ends)
         yield Words(first, last, part, edges, hashes, starts, ends, np.searchsorted(starts, edges))
 
 
