@@ -3,11 +3,12 @@
 Two sets this similar differ in few shingles, so they share one among the first few of each (the
 prefix) in any common order. Shingles are ordered by class, rare before frequent, then by hash.
 Rare ones are indexed singly. A document without enough rare ones extends its prefix by frequent
-ones, of which two must be shared, and these are indexed in pairs.
+ones, of which two must be shared, and these are indexed in pairs. Long texts would have too many
+pairs; they index frequent shingles singly as well.
 
 Documents with equal sets are one node. In each list of the index, all nodes are compared with one
-node of it first, which joins a group of near copies without comparing all its pairs; only pairs
-that are still in different groups after that are compared among themselves.
+node of it, drawn anew in each round. This joins a group of near copies without comparing all its pairs.
+When such rounds hardly find links any more, the pairs that are still in different groups are compared.
 
 A comparison starts with sketches of 512 bits, in which every shingle of a set flips one bit. Two
 sets differ in at least as many shingles as their sketches do in bits, so most pairs end there, and
@@ -32,9 +33,12 @@ from batchlens.llm.working import row_key, ship_package, unused_name
 from batchlens.sources.tables import table
 from batchlens.working_tables import WorkingTables
 
-FREQUENT = 32            # occurrences in prefixes from which a shingle counts as frequent
+FREQUENT = 128           # sets from which a shingle counts as frequent
+PORTION = 1 << 22        # shingles that a task counts at a time
+PAIRED_SIZE = 600        # largest set whose frequent shingles are indexed in pairs
 FREQUENT_LIMIT = 1 << 21  # most shingles in that class: 16 MB are sent to each worker
-PIVOT_ROUNDS = 2
+FIRST_PIVOTS = 16        # nodes with which those of a group are compared in the first round, about
+FEW_LINKS = 1000         # rounds go on while they link more than one in so many nodes
 SKETCH_WORDS = 8
 KEY = "struct<a: bigint, b: bigint>"
 
@@ -57,32 +61,47 @@ def prefix_length(size: int, percent: int) -> int:
     return size - (size * percent + 99) // 100 + 1
 
 
-def _prefix_counts(n: int, percent: int):
-    """How often shingles open a set, per task; those seen once there are left out."""
+def _shared_shingles(n: int, least: int):
+    """How many sets of a portion have each shingle, for those that at least ``least`` have."""
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        often = counts >= least
+        return pa.record_batch([pa.array(signed(shingles[often])), pa.array(counts[often])], names=["shingle", "count"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [np.zeros(0, np.uint64)]
+        seen, size = [np.zeros(0, np.uint64)], 0
         for batch in batches:
-            seen += [s[:prefix_length(len(s), percent)].copy() for s in shingle_sets(batch.column(0), n)]
-        shingles, counts = np.unique(np.concatenate(seen), return_counts=True)
-        often = counts > 1
-        yield pa.record_batch([pa.array(signed(shingles[often])), pa.array(counts[often])],
-                              names=["shingle", "count"])
+            for shingles in shingle_sets(batch.column(0), n):
+                seen.append(shingles)
+                size += len(shingles)
+                if size > PORTION:
+                    yield counted(seen)
+                    seen, size = [], 0
+        if seen:
+            yield counted(seen)
     return run
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Index entries of a set; any two sets of the given similarity have one in common."""
+def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int, paired_size: int = PAIRED_SIZE) -> np.ndarray:
+    """Index entries of a set; any two sets of the given similarity have one in common.
+
+    Frequent shingles are indexed in pairs up to ``paired_size``, and singly in sets that may be similar to
+    a larger one.
+    """
     if len(shingles) < 2:
         return shingles[:0]
     length = prefix_length(len(shingles), percent)
     place = np.minimum(np.searchsorted(frequent, shingles), max(0, len(frequent) - 1))
     common = frequent[place] == shingles if len(frequent) else np.zeros(len(shingles), bool)
-    rare = shingles[~common][:length]
-    if len(rare) == length:
-        return rare
-    often = shingles[common][:length - len(rare) + 1]
-    one, other = np.triu_indices(len(often), 1)
-    return np.concatenate([rare, mix(often[one] * np.uint64(BASE) + often[other])])
+    found = [shingles[~common][:length]]
+    often = shingles[common][:length - len(found[0]) + 1]
+    if len(found[0]) < length:
+        if len(shingles) <= paired_size:
+            one, other = np.triu_indices(len(often), 1)
+            found.append(mix(often[one] * np.uint64(BASE) + often[other]))
+        if len(shingles) * 100 >= paired_size * percent:
+            found.append(often[:length - len(found[0])])
+    return np.concatenate(found)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -162,8 +181,9 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     ``n``-word shingles, or all its words as one shingle if they are fewer. Documents are linked if
     their sets' intersection has at least ``percent`` hundredths of their union. Columns: ``key``
     (see :func:`row_key`), ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
-    that links lead to, and ``group``, the same for all of a group. Null and empty texts have no shingles and no links. A null id is never
-    the smallest, unless a group has no other. Repeated rows each get a row.
+    that links lead to, and ``group``, the same for all of a group. Null and empty texts have no
+    shingles and no links. A null id is never the smallest, unless a group has no other. Repeated rows
+    each get a row.
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be over 50: two shared shingles are needed to index pairs")
@@ -171,8 +191,9 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     ship_package(spark)
     tables = WorkingTables(spark, "near-duplicates")
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_key().alias("key"))
-    opening = source.select("text").mapInArrow(_prefix_counts(n, percent), "shingle long, count long")
-    often = opening.groupBy("shingle").agg(F.sum("count").alias("count")).filter(F.col("count") >= FREQUENT) \
+    often = source.select("text").mapInArrow(
+        _shared_shingles(n, max(2, FREQUENT // 32)), "shingle long, count long").groupBy("shingle") \
+        .agg(F.sum("count").alias("count")).filter(F.col("count") >= FREQUENT) \
         .orderBy(F.desc("count"), "shingle").limit(FREQUENT_LIMIT).select("shingle").toPandas()
     frequent = spark.sparkContext.broadcast(np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)))
     scanned = tables.save("scanned", source.mapInArrow(
@@ -181,11 +202,13 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
         "wide binary, entries array<long>"))
     nodes = tables.save("nodes", scanned.filter("n_shingles > 0").groupBy("content").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("first_id")))
-    entries = scanned.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").select(
-        F.explode("entries").alias("entry"), F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch")
+    distinct = scanned.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
+    entries = distinct.select(F.explode("entries").alias("entry"), F.col("row").alias("node"))
     shared = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
         .filter("low < high").select("entry")
-    lists = tables.save("lists", entries.join(shared, "entry"))
+    lists = tables.save("lists", entries.join(shared, "entry").join(distinct.select(
+        F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch"), "node"))
+    compared = lists.select("node").distinct().count()
     keys = scanned.select(F.col("row").alias("node"), "key")
 
     def similar(one: str, other: str):
@@ -215,25 +238,32 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
         tables.drop(f"pairs-{step}", f"wanted-{step}", f"sets-{step}")
         return links
 
-    groups = spark.createDataFrame([], "node long, root long")
-    for step in range(PIVOT_ROUNDS + 1):
+    groups, step, last = spark.createDataFrame([], "node long, root long"), 0, False
+    while True:
         labelled = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        # Later rounds draw for each list apart, so that the few nodes left meet many of their group.
+        drawn_for = F.col("entry") if step else F.pmod("entry", F.lit(FIRST_PIVOTS))
         split = labelled.groupBy("entry").agg(
             F.min("root").alias("low"), F.max("root").alias("high"),
-            F.min(F.struct(F.xxhash64("node", F.lit(step)).alias("draw"), "node", "root", "size", "sketch"))
+            F.min(F.struct(F.xxhash64("node", drawn_for, F.lit(step)).alias("draw"),
+                           "node", "root", "size", "sketch"))
             .alias("other")).filter("low < high")
-        if step < PIVOT_ROUNDS:
-            pairs = labelled.join(split.select("entry", "other"), "entry").filter("root != other.root")
-        else:
+        if last:
             rest = labelled.join(split.select("entry"), "entry")
             other = rest.select("entry", F.struct("node", "root", "size", "sketch").alias("other"))
             pairs = rest.join(other, "entry").filter("root < other.root")
+        else:
+            pairs = labelled.join(split.select("entry", "other"), "entry").filter("root != other.root")
         found = linked(pairs.filter(similar("", "other.")).select(
             F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")), step)
+        n_found = found.count()
         # Earlier links are in the groups already, each node one step from its root.
-        links = found.union(groups) if step else found
-        groups = components(links, tables, f"groups-{step}")
+        groups = components(found.union(groups) if step else found, tables, f"groups-{step}") if n_found else groups
         tables.drop(f"links-{step}")
+        if last:
+            break
+        last, step = n_found * FEW_LINKS <= compared, step + 1
+    tables.drop("lists")
     members = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_content = members.join(least, "root").select("content", "root", "component_id")

@@ -65,8 +65,15 @@ def test_similar_sets_share_an_entry(percent):
         one = set(random.sample(list(tokens), size))
         other = {t for t in one if random.random() < 0.93} | set(random.sample(list(tokens), random.randint(0, 3)))
         if other and 100 * len(one & other) >= percent * len(one | other) and one != other:
-            a, b = (nd.signatures(np.sort(np.array(list(s), np.uint64)), frequent, percent) for s in (one, other))
-            assert set(a.tolist()) & set(b.tolist())
+            for paired_size in (10, 20, 600):
+                a, b = (nd.signatures(np.sort(np.array(list(s), np.uint64)), frequent, percent, paired_size)
+                        for s in (one, other))
+                assert set(a.tolist()) & set(b.tolist())
+
+
+def test_long_text_of_frequent_shingles():
+    shingles = np.arange(100_000, dtype=np.uint64)
+    assert len(nd.signatures(shingles, shingles, 80)) == nd.prefix_length(len(shingles), 80)
 
 
 def test_whole_table(spark, odd_tables):
