@@ -206,18 +206,24 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     entries = distinct.select(F.explode("entries").alias("entry"), F.col("row").alias("node"))
     shared = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
         .filter("low < high").select("entry")
-    lists = tables.save("lists", entries.join(shared, "entry").join(distinct.select(
-        F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch"), "node"))
+    sketches = distinct.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch")
+    lists = tables.save("lists", entries.join(shared, "entry").join(sketches.drop("sketch"), "node"))
     compared = lists.select("node").distinct().count()
     keys = scanned.select(F.col("row").alias("node"), "key")
 
+    def alike(one: str, other: str):
+        """Whether the sets' sizes allow the similarity asked for."""
+        return F.least(f"{one}size", f"{other}size") * 100 >= F.greatest(f"{one}size", f"{other}size") * percent
+
     def similar(one: str, other: str):
-        """Whether sizes and sketches allow the similarity asked for."""
-        size, other_size = F.col(f"{one}size"), F.col(f"{other}size")
+        """Whether their sketches do as well."""
         bits = F.aggregate(F.zip_with(f"{one}sketch", f"{other}sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                            F.lit(0), lambda total, x: total + x)
-        return ((F.least(size, other_size) * 100 >= F.greatest(size, other_size) * percent)
-                & (bits * (100 + percent) <= (size + other_size) * (100 - percent)))
+        return alike(one, other) & (
+            bits * (100 + percent) <= (F.col(f"{one}size") + F.col(f"{other}size")) * (100 - percent))
+
+    def named(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"))
 
     def linked(pairs: DataFrame, step: int) -> DataFrame:
         """Those pairs (a, b) whose sets are similar enough."""
@@ -246,16 +252,20 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
         split = labelled.groupBy("entry").agg(
             F.min("root").alias("low"), F.max("root").alias("high"),
             F.min(F.struct(F.xxhash64("node", drawn_for, F.lit(step)).alias("draw"),
-                           "node", "root", "size", "sketch"))
+                           "node", "root", "size"))
             .alias("other")).filter("low < high")
         if last:
-            rest = labelled.join(split.select("entry"), "entry")
+            rest = labelled.join(split.select("entry"), "entry").join(sketches.drop("size"), "node")
             other = rest.select("entry", F.struct("node", "root", "size", "sketch").alias("other"))
-            pairs = rest.join(other, "entry").filter("root < other.root")
+            pairs = named(rest.join(other, "entry").filter("root < other.root").filter(similar("", "other.")))
         else:
-            pairs = labelled.join(split.select("entry", "other"), "entry").filter("root != other.root")
-        found = linked(pairs.filter(similar("", "other.")).select(
-            F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")), step)
+            # Sketches are fetched only for the pairs that sizes allow, each pair once.
+            pairs = named(labelled.join(split.select("entry", "other"), "entry").filter("root != other.root")
+                          .filter(alike("", "other."))).distinct()
+            for end in "ab":
+                pairs = pairs.join(sketches.select(F.col("node").alias(end), F.struct("size", "sketch").alias(f"set_{end}")), end)
+            pairs = pairs.filter(similar("set_a.", "set_b.")).select("a", "b")
+        found = linked(pairs, step)
         n_found = found.count()
         # Earlier links are in the groups already, each node one step from its root.
         groups = components(found.union(groups) if step else found, tables, f"groups-{step}") if n_found else groups
