@@ -92,7 +92,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--output")
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
-    args = parser.parse_args(argv)
+    args = parser.parse_intermixed_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(jobs())))
         return 0
