@@ -9,7 +9,7 @@ look most trusted, unlabelled documents are as frequent as good ones are among t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,8 @@ from batchlens.llm.working import drop_rows, row_key, ship_package
 from batchlens.sources.tables import table
 from batchlens.working_tables import WorkingTables
 
-SAMPLE = 20_000  # most documents of each kind that the fit uses
+SAMPLE = 20_000     # most trusted documents that the fit uses
+NEWTON_STEPS = 20   # most steps of a fit, each one pass over the features of all documents
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"\n", b".,;:", b"!?", b"|", b"#*$%&", b"<>{}[]()=/\\_~^@+",
          bytes(range(128, 192))]
 N_FEATURES = len(KINDS) + 4
@@ -66,6 +67,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(edges), pa.array(rows.ravel()))], names=["doc_id", "key", "features"])
 
 
+def _rows(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("features").flatten().to_numpy().reshape(len(batch), N_FEATURES)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
@@ -89,62 +94,99 @@ def _design(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray
     return np.column_stack([x, np.maximum(np.abs(x) - 1.5, 0), np.ones(len(x))])
 
 
-def _descend(gradient, size: int, steps: int = 2000, rate: float = 0.05) -> np.ndarray:
-    """Adam with a falling rate."""
-    w, m, v = np.zeros(size), np.zeros(size), np.zeros(size)
-    for t in range(1, steps + 1):
-        g = gradient(w)
-        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
-        w -= rate * (1 - t / (steps + 1)) * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
-    return w
+def _totals(features: DataFrame, measure: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all rows of ``measure``, which makes ``size`` numbers of each batch of rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            total += measure(_rows(batch))
+        yield pa.record_batch([pa.array([total], pa.list_(pa.float64()))], names=["total"])
+
+    found = features.select("features").mapInArrow(run, "total array<double>").select(
+        F.posexplode("total").alias("at", "part")).groupBy("at").agg(F.sum("part").alias("total")).toPandas()
+    total = np.zeros(size)
+    total[found["at"]] = found["total"]
+    return total
+
 
+def _moments(x: np.ndarray, sign: int, weights: np.ndarray) -> np.ndarray:
+    """Summed logistic loss of calling texts bad (sign 1) or good (-1), with its first and second derivatives."""
+    f = sign * (x @ weights)
+    p = _sigmoid(f)
+    return np.concatenate([[np.logaddexp(0, f).sum()], sign * (x.T @ p), (x.T @ (x * (p * (1 - p))[:, None])).ravel()])
 
-def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good texts among unlabelled ones, from both kinds' scores as trusted texts.
 
-    Above any score, the ratio of the two kinds' shares is at least the prior, but for chance; the
-    smallest ratio is taken. Too low an estimate harms little: trusted texts still hold their side.
+def estimate_prior(trusted: np.ndarray, share_above: Callable[[np.ndarray], np.ndarray]) -> float:
+    """Share of good texts among unlabelled ones, from trusted texts' scores.
+
+    ``share_above`` tells which share of unlabelled texts reaches each of some scores. Above any
+    score, the ratio of the two kinds' shares is at least the prior, but for chance; the smallest
+    ratio is taken. Too low an estimate harms little: trusted texts still hold their side.
     """
     cuts = np.quantile(trusted, np.linspace(0, 0.8, 60))
-    p = 1 - np.searchsorted(np.sort(trusted), cuts) / len(trusted)
-    u = 1 - np.searchsorted(np.sort(unlabelled), cuts) / len(unlabelled)
-    return float(np.clip(np.min(u / p), 0.05, 0.98))
+    reached = 1 - np.searchsorted(np.sort(trusted), cuts) / len(trusted)
+    return float(np.clip(np.min(share_above(cuts) / reached), 0.05, 0.98))
 
 
-def fit(trusted: np.ndarray, unlabelled: np.ndarray, decay: float = 1e-5) -> Classifier:
-    """Learn from the features of trusted and of unlabelled texts."""
-    if not len(trusted) or not len(unlabelled):
+def fit(trusted: np.ndarray, unlabelled: DataFrame, decay: float = 1e-4) -> Classifier:
+    """Learn from the features of some trusted and all unlabelled texts, which Spark sums up for each step."""
+    n_unlabelled = unlabelled.count()
+    if not len(trusted) or not n_unlabelled:
         weights = np.zeros(2 * N_FEATURES + 1)
         weights[-1] = 2.0  # nothing to learn from: every text passes
         return Classifier(np.zeros(N_FEATURES), np.ones(N_FEATURES), weights, 1.0)
     mean, scale = trusted.mean(axis=0), trusted.std(axis=0) + 0.01
-    p, u = _design(trusted, mean, scale), _design(unlabelled, mean, scale)
-    half = len(p) // 2 or 1
-
-    def apart(w: np.ndarray) -> np.ndarray:
-        return (u[::2].T @ _sigmoid(u[::2] @ w) / len(u[::2]) - p[:half].T @ _sigmoid(-(p[:half] @ w)) / half
-                + decay * w)
-
-    w = _descend(apart, p.shape[1], 500)
-    prior = estimate_prior(p[half:] @ w if len(p) > 1 else p @ w, u[1::2] @ w if len(u) > 1 else u @ w)
-
-    def risk(w: np.ndarray) -> np.ndarray:
-        fp, fu = p @ w, u @ w
-        bad = np.logaddexp(0, fu).mean() - prior * np.logaddexp(0, fp).mean()
-        bad_slope = u.T @ _sigmoid(fu) / len(u) - prior * (p.T @ _sigmoid(fp)) / len(p)
-        if bad < 0:  # the estimate can't be right: step back until it is
-            return -bad_slope
-        return bad_slope - prior * (p.T @ _sigmoid(-fp)) / len(p) + decay * w
-
-    return Classifier(mean, scale, _descend(risk, p.shape[1]), prior)
+    design = _design(trusted, mean, scale)
+    size = design.shape[1]
+
+    def minimise(good: np.ndarray, gain: float, explained: float) -> np.ndarray:
+        """Newton's method on ``gain`` x the loss on good texts + the loss on bad ones.
+
+        The latter is that of all unlabelled texts less the share ``explained`` by good ones. Steps that
+        take it below zero, where the estimate can't be right, are shortened.
+        """
+        def risks(tried: list[np.ndarray]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+            all_bad = _totals(unlabelled, lambda rows: np.concatenate(
+                [_moments(_design(rows, mean, scale), 1, w) for w in tried]), len(tried) * (1 + size + size * size))
+            found = []
+            for w, sums in zip(tried, np.split(all_bad / n_unlabelled, len(tried))):
+                bad = sums - explained * _moments(good, 1, w) / len(good)
+                total = bad + gain * _moments(good, -1, w) / len(good)
+                value = total[0] + decay * (w @ w) / 2 if bad[0] >= 0 else np.inf
+                found.append((value, total[1:size + 1] + decay * w, total[size + 1:].reshape(size, size)))
+            return found
+
+        w = np.zeros(size)
+        value, slope, bend = risks([w])[0]
+        for _ in range(NEWTON_STEPS):
+            step = np.linalg.solve(bend + decay * np.eye(size), slope)
+            tried = [w - length * step for length in (1, 0.3, 0.1, 0.03)]
+            results = risks(tried)
+            best = min(range(len(tried)), key=lambda i: results[i][0])
+            gained = value - results[best][0]
+            if gained <= 0:
+                break
+            w, (value, slope, bend) = tried[best], results[best]
+            if gained < 1e-7:
+                break
+        return w
+
+    half = len(design) // 2 or 1
+    w = minimise(design[:half], 1, 0)
+
+    def share_above(cuts: np.ndarray) -> np.ndarray:
+        return _totals(unlabelled, lambda rows: len(rows) - np.searchsorted(
+            np.sort(_design(rows, mean, scale) @ w), cuts), len(cuts)) / n_unlabelled
+
+    prior = estimate_prior(design[half:] @ w if len(design) > 1 else design @ w, share_above)
+    return Classifier(mean, scale, minimise(design, prior, prior), prior)
 
 
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column("features").flatten().to_numpy().reshape(len(batch), N_FEATURES)
             yield pa.record_batch([batch.column("doc_id"), batch.column("key"), pa.array(
-                model.value.score(rows))], names=["doc_id", "key", "score"])
+                model.value.score(_rows(batch)))], names=["doc_id", "key", "score"])
     return run
 
 
@@ -162,8 +204,8 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """For each row of ``documents``, the probability that it is good text, from the text alone.
 
     Trusted are documents with ``quality`` 1 in ``labels``, outside the held-out fifth; other labels
-    are not read. The fit takes at most ``SAMPLE`` trusted and unlabelled documents each, chosen by
-    a hash; every row is scored. Columns: ``key`` (see :func:`row_key`), ``doc_id``, ``score``. Null
+    are not read. The fit takes at most ``SAMPLE`` trusted documents, chosen by a hash, and all
+    documents as unlabelled ones; every row is scored. Columns: ``key`` (see :func:`row_key`), ``doc_id``, ``score``. Null
     texts count as empty, repeated rows each get a row, and without trusted documents all pass.
     """
     spark = documents.sparkSession
@@ -174,7 +216,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
         _features, f"doc_id long, key {KEY}, features array<float>"))
     learned = features.filter(in_training_part())
     good = labels.filter("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    model = fit(_sample(learned.join(good, "doc_id", "left_semi")), _sample(learned))
+    model = fit(_sample(learned.join(good, "doc_id", "left_semi")), features)
     return features.mapInArrow(_score(spark.sparkContext.broadcast(model)), f"doc_id long, key {KEY}, score double")
 
 

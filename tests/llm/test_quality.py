@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from batchlens.llm import quality_classifier, quality_rules
@@ -52,6 +54,38 @@ def test_nothing_to_learn_from(spark, documents):
     assert quality_classifier.keep_good(documents([]), labels).count() == 0
 
 
+def test_fit_uses_all_unlabelled_rows(spark):
+    """Against the risk's slope in plain numpy, on made-up features: half of 30,000 rows is bad."""
+    rng = np.random.default_rng(3)
+    n = quality_classifier.N_FEATURES
+    trusted = rng.normal(0, 1, (2000, n))
+    rows = rng.normal(0, 1, (30_000, n))
+    rows[::2, :3] += 1.5
+    table = spark.createDataFrame(pd.DataFrame({"features": rows.tolist()}), "features array<double>").repartition(7)
+    model = quality_classifier.fit(trusted, table)
+    assert 0.4 < model.prior < 0.65
+
+    def design(x):
+        x = np.clip((x - trusted.mean(axis=0)) / (trusted.std(axis=0) + 0.01), -8, 8)
+        return np.hstack([x, np.maximum(np.abs(x) - 1.5, 0), np.ones((len(x), 1))])
+
+    good = design(trusted)
+    called_good = 1 / (1 + np.exp(-design(rows) @ model.weights))
+    slope = (design(rows) * called_good[:, None]).mean(axis=0) - model.prior * good.mean(axis=0)
+    assert np.abs(slope + 1e-4 * model.weights).max() < 1e-3
+    assert called_good[::2].mean() < called_good[1::2].mean() - 0.3
+
+
+def test_odd_columns_and_long_texts(spark, documents):
+    """A million made-up words, a repeated row, and columns named like those used inside."""
+    docs = documents([None, "", "a few words", "word and " * 500_000, (2, "a few words")]).withColumns(
+        {"key": F.lit("mine"), "features": F.lit(1), "score": F.lit(None), "row_key": F.lit(2)})
+    labels = spark.createDataFrame([(2, 1, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
+    assert quality_classifier.quality_scores(docs, labels).count() == 5
+    kept = quality_classifier.keep_good(docs, labels)
+    assert kept.columns == docs.columns and kept.filter("doc_id = 2").count() == 2
+
+
 def test_repeated_short_lines_are_enough(documents):
     """Made-up texts of short lines: 30 of the last one's 40 lines are repeats, in changing order."""
     random.seed(9)
