@@ -206,9 +206,11 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     entries = distinct.select(F.explode("entries").alias("entry"), F.col("row").alias("node"))
     shared = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
         .filter("low < high").select("entry")
-    sketches = distinct.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch")
-    lists = tables.save("lists", entries.join(shared, "entry").join(sketches.drop("sketch"), "node"))
-    compared = lists.select("node").distinct().count()
+    sketches = tables.save("sketches", distinct.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch"))
+    # One row for each node, so that groups are joined before its entries are spread out.
+    lists = tables.save("lists", entries.join(shared, "entry").groupBy("node").agg(F.collect_list("entry").alias("entries"))
+                        .join(sketches.drop("sketch"), "node"))
+    compared = lists.count()
     keys = scanned.select(F.col("row").alias("node"), "key")
 
     def alike(one: str, other: str):
@@ -217,8 +219,8 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
 
     def similar(one: str, other: str):
         """Whether their sketches do as well."""
-        bits = F.aggregate(F.zip_with(f"{one}sketch", f"{other}sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                           F.lit(0), lambda total, x: total + x)
+        bits = sum((F.bit_count(F.col(f"{one}sketch")[i].bitwiseXOR(F.col(f"{other}sketch")[i]))
+                    for i in range(SKETCH_WORDS)), F.lit(0))
         return alike(one, other) & (
             bits * (100 + percent) <= (F.col(f"{one}size") + F.col(f"{other}size")) * (100 - percent))
 
@@ -246,7 +248,8 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
 
     groups, step, last = spark.createDataFrame([], "node long, root long"), 0, False
     while True:
-        labelled = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        labelled = lists.join(groups, "node", "left").select(
+            "node", "size", F.coalesce("root", "node").alias("root"), F.explode("entries").alias("entry"))
         # Later rounds draw for each list apart, so that the few nodes left meet many of their group.
         drawn_for = F.col("entry") if step else F.pmod("entry", F.lit(FIRST_PIVOTS))
         split = labelled.groupBy("entry").agg(
@@ -256,8 +259,10 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
             .alias("other")).filter("low < high")
         if last:
             rest = labelled.join(split.select("entry"), "entry").join(sketches.drop("size"), "node")
-            other = rest.select("entry", F.struct("node", "root", "size", "sketch").alias("other"))
-            pairs = named(rest.join(other, "entry").filter("root < other.root").filter(similar("", "other.")))
+            # Both sides are the same plan, so that Spark shuffles it once.
+            pairs = rest.alias("one").join(rest.alias("other"), F.expr("one.entry = other.entry AND one.root < other.root")) \
+                .filter(similar("one.", "other.")).select(F.greatest("one.node", "other.node").alias("a"),
+                                                          F.least("one.node", "other.node").alias("b"))
         else:
             # Sketches are fetched only for the pairs that sizes allow, each pair once.
             pairs = named(labelled.join(split.select("entry", "other"), "entry").filter("root != other.root")
@@ -273,7 +278,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
         if last:
             break
         last, step = n_found * FEW_LINKS <= compared, step + 1
-    tables.drop("lists")
+    tables.drop("lists", "sketches")
     members = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_content = members.join(least, "root").select("content", "root", "component_id")
