@@ -134,6 +134,17 @@ def write_marker(spark: SparkSession, path: str, content: str) -> None:
     fs.rename(tmp, target)
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The content of a file that :func:`write_marker` wrote."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(path)
+    stream = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(source)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder (empty if it does not exist)."""
     if not path_exists(spark, path):
@@ -147,5 +158,5 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 __all__ = [
     "build_session", "shared_dir", "fresh_dir", "ensure_checkpoint_dir", "path_exists",
-    "write_marker", "list_dirs", "absolute_path",
+    "write_marker", "read_marker", "list_dirs", "absolute_path",
 ]

@@ -3,15 +3,16 @@
 Term index (``IncrementalTermIndex``): batches of newly delivered lines are merged into a
 ``term, doc, tf`` table. Layout below ``location``:
 
-* ``index/v=<n>``   -- the whole index after batch ``n`` (Parquet);
-* ``applied/batch=<n>`` -- the ``line_id`` values batch ``n`` added;
-* ``_commits/<n>``  -- written last; batch ``n`` counts only once this marker exists.
+* ``counts/<part>``  -- counts by term and document, of one batch or of several merged ones;
+* ``applied/<part>`` -- the ``line_id`` values that these counts cover;
+* ``_commits/<n>``   -- the parts that make up the table after batch ``n``, written last.
 
-A batch first drops line ids already applied (re-deliveries and replays add nothing), counts
-terms of the rest, and merges them into the last committed version with a full outer join on
-``(term, doc)``. A crash before the marker leaves the previous version current, and the batch is
-simply redone; a batch at or below the committed one is skipped. Each version rewrites the
-index, so the cost per batch is proportional to the index, not the history.
+A batch first drops line ids already applied (re-deliveries and replays add nothing), counts the
+terms of the rest, and adds them as a new part. Parts are merged when the later ones together have
+as many rows as the one before, so each count is rewritten a logarithmic number of times and a
+reader sums few parts. Every attempt writes parts with new names: a crash before the commit leaves
+the table as it was, and the batch is simply redone. A batch at or below the committed one is
+skipped. Parts that were merged stay on disk, for readers that still use them.
 
 Clean lines table (``ingest_lines``): delivered lines, de-duplicated, appended to a Parquet table
 partitioned by load date (NULL dates in their own partition). Line ids already in the table are
@@ -20,13 +21,15 @@ skipped, so a rerun over the same input inserts nothing.
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.text_index import term_frequency
-from batchlens.session import fresh_dir, path_exists, write_marker
+from batchlens.session import fresh_dir, path_exists, read_marker, write_marker
 from batchlens.sources.lines import read_lines, stopwords
 from batchlens.sources.tables import STOPWORD_LINES, TEXT_LINES, table
 
@@ -57,37 +60,49 @@ class IncrementalTermIndex:
         done = [int(n) for n in names if n.isdigit()]
         return max(done) if done else -1
 
+    def parts(self) -> list[dict]:
+        """Names and row counts of the parts of the last committed table, oldest first."""
+        n = self.committed()
+        return json.loads(read_marker(self.spark, f"{self.location}/_commits/{n}")) if n >= 0 else []
+
+    def _read(self, kind: str, schema: str, parts: list[dict]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{kind}/{p['name']}" for p in parts])
+
+    def _counts(self, parts: list[dict]) -> DataFrame:
+        counts = self._read("counts", INDEX_SCHEMA, parts)
+        return counts if len(parts) < 2 else counts.groupBy("term", "doc").agg(F.sum("tf").alias("tf"))
+
     def current(self) -> DataFrame:
         """The index as of the last committed batch."""
-        n = self.committed()
-        if n < 0:
-            return self.spark.createDataFrame([], INDEX_SCHEMA)
-        return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.location}/index/v={n}")
-
-    def _applied(self, upto: int) -> DataFrame:
-        folders = [f"{self.location}/applied/batch={b}"
-                   for b in range(upto + 1)
-                   if path_exists(self.spark, f"{self.location}/applied/batch={b}/_SUCCESS")]
-        if not folders:
-            return self.spark.createDataFrame([], "line_id long")
-        return self.spark.read.schema("line_id long").parquet(*folders)
+        return self._counts(self.parts())
+
+    def _write(self, counts: DataFrame, line_ids: DataFrame) -> dict:
+        name = uuid.uuid4().hex
+        counts.write.parquet(f"{self.location}/counts/{name}")
+        line_ids.write.parquet(f"{self.location}/applied/{name}")
+        return {"name": name, "rows": self._read("counts", INDEX_SCHEMA, [{"name": name}]).count()}
 
     def apply(self, batch_id: int, raw_lines: DataFrame) -> bool:
         """Merge one batch of delivered lines; False if the batch was already committed."""
-        last = self.committed()
-        if batch_id <= last:
+        if batch_id <= self.committed():
             return False
-        lines = read_lines(raw_lines)
-        fresh = lines.join(self._applied(last), "line_id", "left_anti")
-        counts = term_frequency(fresh, self.stop).withColumnRenamed("tf", "added")
-        merged = (self.current().join(counts, ["term", "doc"], "full_outer")
-                  .select("term", "doc",
-                          (F.coalesce("tf", F.lit(0)) + F.coalesce("added", F.lit(0)))
-                          .cast("long").alias("tf")))
-        merged.write.mode("overwrite").parquet(f"{self.location}/index/v={batch_id}")
-        fresh.select("line_id").write.mode("overwrite").parquet(
-            f"{self.location}/applied/batch={batch_id}")
-        write_marker(self.spark, f"{self.location}/_commits/{batch_id}", str(batch_id))
+        parts = self.parts()
+        first, last = raw_lines.agg(F.min("line_id"), F.max("line_id")).first()
+        # Ids come in order of arrival, so this range lets the scan skip most files of earlier batches.
+        applied = self._read("applied", "line_id long", parts).filter(F.col("line_id").between(first, last))
+        fresh = read_lines(raw_lines).join(applied, "line_id", "left_anti")
+        parts.append(self._write(term_frequency(fresh, self.stop).select("term", "doc", "tf"),
+                                 raw_lines.select("line_id").distinct().join(applied, "line_id", "left_anti")))
+        start, rows = len(parts) - 1, parts[-1]["rows"]
+        while start and parts[start - 1]["rows"] <= rows:
+            start -= 1
+            rows += parts[start]["rows"]
+        if start < len(parts) - 1:
+            merged = parts[start:]
+            parts[start:] = [self._write(self._counts(merged), self._read("applied", "line_id long", merged))]
+        write_marker(self.spark, f"{self.location}/_commits/{batch_id}", json.dumps(parts))
         return True
 
 

@@ -83,3 +83,23 @@ def test_command_line_runs_a_job(spark, small_tables, scratch, capsys):
     exact = {r.word: str(r["count"]) for r in text_jobs.word_count(spark, small_tables).collect()}
     assert words == exact
     assert "selection_job" in jobs()
+
+
+def test_incremental_index_redoes_broken_off_batches_and_merges_parts(spark, scratch):
+    # Made-up lines; the third batch delivers a line of the first one again, and one is empty of terms.
+    def batch(*rows):
+        return spark.createDataFrame([(i, f"/corpus/{doc}", 0, text, None) for i, doc, text in rows],
+                                     "line_id long, path string, byte_offset long, text string, loaded_at timestamp")
+
+    index = incremental.IncrementalTermIndex(spark, scratch, spark.createDataFrame([("the",)], "term string"))
+    assert index.current().collect() == []
+    batches = [batch((1, "a", "the red apple"), (2, "b", "red red")), batch((3, "a", "...")), batch(),
+               batch((4, "a", "apple plum"), (1, "a", "the red apple"), (4, "a", "apple plum"))]
+    # An attempt that wrote its part but broke off before the commit.
+    index._write(spark.createDataFrame([("red", "a", 9)], incremental.INDEX_SCHEMA), spark.range(1, 2).toDF("line_id"))
+    for number, lines in enumerate(batches):
+        assert index.apply(number, lines)
+        assert not index.apply(number, lines)
+    assert sorted(map(tuple, index.current().collect())) == [
+        ("apple", "a", 2), ("plum", "a", 1), ("red", "a", 1), ("red", "b", 2)]
+    assert len(index.parts()) < len(batches)
