@@ -3,15 +3,16 @@
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task keeps a fixed-size
   register array, so no token is shuffled at all.
 * Quantiles use Spark's mergeable quantile summaries (``percentile_approx``).
-* Heavy hitters need exact membership at a threshold (every item at or above ``hi`` percent, no
-  item below ``lo``). They are computed from exact counts, which partial aggregation makes a
-  cheap, skew-proof aggregation. The counts are checkpointed once, their total is the only value
-  brought to the driver, and the threshold filter reads the checkpointed copy. The reported
-  counts are therefore exact, which is within any error bound.
+* Frequent items use Spark's mergeable top-k sketches (``approx_top_k``): each task keeps a bounded
+  number of items, and only these sketches are shuffled, however many distinct items there are.
+* Frequent keys of counts that exist anyway (:func:`heavy_hitters`) are picked by their exact
+  counts. This suits document frequencies, which need each term's distinct documents first.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ from batchlens.session import ensure_checkpoint_dir
 DISTINCT_RSD = 0.01
 # Accuracy parameter of percentile_approx: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 20_000
+# Items that a sketch tracks for each item that can reach the share asked for. Estimates are then
+# too high by at most a fiftieth of that share of all items.
+TRACKED_PER_ITEM = 175
 
 
 def approx_distinct(df: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -38,6 +42,22 @@ def quantiles(values: DataFrame, column: str, qs: list[float]) -> DataFrame:
                     F.col(column).cast("long").alias(column)))
 
 
+def frequent_items(items: DataFrame, column: str, share: float) -> DataFrame:
+    """``<column>, est_count``: values that make up at least ``share`` of all non-null ones, about.
+
+    Counts are never too low, and too high by at most 2 % of the ``share`` of all values; so every
+    value that reaches the share is returned, and none below 98 % of it. ``share`` is at least 0.0002.
+    """
+    if not 0.0002 <= share <= 1:
+        raise ValueError(f"share must be from 0.0002 to 1: {share}")
+    found = items.filter(F.col(column).isNotNull()).agg(
+        F.count("*").alias("total"),
+        F.call_function("approx_top_k", F.col(column), F.lit(math.ceil(2 / share)),
+                        F.lit(math.ceil(TRACKED_PER_ITEM / share))).alias("top"))
+    return (found.select("total", F.inline("top")).filter(F.col("count") >= F.lit(share) * F.col("total"))
+            .select(F.col("item").alias(column), F.col("count").cast("long").alias("est_count")))
+
+
 def heavy_hitters(counts: DataFrame, count_col: str, share: float,
                   total: DataFrame | None = None) -> DataFrame:
     """Rows of ``counts`` whose ``count_col`` is at least ``share`` of the total.
@@ -51,4 +71,4 @@ def heavy_hitters(counts: DataFrame, count_col: str, share: float,
         counts = counts.checkpoint(eager=True)
         total = counts.agg(F.sum(count_col))
     value = total.first()[0] or 0
-    return counts.filter(F.col(count_col) >= F.lit(share) * F.lit(value))
\ No newline at end of file
+    return counts.filter(F.col(count_col) >= F.lit(share) * F.lit(value))

@@ -31,9 +31,8 @@ def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, root: str, share: float = 0.0045) -> DataFrame:
     """Tokens holding at least ``share`` of all token occurrences: ``word, est_count``."""
-    counts = ti.word_count(read_lines(table(spark, root, TEXT_LINES)))
-    return (sk.heavy_hitters(counts, "count", share)
-            .select("word", F.col("count").alias("est_count")))
+    lines = read_lines(table(spark, root, TEXT_LINES))
+    return sk.frequent_items(lines.select(F.explode(whitespace_tokens("text")).alias("word")), "word", share)
 
 
 def approx_pair_counts(spark: SparkSession, root: str, share: float = 0.00175,
@@ -41,9 +40,12 @@ def approx_pair_counts(spark: SparkSession, root: str, share: float = 0.00175,
     """Co-occurring pairs holding at least ``share`` of all pair counts: ``word_a, word_b,
     est_count``."""
     raw = table(spark, root, TEXT_LINES).select("line_id", "path", "byte_offset", "text")
-    counts = co.cooccurrence(raw, window)
-    return (sk.heavy_hitters(counts, "count", share)
-            .select("word_a", "word_b", F.col("count").alias("est_count")))
+    # Letter tokens hold no spaces, so a pair can be one string.
+    pairs = co.window_pairs(raw, window).select(
+        F.concat_ws(" ", F.least("word", "neighbor"), F.greatest("word", "neighbor")).alias("pair"))
+    words = F.split("pair", " ")
+    return sk.frequent_items(pairs, "pair", share).select(
+        words[0].alias("word_a"), words[1].alias("word_b"), "est_count")
 
 
 def approx_line_length_quantiles(spark: SparkSession, root: str) -> DataFrame:

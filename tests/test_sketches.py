@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from batchlens.operators.sketches import frequent_items
 from batchlens.plans import cooccurrence_jobs, sketch_jobs, text_jobs
 
 
@@ -70,3 +71,17 @@ def test_line_length_quantiles(spark, root):
         at_most = sum(1 for x in lengths if x <= r.length) / n
         assert below <= r.q + 0.005
         assert at_most >= r.q - 0.005
+
+
+def test_frequent_items_among_more_values_than_are_tracked(spark):
+    # Made-up values: 60,000 that occur once, and a few of known shares, one of them just too rare.
+    counts = {"a": 9000, "b": 5200, "c": 4000, "": 6000}
+    values = [(v,) for v, n in counts.items() for _ in range(n)] + [(f"once-{i}",) for i in range(60_000)] + [(None,)] * 50_000
+    total = len(values) - 50_000
+    items = spark.createDataFrame(values, "v string").repartition(5)
+    found = {r.v: r.est_count for r in frequent_items(items, "v", 0.06).collect()}
+    assert set(found) == {"a", "b", ""}
+    assert all(0 <= n - counts[v] <= 0.02 * 0.06 * total for v, n in found.items())
+    assert frequent_items(items.limit(0), "v", 0.06).collect() == []
+    with pytest.raises(ValueError):
+        frequent_items(items, "v", 0.0)
