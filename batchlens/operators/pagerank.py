@@ -123,7 +123,11 @@ class RankIteration:
 def pagerank(state: DataFrame, steps: int = 10, damping: float = DAMPING) -> DataFrame:
     """``page, rank`` after exactly ``steps`` steps from the given state."""
     it = RankIteration(state, damping)
-    return it.run(steps)
+    ranks = it.run(steps)
+    if steps % it.checkpoint_every:
+        ranks = ranks.checkpoint(eager=True)
+    it.release()  # the saved ranks no longer read the edges
+    return ranks
 
 
 def pagerank_normalized(state: DataFrame, steps: int = 10, damping: float = DAMPING) -> DataFrame:
