@@ -20,6 +20,7 @@ SPACES, SYMBOLS, CAPITALS = " \t\n\x0b\x0c\r", "#*$%&|<>", "ABCDEFGHIJKLMNOPQRST
 WINDOW = 8
 CORE = 0.75       # share of a group that its estimates rest on
 STEPS = 3         # concentration steps
+MOST_KINDS = 100_000  # whose estimates, under 1 KB each, are sent to all tasks; more kinds are joined by shuffle
 CUTOFF = 38.0     # squared distance; normal data pass it about once in 10**6 documents
 # Statistics and the least standard deviation that they are taken to have. Clean texts of a group
 # often share one value exactly, and then a single odd character must not count as far away. Among
@@ -77,18 +78,24 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 def distances(rows: DataFrame, statistics: dict[str, float], tables: WorkingTables) -> DataFrame:
     """``rows`` with ``distance``, squared, of their statistics from their ``kind``'s robust centre."""
     names = list(statistics)
+    few = rows.select("kind").distinct().count() <= MOST_KINDS
+
+    def by_kind(left: DataFrame, right: DataFrame) -> DataFrame:
+        """A join with one row per kind, which a kind with most of all rows must not bring to one task."""
+        return left.join(F.broadcast(right) if few else right, "kind")
+
     centre = rows.groupBy("kind").agg(*[F.percentile_approx(c, 0.5).alias(f"m_{c}") for c in names])
-    spread = rows.join(centre, "kind").groupBy("kind").agg(
+    spread = by_kind(rows, centre).groupBy("kind").agg(
         *[F.first(f"m_{c}").alias(f"m_{c}") for c in names],
         *[F.percentile_approx(F.abs(F.col(c) - F.col(f"m_{c}")), 0.5).alias(f"s_{c}") for c in names])
-    near = rows.join(spread, "kind").withColumn("distance", sum(
+    near = by_kind(rows, spread).withColumn("distance", sum(
         F.pow((F.col(c) - F.col(f"m_{c}")) / F.greatest(F.col(f"s_{c}") * 1.4826, F.lit(least)), F.lit(2))
         for c, least in statistics.items())).select(*rows.columns, "distance")
     for step in range(STEPS):
         near = tables.save(f"distances-{step}", near)
         core = near.groupBy("kind").agg(F.percentile_approx("distance", CORE).alias("most"))
         pairs = [(a, b) for i, a in enumerate(names) for b in names[:i + 1]]
-        means = tables.save(f"means-{step}", near.join(core, "kind").filter("distance <= most").groupBy("kind").agg(
+        means = tables.save(f"means-{step}", by_kind(near, core).filter("distance <= most").groupBy("kind").agg(
             *[F.avg(c).alias(f"m_{c}") for c in names],
             *[F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in pairs]))
         # Row by row of the Cholesky factor: later entries use the columns made before.
@@ -98,7 +105,7 @@ def distances(rows: DataFrame, statistics: dict[str, float], tables: WorkingTabl
                 means = means.withColumn(f"f_{a}_{b}", F.sqrt(F.greatest(rest, F.lit(0.0)) + statistics[a] ** 2)
                                          if a == b else rest / F.col(f"f_{b}_{b}"))
         factor = tables.save(f"factor-{step}", means.select("kind", *[c for c in means.columns if c[:2] in ("m_", "f_")]))
-        near = near.drop("distance").join(factor, "kind")
+        near = by_kind(near.drop("distance"), factor)
         for i, a in enumerate(names):
             near = near.withColumn(f"z_{a}", (F.col(a) - F.col(f"m_{a}") - sum(
                 (F.col(f"f_{a}_{b}") * F.col(f"z_{b}") for b in names[:i]), F.lit(0.0))) / F.col(f"f_{a}_{a}"))
@@ -107,7 +114,7 @@ def distances(rows: DataFrame, statistics: dict[str, float], tables: WorkingTabl
     # The core is narrower than the whole: bring the median distance to that of normal data.
     typical = near.groupBy("kind").agg(F.greatest(
         F.percentile_approx("distance", 0.5) / (len(names) - 0.66), F.lit(1.0)).alias("typical"))
-    return near.join(typical, "kind").withColumn("distance", F.col("distance") / F.col("typical")).drop("typical")
+    return by_kind(near, typical).withColumn("distance", F.col("distance") / F.col("typical")).drop("typical")
 
 
 def quality_rules(documents: DataFrame) -> DataFrame:

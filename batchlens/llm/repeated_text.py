@@ -29,6 +29,7 @@ from batchlens.sources.tables import table
 from batchlens.working_tables import WorkingTables
 
 WORD = re.compile(rb"[^ \t\n\x0b\x0c\r]+")
+HOT = 10_000
 ANCHOR_SHARE = 3  # an anchor has a third of a window's words
 KEY = "struct<a: bigint, b: bigint>"
 SPAN = "struct<start: bigint, end: bigint, source_id: bigint, source_start: bigint>"
@@ -104,9 +105,16 @@ def repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
     # A row of the table has one key, but rows repeated in full share one and need reading once.
     windows = tables.save("windows", source.select("key", "text").join(marked, "key").mapInArrow(
         _windows(window), "window long, row long, doc_id long, at long"))
-    index = windows.groupBy("window").agg(F.min(F.struct("doc_id", "at")).alias("source"),
-                                          F.max("doc_id").alias("last")).filter("last > source.doc_id")
-    copied = windows.join(index, "window").filter("doc_id > source.doc_id").select(
+    index = tables.save("index", windows.groupBy("window").agg(
+        F.min(F.struct("doc_id", "at")).alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("places"))
+        .filter("last > source.doc_id").select("window", "source", "places"))
+    # At most HOT windows stand at more than one in HOT places. They are sent to all tasks, so that
+    # their places need not meet in one.
+    common = F.col("places") * HOT > windows.count()
+    hot, others = F.broadcast(index.filter(common)), index.filter(~common)
+    copied = windows.join(hot, "window").union(
+        windows.join(hot.select("window"), "window", "left_anti").join(others, "window")) \
+        .filter("doc_id > source.doc_id").select(
         "row", "at", F.col("source.doc_id").alias("source_id"), F.col("source.at").alias("source_at")).distinct()
     before = Window.partitionBy("row").orderBy("at")
     goes_on = ((F.lag("at").over(before) == F.col("at") - 1)
@@ -131,7 +139,7 @@ def repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
         F.when(F.col("doc_id").isNull() | (F.col("n_words") < window), none)
         .when(F.col("doc_id") > F.col("first_id"), whole)
         .otherwise(F.coalesce("spans", none)).alias("spans")))
-    tables.drop("scanned", "contents", "marked", "windows")
+    tables.drop("scanned", "contents", "marked", "windows", "index")
     return result
 
 
