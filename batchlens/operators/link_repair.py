@@ -34,12 +34,14 @@ def near_names(names: DataFrame, titles: DataFrame, edits: int) -> DataFrame:
     A title is cut into ``edits + 1`` pieces. So many edits leave one piece whole, and move it by at most
     ``edits`` places. Names and titles therefore meet by length and piece, and only those pairs are
     compared; none is missed, and the number of pieces doesn't depend on how long names are.
+
+    A name has far more pieces than its size in a file suggests, so neither side may be broadcast.
     """
     length = F.length("title")
     by_piece = titles.select("title", F.inline(_pieces(F.col("title"), F.array(length), edits, 0)))
     lengths = F.sequence(F.greatest(F.lit(0), F.length("name") - edits), F.length("name") + edits)
     wanted = names.select("name", F.inline(_pieces(F.col("name"), lengths, edits, edits)))
-    return (wanted.join(by_piece, ["length", "piece", "part"])
+    return (wanted.join(by_piece.hint("merge"), ["length", "piece", "part"])
             .select("name", "title", F.levenshtein("name", "title", edits).alias("distance"))
             .filter("distance >= 0"))
 

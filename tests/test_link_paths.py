@@ -6,7 +6,7 @@ import random
 from collections import Counter, deque
 
 from batchlens.operators.link_paths import link_distances, link_islands, most_linked_page
-from batchlens.operators.link_repair import suggest_titles
+from batchlens.operators.link_repair import near_names, suggest_titles
 from batchlens.plans import graph_jobs
 
 
@@ -101,3 +101,12 @@ def test_suggested_titles(spark):
             near = (title, distance) if distance <= greatest else (None, None)
             expected[name] = ([*names, "b"].count(name), *near)
         assert found == expected
+
+
+def test_pieces_of_names_are_not_broadcast(spark):
+    # Both tables look tiny, but each name has dozens of pieces.
+    names = spark.range(40).selectExpr("concat('Page_', id) AS name")
+    titles = spark.range(40, 50).selectExpr("concat('Page_', id) AS title")
+    near = near_names(names, titles, 2)
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert near.distinct().count() == 400  # two digits apart at most
