@@ -10,12 +10,14 @@ is broadcast when its number of cells is below a checked bound; otherwise both s
 ``j`` and adaptive execution splits a dense inner index.
 
 ``zeros="touched"`` also writes cell ``(i, k)`` as 0 when row ``i`` of M or column ``k`` of N has a
-cell. Those cells are generated per touched row and per touched column, in pieces and never by a
-cross join; their number can approach ``R * C``, so ``zeros="omit"`` is the form to use for very large, very sparse operands.
+cell. Zeros of M's rows are added to the sums as terms, in tasks of about ``TASK_CELLS`` cells; a row
+without cells has no terms, so its zeros need no sum. Their number can approach ``R * C``, so
+``zeros="omit"`` is the form to use for very large, very sparse operands.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,8 @@ from batchlens.working_tables import WorkingTables
 
 # Right operands with at most this many cells are broadcast to the join.
 BROADCAST_CELLS = 4_000_000
+# Zeros of the product that one task generates.
+TASK_CELLS = 1_000_000
 
 
 def _terms(m: DataFrame, n: DataFrame, broadcast_cells: int) -> DataFrame:
@@ -39,7 +43,11 @@ def _terms(m: DataFrame, n: DataFrame, broadcast_cells: int) -> DataFrame:
 
 def multiply(m: DataFrame, n: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> DataFrame:
     """``i, j, value`` of ``M x N`` for cells with at least one product term."""
-    return (_terms(m, n, broadcast_cells).groupBy("i", "j").agg(F.sum("product").alias("s"))
+    return _cells(_terms(m, n, broadcast_cells))
+
+
+def _cells(terms: DataFrame) -> DataFrame:
+    return (terms.groupBy("i", "j").agg(F.sum("product").alias("s"))
             .select("i", "j", F.col("s").cast("long").alias("value")))
 
 
@@ -52,16 +60,21 @@ def _piece(start: str, end: int, piece: int = 4096) -> Column:
     return F.explode(F.sequence(F.col(start), F.least(F.col(start) + (piece - 1), F.lit(end).cast("long"))))
 
 
-def touched_cells(m: DataFrame, n: DataFrame, rows: int, cols: int) -> DataFrame:
-    """``i, j`` for every cell whose row of M or column of N holds a cell.
+def row_cells(m: DataFrame, cols: int) -> DataFrame:
+    """``i, j`` for every cell of a row in which M holds a cell.
 
-    Indexes are generated in pieces, so no array is as long as the matrix is wide or high.
+    Indexes are generated in pieces, so no array is as long as the matrix is wide. Few rows already
+    make many cells; the pieces are therefore dealt out by the cells that they make.
     """
-    m_rows = m.select("i").distinct()
-    n_cols = n.select("j").distinct()
-    by_row = m_rows.select("i", _numbers(cols).alias("start")).select("i", _piece("start", cols).alias("j"))
-    by_col = n_cols.select("j", _numbers(rows).alias("start")).select(_piece("start", rows).alias("i"), "j")
-    return by_row.unionByName(by_col.join(m_rows, "i", "left_anti"))
+    pieces = m.select("i").distinct().select("i", _numbers(cols).alias("start"))
+    tasks = math.ceil(m.select("i").distinct().count() * cols / TASK_CELLS)
+    return pieces.repartition(max(1, tasks), "i", "start").select("i", _piece("start", cols).alias("j"))
+
+
+def column_cells(m: DataFrame, n: DataFrame, rows: int) -> DataFrame:
+    """``i, j`` for every cell in a column of N that has cells and a row of M that has none."""
+    idle = m.sparkSession.range(1, rows + 1).select(F.col("id").alias("i")).join(m.select("i").distinct(), "i", "left_anti")
+    return idle.crossJoin(n.select("j").distinct())
 
 
 def matrix_product(m: DataFrame, n: DataFrame, m_shape: tuple[int, int],
@@ -72,14 +85,14 @@ def matrix_product(m: DataFrame, n: DataFrame, m_shape: tuple[int, int],
     operands are read several times, so they should come from a saved table.
     """
     check_chain([m_shape, n_shape])
-    product = multiply(m, n)
     if zeros == "omit":
-        return product.filter(F.col("value") != 0)
+        return multiply(m, n).filter(F.col("value") != 0)
     if zeros != "touched":
         raise ValueError("zeros must be 'touched' or 'omit'")
-    cells = touched_cells(m, n, m_shape[0], n_shape[1])
-    return (cells.join(product, ["i", "j"], "left")
-            .select("i", "j", F.coalesce("value", F.lit(0).cast("long")).alias("value")))
+    terms = _terms(m, n, BROADCAST_CELLS)
+    zero_terms = row_cells(m, n_shape[1]).withColumn("product", F.lit(0).cast(terms.schema["product"].dataType))
+    return _cells(terms.unionByName(zero_terms)).unionByName(
+        column_cells(m, n, m_shape[0]).withColumn("value", F.lit(0).cast("long")))
 
 
 def check_chain(shapes: list[tuple[int, int]]) -> None:

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from batchlens.operators import svd
 from batchlens.operators.column_similarity import column_similarity
@@ -56,6 +57,16 @@ def test_nonzero_and_touched(operands):
     assert touched == expect
 
 
+def test_rows_without_cells_are_spread_over_tasks(operands):
+    m, n = operands
+    product = matrix_product(m, n, (400_000, 3), (3, 2), "touched")
+    assert product.count() == 800_000
+    plan = product._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftOuter" not in plan  # zeros of such rows need not meet the sums
+    tasks = product.filter("i > 3").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and max(t["count"] for t in tasks) < 800_000 * 0.6
+
+
 def test_shapes_must_agree(operands):
     m, n = operands
     with pytest.raises(ValueError):
