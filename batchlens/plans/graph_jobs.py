@@ -20,10 +20,11 @@ from batchlens.operators import pagerank as pr
 from batchlens.operators import wiki
 from batchlens.operators.link_paths import link_distances, link_islands
 from batchlens.operators.link_repair import suggest_titles
-from batchlens.session import ensure_checkpoint_dir, fresh_dir, list_dirs, path_exists, rename
+from batchlens.session import fresh_dir, list_dirs, path_exists, rename
 from batchlens.sources.graph_state import read_graph as parse_state, state_rejects
 from batchlens.sources.sinks import write_lines, write_rejects, write_result
 from batchlens.sources.tables import RANK_SNAPSHOT_LINES, WIKI_DUMP_LINES, table
+from batchlens.working_tables import WorkingTables
 
 STEPS = 10
 
@@ -70,8 +71,7 @@ def _writable(state: DataFrame) -> DataFrame:
 
 def graph_build_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The initial state ``page, rank, links``, written to ``<output>/Data0``."""
-    ensure_checkpoint_dir(spark)
-    state = _graph(spark, root).checkpoint()
+    state = WorkingTables(spark, "graph-state").save("state", _graph(spark, root))
     _write_state(state, f"{output or fresh_dir(spark, 'graph')}/Data0", always_links_field=True)
     return state
 
@@ -228,16 +228,15 @@ def run_steps(spark: SparkSession, state: DataFrame, output: str, first: int, la
 def pagerank_iteration_job(spark: SparkSession, root: str,
                            output: str | None = None) -> DataFrame:
     """One step over the saved state: ``page, rank, links``; written as state lines."""
-    ensure_checkpoint_dir(spark)
-    result = pr.pagerank_step(read_graph(spark, root)).checkpoint()
+    result = WorkingTables(spark, "graph-state").save("state", pr.pagerank_step(read_graph(spark, root)))
     _write_state(result, output or fresh_dir(spark, "ranks"))
     return result
 
 
 def rank_viewer_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """All pages of the saved state by descending rank as floats: ``rank, page`` in order."""
-    result = pr.rank_listing(read_graph(spark, root))
-    return write_result(result, formats.key_value("rank", "page"), output)
+    ranks = read_graph(spark, root).select(F.col("rank").cast("float").alias("rank"), "page")
+    return write_result(ranks, formats.key_value("rank", "page"), output, order=(F.desc("rank"), F.asc("page")))
 
 
 def pagerank_driver_job(spark: SparkSession, root: str, output: str | None = None,

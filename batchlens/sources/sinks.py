@@ -7,12 +7,14 @@ its files with an earlier run's. A folder is complete when Spark's ``_SUCCESS``
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.formats import no_nulls
-from batchlens.session import ensure_checkpoint_dir, fresh_dir
+from batchlens.session import fresh_dir
+from batchlens.working_tables import WorkingTables
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +33,16 @@ def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "error
 
 
 def write_result(result: DataFrame, line: Column | str, path: str | None = None,
-                 max_lines_per_file: int = 0) -> DataFrame:
-    """Write a job's result as text lines and return it: computed once, rows in the same order.
+                 max_lines_per_file: int = 0, order: Sequence[Column] = ()) -> DataFrame:
+    """Write a job's result as text lines and return it: computed once, both sorted by ``order``.
 
-    Without ``path`` the lines go to a new folder below the shared one.
+    Without ``path`` the lines go to a new folder below the shared one. The result is kept as a Parquet
+    table, which takes much less time and space than a checkpoint of its rows.
     """
     spark = result.sparkSession
-    ensure_checkpoint_dir(spark)
-    kept = result.checkpoint()
+    kept = WorkingTables(spark, "results").save("result", result)
+    if order:
+        kept = kept.orderBy(*order)
     path = path or fresh_dir(spark, "result")
     write_lines(kept, line, path, max_lines_per_file=max_lines_per_file)
     log.info("result written to %s", path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from batchlens.plans import graph_jobs, relation_jobs, text_jobs
 from batchlens.plans.cli import jobs, main
-from batchlens.sources.sinks import read_written_lines, write_chunks
+from batchlens.sources.sinks import read_written_lines, write_chunks, write_result
 from batchlens.streaming import corpus_streams, incremental
 
 
@@ -103,3 +103,12 @@ def test_incremental_index_redoes_broken_off_batches_and_merges_parts(spark, scr
     assert sorted(map(tuple, index.current().collect())) == [
         ("apple", "a", 2), ("plum", "a", 1), ("red", "a", 1), ("red", "b", 2)]
     assert len(index.parts()) < len(batches)
+
+
+def test_results_are_kept_as_a_table_in_order(spark, scratch):
+    numbers = spark.range(0, 5000, 1, 7).select((F.col("id") * 37 % 5000).alias("n"))
+    kept = write_result(numbers, F.col("n").cast("string"), scratch, order=[F.desc("n")])
+    assert kept.inputFiles()  # a Parquet table, not a checkpoint of rows
+    assert [r.n for r in kept.collect()] == list(range(4999, -1, -1))
+    parts = sorted(spark.read.text(scratch).inputFiles())
+    assert [int(r.value) for part in parts for r in spark.read.text(part).collect()] == list(range(4999, -1, -1))
