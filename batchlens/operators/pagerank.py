@@ -6,26 +6,21 @@ A page's own links carry over (empty for a page that is only a target). Rank hel
 without out-links is lost, repeated links count repeatedly, and a page with neither links nor
 in-links vanishes.
 
-Iterating: from the first step on, the vertex set is fixed (the edge endpoints) and the links
-never change, so the loop keeps a static weighted edge table ``src, dst, share`` (repeated links
-collapsed, ``share = weight / out_degree``, plus a zero-share self-edge per vertex so every vertex
-gets a row) hash-partitioned by ``src`` and cached once, and a small ``page, rank`` table per
-step. Each step is one join on ``src`` plus one aggregation on ``dst`` whose partial aggregation
-absorbs pages with very many in-links. Lineage is cut with
-reliable checkpoints in the session's checkpoint folder every few steps, so a lost executor
-recomputes at most those steps.
+Iterating (:class:`LinkGraph`): the links never change, so pages get numbers once, and each page's links
+are kept as numbers where a step needs them. A step then shuffles only what pages receive: a number
+and a part of a rank for each link. Ranks follow from that; page names are joined to the last ones only.
+Every few steps are saved in the session's shared folder, so a lost executor recomputes at most those.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.session import ensure_checkpoint_dir
 from batchlens.working_tables import WorkingTables
 
 DAMPING = 0.85
-CHECKPOINT_EVERY = 4
+SAVE_EVERY = 8
 
 
 def pagerank_step(state: DataFrame, damping: float = DAMPING) -> DataFrame:
@@ -50,86 +45,72 @@ def pagerank_step(state: DataFrame, damping: float = DAMPING) -> DataFrame:
                     F.coalesce("links", F.array().cast("array<string>")).alias("links")))
 
 
-def weighted_edges(state: DataFrame) -> DataFrame:
-    """``src, dst, share`` with ``share = occurrences(src->dst) / |links(src)|``."""
-    exploded = state.filter(F.size("links") > 0).select(
-        F.col("page").alias("src"), F.size("links").alias("deg"), F.explode("links").alias("dst"))
-    return (exploded.groupBy("src", "dst", "deg").agg(F.count("*").alias("w"))
-            .select("src", "dst", (F.col("w") / F.col("deg")).alias("share")))
-
+class LinkGraph:
+    """The links of a ``page, rank, links`` state between numbered pages.
 
-def _advance(ranks: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    incoming = (ranks.join(edges, ranks.page == edges.src)
-                .select(F.col("dst").alias("page"), (F.col("rank") * F.col("share")).alias("c"))
-                .groupBy("page").agg(F.sum("c").alias("incoming")))
-    return incoming.select(
-        "page", (F.lit(1.0 - damping) + F.lit(damping) * F.col("incoming")).alias("rank"))
-
-
-class RankIteration:
-    """Holds the static edges and vertices of a state and advances ranks one step at a time.
-
-    ``ranks`` after ``k`` calls of :meth:`step` equals ``k`` applications of
-    :func:`pagerank_step` to the initial state.
+    Pages with links have positive numbers, mere targets negative ones. ``links`` has a page's ``id``, its rank
+    in the state as ``start`` and the numbers that it links to, repeated links repeatedly. It is kept
+    partitioned by ``id``, so that steps don't shuffle it.
     """
 
-    def __init__(self, state: DataFrame, damping: float = DAMPING,
-                 checkpoint_every: int = CHECKPOINT_EVERY):
-        self.spark = state.sparkSession
-        ensure_checkpoint_dir(self.spark)
-        self.damping = damping
-        self.checkpoint_every = checkpoint_every
-        # The state feeds links, edges, vertices and the first ranks; it is built (parsed from
-        # its source) once and read back from the checkpoint by all of them.
-        state = state.select("page", "rank", "links").checkpoint(eager=True)
-        self.links = state.filter(F.size("links") > 0).select("page", "links")
-        edges = weighted_edges(state)
-        vertices = (self.links.select("page")
-                    .unionByName(edges.select(F.col("dst").alias("page"))).distinct())
-        # A zero-share self-edge per vertex makes every vertex appear in each step's sum, so a
-        # step needs no join with the vertex list: one join on src, one aggregation on dst.
-        loops = vertices.select(F.col("page").alias("src"), F.col("page").alias("dst"),
-                                F.lit(0.0).alias("share"))
-        self.edges = edges.unionByName(loops).repartition("src").persist()
-        self.ranks = state.select("page", "rank")
-        self.steps = 0
-
-    def step(self) -> DataFrame:
-        """Advance one step; every few steps the ranks are checkpointed (lineage cut)."""
-        self.ranks = _advance(self.ranks, self.edges, self.damping)
-        self.steps += 1
-        if self.steps % self.checkpoint_every == 0:
-            self.ranks = self.ranks.checkpoint(eager=True)
-        return self.ranks
-
-    def run(self, steps: int) -> DataFrame:
-        """Advance ``steps`` steps (at least one) and return ``page, rank``."""
-        if steps < 1:
-            raise ValueError("at least one step is required")
-        for _ in range(steps):
-            self.step()
-        return self.ranks
-
-    def state(self) -> DataFrame:
-        """The current ``page, rank, links`` state (links empty for pure targets)."""
-        return (self.ranks.join(self.links, "page", "left")
-                .select("page", "rank",
-                        F.coalesce("links", F.array().cast("array<string>")).alias("links")))
+    def __init__(self, state: DataFrame, tables: WorkingTables):
+        linked = tables.save("linked", state.filter(F.size("links") > 0).select("page", "rank", "links"))
+        names = linked.select("page", F.lit(1).alias("sign")).union(
+            linked.select(F.explode("links"), F.lit(-1))).groupBy("page").agg(F.max("sign").alias("sign"))
+        self.pages = tables.save("pages", names.select(
+            "page", ((F.monotonically_increasing_id() + 1) * F.col("sign")).alias("id")))
+        targets = self.pages.select(F.col("page").alias("target"), F.col("id").alias("to"))
+        parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        numbered = linked.join(self.pages, "page").select("id", "rank", F.explode("links").alias("target")) \
+            .join(targets, "target").groupBy("id").agg(F.first("rank").alias("start"), F.collect_list("to").alias("links"))
+        self.links = tables.save("links", numbered).repartition(parts, "id").persist()
+        self.links.count()  # Spark relies on the partitions of kept rows only once they are there
+
+    def step(self, received: DataFrame | None, rank: Column, targets: bool = True) -> DataFrame:
+        """What pages receive in one step: ``id, received``; without ``targets`` only pages with links.
+
+        ``rank`` is a page's rank before the step, by what it ``received`` in the one before.
+        """
+        pages = self.links if received is None else self.links.join(received, "id", "left")
+        sent = pages.select((rank / F.size("links")).alias("part"), F.explode("links").alias("id"))
+        return (sent if targets else sent.filter("id > 0")).groupBy("id").agg(F.sum("part").alias("received"))
+
+    def ranks(self, received: DataFrame, rank: Column) -> DataFrame:
+        """``page, rank`` of all pages after a step."""
+        return self.pages.join(received, "id", "left").select("page", rank.alias("rank"))
 
     def release(self) -> None:
-        self.edges.unpersist()
+        self.links.unpersist()
+
+
+def _rank(damping: float) -> Column:
+    return F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
 
 
 def pagerank(state: DataFrame, steps: int = 10, damping: float = DAMPING) -> DataFrame:
     """``page, rank`` after exactly ``steps`` steps from the given state."""
-    it = RankIteration(state, damping)
-    ranks = it.run(steps)
-    if steps % it.checkpoint_every:
-        ranks = ranks.checkpoint(eager=True)
-    it.release()  # the saved ranks no longer read the edges
+    if steps < 1:
+        raise ValueError("at least one step is required")
+    tables = WorkingTables(state.sparkSession, "ranks")
+    graph, rank = LinkGraph(state, tables), _rank(damping)
+    received = graph.step(None, F.col("start"), targets=steps == 1)
+    for step in range(2, steps + 1):
+        if step % SAVE_EVERY == 0:
+            received = tables.save(f"received-{step}", received)
+        received = graph.step(received, rank, targets=step == steps)
+    ranks = tables.save("ranks", graph.ranks(received, rank))
+    graph.release()
     return ranks
 
 
+def weighted_edges(state: DataFrame) -> DataFrame:
+    """``src, dst, share`` with ``share = occurrences(src->dst) / |links(src)|``."""
+    exploded = state.filter(F.size("links") > 0).select(
+        F.col("page").alias("src"), F.size("links").alias("deg"), F.explode("links").alias("dst"))
+    return (exploded.groupBy("src", "dst", "deg").agg(F.count("*").alias("w"))
+            .select("src", "dst", (F.col("w") / F.col("deg")).alias("share")))
+
+
 def pagerank_normalized(state: DataFrame, steps: int = 10, damping: float = DAMPING) -> DataFrame:
     """``page, rank`` after exactly ``steps`` steps, with ranks that sum to 1 in every step.
 
@@ -163,31 +144,34 @@ ROUNDING = 2.0 ** -50  # a few units in the last place: large ranks can't settle
 
 
 def pagerank_until_converged(state: DataFrame, tolerance: float = 1e-10,
-                             damping: float = DAMPING, check_every: int = 1,
+                             damping: float = DAMPING, check_every: int = SAVE_EVERY,
                              max_steps: int = 10_000) -> DataFrame:
-    """``page, rank, steps``: iterate until no rank changes by more than ``tolerance``.
+    """``page, rank, steps``: iterate until no rank changes by more than ``tolerance`` in a step.
 
-    The change is measured with one small aggregate per check (the largest absolute change),
-    which is the only value brought to the driver. Every check runs a job, so the ranks are
-    checkpointed after every step: each check then reads two stored rank tables instead of
-    recomputing steps since an earlier checkpoint.
+    Every ``check_every`` steps (at least two) the last two are saved and compared. Only these need the
+    ranks of pages without links, as no other rank depends on them. The largest change is the only
+    value brought to the driver.
     """
-    it = RankIteration(state, damping, checkpoint_every=1)
-    previous = it.ranks
+    tables = WorkingTables(state.sparkSession, "ranks")
+    graph, rank = LinkGraph(state, tables), _rank(damping)
+    received, before, steps = None, F.col("start"), 0
     while True:
-        for _ in range(check_every):
-            previous = it.ranks
-            it.step()
-        if it.steps >= max_steps:
-            raise RuntimeError(f"ranks did not converge within {max_steps} steps")
-        if it.steps == 1:
-            continue
-        change = (it.ranks.join(previous.withColumnRenamed("rank", "before"), "page")
-                  .agg(F.max(F.abs(F.col("rank") - F.col("before")) - F.abs("rank") * ROUNDING)).first()[0])
+        for left in range(max(check_every, 2), 0, -1):
+            previous = received
+            received, before, steps = graph.step(received, before, targets=left <= 2), rank, steps + 1
+            if left <= 2:
+                received = tables.save(f"received-{steps}", received)
+        now, change = F.abs(rank), F.abs(F.col("received") - F.col("earlier")) * damping
+        change = received.join(previous.withColumnRenamed("received", "earlier"), "id").agg(
+            F.max(change - now * ROUNDING)).first()[0]
         if change is None or change <= tolerance:  # None: the graph has no links and no ranks
             break
-    it.release()
-    return it.ranks.select("page", "rank", F.lit(it.steps).cast("int").alias("steps"))
+        if steps >= max_steps:
+            raise RuntimeError(f"ranks did not converge within {max_steps} steps")
+        tables.drop(f"received-{steps - 1}", f"received-{steps - max(check_every, 2)}")
+    ranks = tables.save("ranks", graph.ranks(received, rank).withColumn("steps", F.lit(steps).cast("int")))
+    graph.release()
+    return ranks
 
 
 def rank_listing(ranks: DataFrame) -> DataFrame:

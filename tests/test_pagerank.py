@@ -99,3 +99,12 @@ def test_normalized_ranks(spark):
     assert found == pytest.approx(ranks) and sum(found.values()) == pytest.approx(1)
     without = spark.createDataFrame([("a", 1.0, [])], STATE)
     assert pr.pagerank_normalized(without, 2).count() == 0
+
+
+@pytest.mark.parametrize("rank", [pr.pagerank_until_converged])
+def test_steps_move_numbers_and_no_names(state, monkeypatch, rank):
+    save, steps = pr.WorkingTables.save, []
+    monkeypatch.setattr(pr.WorkingTables, "save", lambda self, name, df: (
+        steps.append(df.dtypes) if name[-1].isdigit() else None, save(self, name, df))[1])
+    rank(state).count()
+    assert steps and all(types == [("id", "bigint"), ("received", "double")] for types in steps)
