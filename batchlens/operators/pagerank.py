@@ -103,41 +103,26 @@ def pagerank(state: DataFrame, steps: int = 10, damping: float = DAMPING) -> Dat
     return ranks
 
 
-def weighted_edges(state: DataFrame) -> DataFrame:
-    """``src, dst, share`` with ``share = occurrences(src->dst) / |links(src)|``."""
-    exploded = state.filter(F.size("links") > 0).select(
-        F.col("page").alias("src"), F.size("links").alias("deg"), F.explode("links").alias("dst"))
-    return (exploded.groupBy("src", "dst", "deg").agg(F.count("*").alias("w"))
-            .select("src", "dst", (F.col("w") / F.col("deg")).alias("share")))
-
-
 def pagerank_normalized(state: DataFrame, steps: int = 10, damping: float = DAMPING) -> DataFrame:
     """``page, rank`` after exactly ``steps`` steps, with ranks that sum to 1 in every step.
 
     Every vertex starts at 1/N. The rank of vertices without links is shared out evenly among all
-    vertices instead of being lost. Its total belongs to the ranks before a step, so each step is
-    saved, and the next one reads the total from it as a scalar subquery.
+    vertices instead of being lost. Its total belongs to the ranks before a step, so what pages receive
+    is saved in each step, and the total is summed from it.
     """
     tables = WorkingTables(state.sparkSession, "ranks")
-    state = tables.save("state", state.filter(F.size("links") > 0).select("page", "links"))
-    links = weighted_edges(state)
-    names = state.select("page", F.lit(False).alias("sink")).union(
-        state.select(F.explode("links"), F.lit(True))).groupBy("page").agg(F.min("sink").alias("sink"))
-    ranks = tables.save("ranks-0", names)
-    vertices = ranks.count()
-    # A link without share from each vertex to itself keeps it, and whether it has links, in every step.
-    loops = ranks.select(F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("share"), "sink")
-    edges = tables.save("edges", links.withColumn("sink", F.lit(False)).union(loops))
-    ranks = ranks.withColumn("rank", F.lit(1.0 / max(vertices, 1)))
+    graph = LinkGraph(state, tables)
+    vertices, ends = graph.pages.agg(F.count("*"), F.count_if(F.col("id") < 0)).first()
+    received, rank, lost = None, F.lit(1.0 / max(vertices, 1)), ends / max(vertices, 1)
     for step in range(1, steps + 1):
-        lost = ranks.agg(F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0))).scalar()
-        received = edges.join(ranks.select(F.col("page").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("share")).alias("received"),
-                                            F.max("sink").alias("sink"))
-        ranks = tables.save(f"ranks-{step}", received.select("page", "sink", (
-            (1 - damping) / max(vertices, 1) + damping * (F.col("received") + lost / max(vertices, 1))).alias("rank")))
-        tables.drop(f"ranks-{step - 1}")
-    return ranks.select("page", "rank")
+        received = tables.save(f"received-{step}", graph.step(received, rank))
+        tables.drop(f"received-{step - 1}")
+        rank = F.lit((1 - damping) / max(vertices, 1)) + F.lit(damping) * (
+            F.coalesce("received", F.lit(0.0)) + F.lit(lost / max(vertices, 1)))
+        lost = received.filter("id < 0").agg(F.coalesce(F.sum(rank), F.lit(0.0))).first()[0]
+    ranks = tables.save("ranks", graph.ranks(received, rank) if steps else graph.pages.select("page", rank.alias("rank")))
+    graph.release()
+    return ranks
 
 
 ROUNDING = 2.0 ** -50  # a few units in the last place: large ranks can't settle closer than that

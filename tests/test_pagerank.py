@@ -101,7 +101,7 @@ def test_normalized_ranks(spark):
     assert pr.pagerank_normalized(without, 2).count() == 0
 
 
-@pytest.mark.parametrize("rank", [pr.pagerank_until_converged])
+@pytest.mark.parametrize("rank", [pr.pagerank_until_converged, pr.pagerank_normalized])
 def test_steps_move_numbers_and_no_names(state, monkeypatch, rank):
     save, steps = pr.WorkingTables.save, []
     monkeypatch.setattr(pr.WorkingTables, "save", lambda self, name, df: (
