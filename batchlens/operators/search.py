@@ -6,6 +6,11 @@ table, so a batch of any size is answered in one pass; it is broadcast only if a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +18,11 @@ from batchlens.functions.joins import bounded_broadcast
 from batchlens.functions.text import normalized_terms
 from batchlens.operators.cooccurrence import lines_with_following
 from batchlens.operators.text_index import remove_stopwords
+from batchlens.working_tables import WorkingTables
 
 SATURATION = 1.2   # how soon further occurrences of a term stop to count
 LENGTH_SHARE = 0.75  # how much of a document's length is held against it
+KNOWN_PHRASES = 10_000  # most phrases whose terms are sent to each task
 
 
 def query_terms(queries: DataFrame, stop: DataFrame) -> DataFrame:
@@ -52,6 +59,32 @@ def ranked_search(tf: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
             .select("query", "position", "doc", "score"))
 
 
+def _runs(lengths: list[int], terms_at: dict[int, list[list[str]]] | None):
+    """Runs of so many terms in each line: ``line_id, path, offset, pos, length, phrase``.
+
+    ``terms_at`` has, for each length, the terms that a run may have at each of its places.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reach = batch.column("reach")
+            terms, counts = reach.flatten().dictionary_encode(), reach.value_lengths().to_numpy()
+            codes, line = terms.indices.to_numpy(), np.repeat(np.arange(len(counts)), counts)
+            ends = np.cumsum(counts)
+            pos = np.arange(len(codes)) - (ends - counts)[line]
+            own = pos < batch.column("ntok").to_numpy()[line]
+            for length in lengths:
+                at = np.flatnonzero(own & (pos + length <= counts[line]))
+                for place, known in enumerate(terms_at[length] if terms_at else ()):
+                    fits = pc.is_in(terms.dictionary, pa.array(known, pa.string())).to_numpy(zero_copy_only=False)
+                    at = at[fits[codes[at + place]]]
+                phrase = pc.binary_join_element_wise(
+                    *(terms.dictionary.take(pa.array(codes[at + place])) for place in range(length)), " ")
+                rows = batch.select(["line_id", "path", "offset"]).take(pa.array(line[at]))
+                yield pa.record_batch([*rows.columns, pa.array(pos[at], pa.int32()), pa.array(np.full(len(at), length, np.int32)),
+                                       phrase], names=["line_id", "path", "offset", "pos", "length", "phrase"])
+    return run
+
+
 def phrase_search(raw: DataFrame, phrases: DataFrame) -> DataFrame:
     """Every place where a phrase occurs word for word: ``query, line_id, pos, path, offset``.
 
@@ -60,16 +93,19 @@ def phrase_search(raw: DataFrame, phrases: DataFrame) -> DataFrame:
     first term: its line, and its number among the line's terms, from 0.
 
     Every line knows the terms after it as far as the longest phrase reaches, so runs of terms are
-    compared where they are read and only hits travel further.
+    compared where they are read. Up to ``KNOWN_PHRASES`` phrases, a run is only made where each of its terms
+    stands at that place of some phrase; of more phrases, all runs are joined with them.
     """
     wanted = phrases.select("query", normalized_terms("text").alias("terms")).filter(F.size("terms") > 0)
-    wanted = wanted.select("query", F.size("terms").alias("length"), F.array_join("terms", " ").alias("phrase"))
+    wanted = WorkingTables(raw.sparkSession, "phrases").save("wanted", wanted.select(
+        "query", F.size("terms").alias("length"), F.array_join("terms", " ").alias("phrase")))
     lengths = sorted(r[0] for r in wanted.select("length").distinct().collect())
+    terms_at = None
+    if wanted.count() <= KNOWN_PHRASES:
+        known = wanted.select("length", F.posexplode(F.split("phrase", " ")).alias("place", "term")).groupBy(
+            "length", "place").agg(F.collect_set("term").alias("terms")).orderBy("length", "place").collect()
+        terms_at = {length: [r.terms for r in known if r.length == length] for length in lengths}
     lines = lines_with_following(raw, max(lengths, default=1) - 1, normalized_terms)
-    reach = F.concat("tokens", "follow")
-    runs = F.flatten(F.transform(F.sequence(F.lit(0), F.col("ntok").cast("int") - 1), lambda at: F.transform(
-        F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: F.struct(
-            at.alias("pos"), n.alias("length"), F.array_join(F.slice(F.col("reach"), at + 1, n), " ").alias("phrase")))))
-    found = (lines.withColumn("reach", reach).select("line_id", "path", "offset", F.inline(runs))
-             .join(bounded_broadcast(wanted), ["length", "phrase"]))
-    return found.select("query", "line_id", "pos", "path", "offset")
+    found = lines.select("line_id", "path", "offset", "ntok", F.concat("tokens", "follow").alias("reach")).mapInArrow(
+        _runs(lengths, terms_at), "line_id long, path string, offset long, pos int, length int, phrase string")
+    return found.join(bounded_broadcast(wanted), ["length", "phrase"]).select("query", "line_id", "pos", "path", "offset")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from batchlens.operators import search
 from batchlens.operators.search import phrase_search, query_terms, ranked_search
 from batchlens.operators.text_index import term_frequency
 from batchlens.plans import text_jobs
@@ -108,3 +109,10 @@ def test_no_phrases_and_no_lines(spark, corpus):
     none = spark.createDataFrame([], "query int, text string")
     assert phrase_search(corpus, none).count() == 0
     assert phrase_search(corpus.limit(0), spark.createDataFrame([(1, "a b")], none.schema)).count() == 0
+
+
+def test_more_phrases_than_tasks_are_sent(spark, corpus, monkeypatch):
+    monkeypatch.setattr(search, "KNOWN_PHRASES", 0)
+    phrases = {1: "apples AND", 2: "pears and pears", 3: "red"}
+    table = spark.createDataFrame(list(phrases.items()), "query int, text string")
+    assert {tuple(r) for r in phrase_search(corpus, table).collect()} == plain_phrases(LINES, phrases)
