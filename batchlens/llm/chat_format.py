@@ -36,7 +36,7 @@ def reply_paths(messages: DataFrame, tables: WorkingTables) -> DataFrame:
 
     ``messages`` has ``tree``, ``node`` and ``parent``. A parent that isn't there makes a root.
     Messages whose parents lead in a circle have no root, and neither have replies to them: they
-    are on no path.
+    are on no path. As soon as a step finds no further message near its root, only such are left.
     """
     nodes = messages.select("tree", "node")
     jumps = tables.save("jumps-0", messages.select("tree", "node", F.col("parent").alias("to")).join(
@@ -44,8 +44,11 @@ def reply_paths(messages: DataFrame, tables: WorkingTables) -> DataFrame:
     replied = jumps.select("tree", F.col("to").alias("node")).distinct()
     paths = tables.save("paths-0", nodes.join(replied, ["tree", "node"], "left_anti").select(
         "tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("up")))
-    step, left, most = 0, jumps.count(), messages.count()
-    while left and 1 << step <= most:
+    def replies_left() -> int:
+        return jumps.select("tree", "node").distinct().count()
+
+    step, before, left = 0, None, replies_left()
+    while left and left != before:
         further = tables.save(f"paths-{step + 1}", paths.join(jumps, ["tree", "node"]).select(
             "tree", "leaf", F.col("to").alias("node"), (F.col("up") + (1 << step)).alias("up")))
         paths = paths.union(further)
@@ -53,7 +56,7 @@ def reply_paths(messages: DataFrame, tables: WorkingTables) -> DataFrame:
             jumps.withColumnRenamed("node", "by"), ["tree", "by"]).select("tree", "node", "to")
         step += 1
         jumps = tables.save(f"jumps-{step}", doubled)
-        left = jumps.count()
+        before, left = left, replies_left()
     if left:
         paths = paths.join(jumps.select("tree", F.col("node").alias("leaf")), ["tree", "leaf"], "left_anti")
     return paths

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from batchlens.llm.chat_format import reply_paths
 from batchlens.llm.reply_branches import ranked_branches, reply_branches
+from batchlens.working_tables import WorkingTables
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score long"
 
@@ -51,3 +53,13 @@ def test_whole_table(spark, small_tables):
     rows = [tuple(r) for r in spark.read.parquet(f"{small_tables}/reply_messages.parquet").select(
         *[c.split()[0] for c in MESSAGES.split(", ")]).collect()]
     assert by_operator(reply_branches(spark, small_tables)) == plain(rows)
+
+
+def test_rings_end_with_the_longest_chain(spark):
+    """Made-up messages: a chain of four, two that reply to each other, one reply to those, many single ones."""
+    replies = [(1, None), (2, 1), (3, 2), (4, 3), (5, 6), (6, 5), (7, 6), *((n, None) for n in range(8, 300))]
+    messages = spark.createDataFrame([(0, n, parent) for n, parent in replies], "tree int, node long, parent long")
+    tables = WorkingTables(spark, "rings")
+    paths = {(r.leaf, r.node) for r in reply_paths(messages, tables).collect()}
+    assert paths == {(4, n) for n in range(1, 5)} | {(n, n) for n in range(8, 300)}
+    assert len([name for name in tables.saved if name.startswith("jumps")]) <= 4
