@@ -24,8 +24,11 @@ one row, with no join on positions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,21 +125,27 @@ def letter_tokens(raw: DataFrame) -> DataFrame:
         "path", (F.col("start") + F.col("k")).cast("long").alias("pos"), "word")
 
 
+def _pair_sources(raw: DataFrame, window: int, full_tail: bool) -> DataFrame:
+    """``path, start, reach, sources``: the first ``sources`` tokens of ``reach`` pair with those after them."""
+    lines = numbered_lines(raw, window)
+    if full_tail:
+        sources = F.col("ntok")
+    else:
+        # Positions start .. bound of this line are pair sources.
+        bound = F.greatest(F.lit(0), F.col("file_total") - F.lit(effective_window(window) - 1))
+        sources = F.least(F.col("ntok"), F.greatest(F.lit(0), bound - F.col("start") + 1))
+    return lines.select("path", "start", F.concat("tokens", "follow").alias("reach"), sources.alias("sources")) \
+        .filter(F.col("sources") > 0)
+
+
 def window_pairs(raw: DataFrame, window: int = 2, full_tail: bool = False) -> DataFrame:
     """``path, pos, word, neighbor, distance`` for every pair inside the window."""
     w = effective_window(window)
-    lines = numbered_lines(raw, window)
+    lines = _pair_sources(raw, window, full_tail)
     if w <= 1:
         return lines.select(
             "path", F.lit(0).cast("long").alias("pos"), F.lit("").alias("word"),
             F.lit("").alias("neighbor"), F.lit(0).alias("distance")).filter(F.lit(False))
-    reach = F.concat("tokens", "follow")
-    if full_tail:
-        sources = F.col("ntok")
-    else:
-        # Positions start .. bound of this line are pair sources.
-        bound = F.greatest(F.lit(0), F.col("file_total") - F.lit(w - 1))
-        sources = F.least(F.col("ntok"), F.greatest(F.lit(0), bound - F.col("start") + 1))
     # Each source k of the line pairs with reach[k + d], d = 1 .. w-1; built as one array per
     # line, so no row ever carries a copy of the whole line.
     per_line = F.flatten(F.transform(
@@ -146,20 +155,44 @@ def window_pairs(raw: DataFrame, window: int = 2, full_tail: bool = False) -> Da
             lambda d: F.struct(k.alias("k"), d.alias("distance"),
                                F.get(F.col("reach"), k).alias("word"),
                                F.get(F.col("reach"), k + d).alias("neighbor")))))
-    pairs = (lines.select("path", "start", reach.alias("reach"), sources.alias("sources"))
-             .filter(F.col("sources") > 0)
-             .select("path", "start", F.inline(per_line)))
+    pairs = lines.select("path", "start", F.inline(per_line))
     return pairs.filter(F.col("neighbor").isNotNull()).select(
         "path", (F.col("start") + F.col("k")).cast("long").alias("pos"), "word", "neighbor",
         F.col("distance").cast("int").alias("distance"))
 
 
+def _counted_pairs(window: int):
+    """Unordered pairs inside the window, counted for each batch of lines with ``reach`` and ``sources``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("reach").flatten().dictionary_encode()
+            order = pc.sort_indices(words.dictionary)
+            names, place = words.dictionary.take(order), np.empty(len(order), np.int64)
+            place[order.to_numpy()] = np.arange(len(order))
+            codes = place[words.indices.to_numpy()]  # ascend as the words do
+            lengths = batch.column("reach").value_lengths().to_numpy()
+            left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes))  # tokens of the line from here on
+            source = np.repeat(lengths - batch.column("sources").to_numpy(), lengths) < left
+            pairs = [np.zeros(0, np.int64)]
+            for distance in range(1, min(window, len(codes))):
+                inside = source[:-distance] & (left[:-distance] > distance)
+                one, other = codes[:-distance][inside], codes[distance:][inside]
+                pairs.append(np.minimum(one, other) * len(names) + np.maximum(one, other))
+            pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+            first, second = np.divmod(pairs, max(len(names), 1))
+            yield pa.record_batch([names.take(pa.array(first)), names.take(pa.array(second)), pa.array(counts, pa.int64())],
+                                  names=["word_a", "word_b", "count"])
+    return run
+
+
 def cooccurrence(raw: DataFrame, window: int = 2, full_tail: bool = False) -> DataFrame:
-    """Unordered pair counts: ``word_a, word_b, count`` with ``word_a <= word_b`` (binary)."""
-    pairs = window_pairs(raw, window, full_tail)
-    return (pairs.select(F.least("word", "neighbor").alias("word_a"),
-                         F.greatest("word", "neighbor").alias("word_b"))
-            .groupBy("word_a", "word_b").agg(F.count("*").alias("count")))
+    """Unordered pair counts: ``word_a, word_b, count`` with ``word_a <= word_b`` (binary).
+
+    Each batch of lines is counted where it is read, so that no pair becomes a row of its own.
+    """
+    return (_pair_sources(raw, window, full_tail).select("reach", "sources")
+            .mapInArrow(_counted_pairs(effective_window(window)), "word_a string, word_b string, count long")
+            .groupBy("word_a", "word_b").agg(F.sum("count").alias("count")))
 
 
 def top_neighbors(counts: DataFrame, k: int = 5) -> DataFrame:

@@ -121,3 +121,8 @@ def test_top_neighbors_and_shares(raw):
     shares = co.relative_frequency(co.window_pairs(raw, 3))
     per_word = shares.groupBy("word").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-12 for r in per_word)
+
+
+def test_counted_pairs_are_no_rows_of_their_own(raw):
+    plan = co.cooccurrence(raw, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
