@@ -61,24 +61,35 @@ def prefix_length(size: int, percent: int) -> int:
     return size - (size * percent + 99) // 100 + 1
 
 
+def shared_values(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values that occur ``least`` times or more, and how often; ``values`` is sorted in place to save memory."""
+    values.sort()
+    last = len(values) - least + 1
+    if last <= 0:
+        return values[:0].copy(), np.zeros(0, np.int64)
+    often = values[:last] == values[least - 1:]
+    often[1:] &= values[1:last] != values[:last - 1]
+    found = values[often.nonzero()[0]]
+    return found, np.searchsorted(values, found, "right") - np.searchsorted(values, found)
+
+
 def _shared_shingles(n: int, least: int):
     """How many sets of a portion have each shingle, for those that at least ``least`` have."""
-    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= least
-        return pa.record_batch([pa.array(signed(shingles[often])), pa.array(counts[often])], names=["shingle", "count"])
+    def counted(held: np.ndarray) -> pa.RecordBatch:
+        shingles, counts = shared_values(held, least)
+        return pa.record_batch([pa.array(signed(shingles)), pa.array(counts)], names=["shingle", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, size = [np.zeros(0, np.uint64)], 0
+        held, size = np.empty(PORTION, np.uint64), 0
         for batch in batches:
-            for shingles in shingle_sets(batch.column(0), n):
-                seen.append(shingles)
-                size += len(shingles)
-                if size > PORTION:
-                    yield counted(seen)
-                    seen, size = [], 0
-        if seen:
-            yield counted(seen)
+            for start in range(0, len(batch), 1000):
+                for shingles in shingle_sets(batch.column(0).slice(start, 1000), n):
+                    if size + len(shingles) > len(held):
+                        yield counted(held[:size])
+                        held, size = held if len(shingles) <= len(held) else np.empty(len(shingles), np.uint64), 0
+                    held[size:size + len(shingles)] = shingles
+                    size += len(shingles)
+        yield counted(held[:size])
     return run
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -85,3 +86,16 @@ def test_whole_table(spark, odd_tables):
 
 def test_empty_table(documents):
     assert by_operator(documents([]), 3, 90) == []
+
+
+def test_values_are_counted_in_place():
+    values = np.random.default_rng(5).integers(0, 60_000, 200_000).astype(np.uint64)
+    found, counts = np.unique(values, return_counts=True)
+    expected = found[counts >= 5], counts[counts >= 5]
+    tracemalloc.start()
+    got = nd.shared_values(values, 5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(np.array_equal(*pair) for pair in zip(got, expected))
+    assert most < values.nbytes
+    assert len(nd.shared_values(values[:3], 5)[0]) == 0
