@@ -134,26 +134,33 @@ def pagerank_until_converged(state: DataFrame, tolerance: float = 1e-10,
     """``page, rank, steps``: iterate until no rank changes by more than ``tolerance`` in a step.
 
     Every ``check_every`` steps (at least two) the last two are saved and compared. Only these need the
-    ranks of pages without links, as no other rank depends on them. The largest change is the only
-    value brought to the driver.
+    ranks of pages without links, as no other rank depends on them. Once they agree, the steps since the
+    check before are repeated one by one, to end with the first that changes no rank. The largest change is
+    the only value brought to the driver.
     """
     tables = WorkingTables(state.sparkSession, "ranks")
     graph, rank = LinkGraph(state, tables), _rank(damping)
-    received, before, steps = None, F.col("start"), 0
+    received, before, steps, every = None, F.col("start"), 0, max(check_every, 2)
     while True:
-        for left in range(max(check_every, 2), 0, -1):
+        checked = received, before, steps
+        for left in range(every, 0, -1):
             previous = received
             received, before, steps = graph.step(received, before, targets=left <= 2), rank, steps + 1
             if left <= 2:
-                received = tables.save(f"received-{steps}", received)
+                received = tables.save(f"received-{every}-{steps}", received)
+        if previous is None:
+            continue
         now, change = F.abs(rank), F.abs(F.col("received") - F.col("earlier")) * damping
         change = received.join(previous.withColumnRenamed("received", "earlier"), "id").agg(
             F.max(change - now * ROUNDING)).first()[0]
         if change is None or change <= tolerance:  # None: the graph has no links and no ranks
-            break
+            if every == 1 or change is None:
+                break
+            (received, before, steps), every = checked, 1
+            continue
         if steps >= max_steps:
             raise RuntimeError(f"ranks did not converge within {max_steps} steps")
-        tables.drop(f"received-{steps - 1}", f"received-{steps - max(check_every, 2)}")
+        tables.drop(f"received-{every}-{steps - 1}", f"received-{every}-{steps - every}")
     ranks = tables.save("ranks", graph.ranks(received, rank).withColumn("steps", F.lit(steps).cast("int")))
     graph.release()
     return ranks

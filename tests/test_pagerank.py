@@ -108,3 +108,12 @@ def test_steps_move_numbers_and_no_names(state, monkeypatch, rank):
         steps.append(df.dtypes) if name[-1].isdigit() else None, save(self, name, df))[1])
     rank(state).count()
     assert steps and all(types == [("id", "bigint"), ("received", "double")] for types in steps)
+
+
+def test_convergence_ends_with_the_first_step_that_changes_nothing(state):
+    ranks, steps, change = {p: (r, l) for p, r, l in GRAPH}, 0, 1.0
+    while steps < 2 or change > 1e-3:
+        after = python_step(ranks)
+        change = max(abs(r - ranks.get(p, (0.0,))[0]) for p, (r, _) in after.items())
+        ranks, steps = after, steps + 1
+    assert {r.steps for r in pr.pagerank_until_converged(state, 1e-3).collect()} == {steps}
