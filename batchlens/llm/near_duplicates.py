@@ -6,9 +6,9 @@ Rare ones are indexed singly. A document without enough rare ones extends its pr
 ones, of which two must be shared, and these are indexed in pairs. Long texts would have too many
 pairs; they index frequent shingles singly as well.
 
-Documents with equal sets are one node. In each list of the index, all nodes are compared with one
-node of it, drawn anew in each round. This joins a group of near copies without comparing all its pairs.
-When such rounds hardly find links any more, the pairs that are still in different groups are compared.
+Documents with equal sets are one node. In each list of the index, all nodes are first compared with a few
+of its nodes, and each is linked to the closest. This joins a group of near copies without comparing all its
+pairs. When few nodes can have missed their group, the pairs that are still in different groups are compared.
 
 A comparison starts with sketches of 512 bits, in which every shingle of a set flips one bit. Two
 sets differ in at least as many shingles as their sketches do in bits, so most pairs end there, and
@@ -37,8 +37,9 @@ FREQUENT = 128           # sets from which a shingle counts as frequent
 PORTION = 1 << 22        # shingles that a task counts at a time
 PAIRED_SIZE = 600        # largest set whose frequent shingles are indexed in pairs
 FREQUENT_LIMIT = 1 << 21  # most shingles in that class: 16 MB are sent to each worker
-FIRST_PIVOTS = 16        # nodes with which those of a group are compared in the first round, about
-FEW_LINKS = 1000         # rounds go on while they link more than one in so many nodes
+PIVOTS = 32              # nodes of a list with which the others are compared at first
+FEW_PAIRS = 100          # such rounds go on while more pairs than that are left for each node, by a rough estimate
+PAIRS_HELD = 1 << 20     # pairs that a task gathers before it passes them on
 SKETCH_WORDS = 8
 KEY = "struct<a: bigint, b: bigint>"
 
@@ -115,10 +116,10 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int, paired_
     return np.concatenate(found)
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
+def sketch(shingles: np.ndarray) -> bytes:
     """Bits that tell which of 512 classes hold an odd number of a set's shingles."""
     bits = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
-    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+    return np.packbits((bits & 1).astype(np.uint8)).tobytes()
 
 
 def wide_sketch(shingles: np.ndarray) -> bytes:
@@ -137,6 +138,74 @@ def least_difference(one: bytes, other: bytes) -> int:
     return int(np.unpackbits(a ^ b).sum())
 
 
+def _runs(values: np.ndarray) -> np.ndarray:
+    """For each value, where its run of equal values starts."""
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    return np.repeat(first, np.diff([*first, len(values)]))
+
+
+def _alike(percent: int, pivots: int | None):
+    """Pairs of nodes that share a list and may be similar by their sizes and sketches.
+
+    Rows come list by list. With ``pivots``, each node is compared with the first so many of its list, and
+    only its closest pair is returned. Otherwise a list's rows come group by group, and all pairs of
+    different groups are compared.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            size = batch.column("size").to_numpy()
+            sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+            rows = [batch.column(name).to_numpy() for name in ("entry", "node", "root")] + [size, sketches]
+            old = 0
+            if held is not None and held[0][0] == rows[0][0]:  # the last batch ended within this list
+                old, rows = len(held[0]), [np.concatenate(both) for both in zip(held, rows)]
+            entry, node, root, size, sketches = rows
+            start = _runs(entry)
+            if pivots:
+                before = np.minimum(np.arange(len(entry)) - start, pivots)
+            else:
+                before = np.maximum(_runs(root), start) - start
+            before[:old] = 0
+            order = np.argsort(-before, kind="stable")
+            counts = len(before) - np.searchsorted(np.sort(before), np.arange(before.max()), "right")
+            closest, partner = np.full(len(entry), np.inf), np.full(len(entry), -1)
+            found, n_found = [], 0
+            for place, count in enumerate(counts):
+                one = order[:count]
+                other = start[one] + place
+                near = (np.minimum(size[one], size[other]) * 100 >= np.maximum(size[one], size[other]) * percent) \
+                    & (root[one] != root[other])
+                one, other = one[near], other[near]
+                bits = np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=1, dtype=np.int64)
+                sizes = size[one] + size[other]
+                near = bits * (100 + percent) <= sizes * (100 - percent)
+                if pivots:
+                    share = bits / sizes
+                    near &= share < closest[one]
+                    closest[one[near]], partner[one[near]] = share[near], other[near]
+                elif near.any():
+                    found.append((one[near], other[near]))
+                    n_found += len(found[-1][0])
+                    if n_found >= PAIRS_HELD:
+                        yield named(node, found)
+                        found, n_found = [], 0
+            if pivots:
+                one = np.flatnonzero(partner >= 0)
+                found = [(one, partner[one])]
+            if found:
+                yield named(node, found)
+            held = [column[start[-1]:][:pivots] for column in rows]
+
+    def named(node: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        one, other = (node[np.concatenate(side)] for side in zip(*found))
+        pairs = np.unique(np.stack([np.maximum(one, other), np.minimum(one, other)], axis=1), axis=0)
+        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    return run
+
+
 def _close(percent: int):
     """Pairs whose wide sketches allow the similarity asked for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +234,7 @@ def _index(n: int, percent: int, frequent):
                 yield pa.record_batch([
                     pa.array(np.arange(row, row + len(part))), part.column("doc_id"), part.column("key"),
                     pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * SKETCH_WORDS),
-                                             pa.array(np.concatenate(sketches))), pa.array(wide, pa.binary()),
+                    pa.array(sketches, pa.binary()), pa.array(wide, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(np.concatenate(entries))))],
                     names=["row", "doc_id", "key", "n_shingles", "content", "sketch", "wide", "entries"])
                 row += len(part)
@@ -209,87 +277,60 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     frequent = spark.sparkContext.broadcast(np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)))
     scanned = tables.save("scanned", source.mapInArrow(
         _index(n, percent, frequent),
-        f"row long, doc_id long, key {KEY}, n_shingles long, content binary, sketch array<long>, "
+        f"row long, doc_id long, key {KEY}, n_shingles long, content binary, sketch binary, "
         "wide binary, entries array<long>"))
     nodes = tables.save("nodes", scanned.filter("n_shingles > 0").groupBy("content").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("first_id")))
-    distinct = scanned.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-    entries = distinct.select(F.explode("entries").alias("entry"), F.col("row").alias("node"))
-    shared = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
-        .filter("low < high").select("entry")
-    sketches = tables.save("sketches", distinct.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch"))
+    distinct = scanned.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").select(
+        F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch", "entries")
+    entries = distinct.select(F.explode("entries").alias("entry"), "node")
+    shared = entries.join(entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                          .filter("low < high").select("entry"), "entry")
     # One row for each node, so that groups are joined before its entries are spread out.
-    lists = tables.save("lists", entries.join(shared, "entry").groupBy("node").agg(F.collect_list("entry").alias("entries"))
-                        .join(sketches.drop("sketch"), "node"))
+    lists = tables.save("lists", shared.groupBy("node").agg(F.collect_list("entry").alias("entries"))
+                        .join(distinct.drop("entries"), "node"))
     compared = lists.count()
     keys = scanned.select(F.col("row").alias("node"), "key")
 
-    def alike(one: str, other: str):
-        """Whether the sets' sizes allow the similarity asked for."""
-        return F.least(f"{one}size", f"{other}size") * 100 >= F.greatest(f"{one}size", f"{other}size") * percent
-
-    def similar(one: str, other: str):
-        """Whether their sketches do as well."""
-        bits = sum((F.bit_count(F.col(f"{one}sketch")[i].bitwiseXOR(F.col(f"{other}sketch")[i]))
-                    for i in range(SKETCH_WORDS)), F.lit(0))
-        return alike(one, other) & (
-            bits * (100 + percent) <= (F.col(f"{one}size") + F.col(f"{other}size")) * (100 - percent))
-
-    def named(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"))
-
     def linked(pairs: DataFrame, step: int) -> DataFrame:
-        """Those pairs (a, b) whose sets are similar enough."""
+        """Pairs (a, b) that wider sketches leave, and whether their sets are similar enough."""
         first, second = (scanned.select(F.col("row").alias(node), F.col("wide").alias(name), F.col("n_shingles").alias(size))
                          for node, name, size in (("a", "one", "n"), ("b", "other", "m")))
         pairs = tables.save(f"pairs-{step}", pairs.distinct().join(first, "a").join(second, "b").select(
             "a", "b", "one", "other", (F.col("n") + F.col("m")).alias("sizes")).mapInArrow(
             _close(percent), "a long, b long"))
-        nodes_ = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = tables.save(f"wanted-{step}", keys.join(nodes_, "node"))
+        wanted = tables.save(f"wanted-{step}", keys.join(
+            pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi"))
         sets = tables.save(f"sets-{step}", source.select("key", "text").join(wanted, "key").select("node", "text")
                            .mapInArrow(_sets(n), "node long, shingles array<long>").dropDuplicates(["node"]))
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a") \
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
         common = F.size(F.array_intersect("one", "other")).cast("long")
         union = F.size("one") + F.size("other") - common
-        links = tables.save(f"links-{step}", both.filter(common * 100 >= union * percent).select("a", "b"))
+        judged = tables.save(f"judged-{step}", both.select("a", "b", (common * 100 >= union * percent).alias("similar")))
         tables.drop(f"pairs-{step}", f"wanted-{step}", f"sets-{step}")
-        return links
+        return judged
 
     groups, step, last = spark.createDataFrame([], "node long, root long"), 0, False
     while True:
-        labelled = lists.join(groups, "node", "left").select(
-            "node", "size", F.coalesce("root", "node").alias("root"), F.explode("entries").alias("entry"))
-        # Later rounds draw for each list apart, so that the few nodes left meet many of their group.
-        drawn_for = F.col("entry") if step else F.pmod("entry", F.lit(FIRST_PIVOTS))
-        split = labelled.groupBy("entry").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"),
-            F.min(F.struct(F.xxhash64("node", drawn_for, F.lit(step)).alias("draw"),
-                           "node", "root", "size"))
-            .alias("other")).filter("low < high")
-        if last:
-            rest = labelled.join(split.select("entry"), "entry").join(sketches.drop("size"), "node")
-            # Both sides are the same plan, so that Spark shuffles it once.
-            pairs = rest.alias("one").join(rest.alias("other"), F.expr("one.entry = other.entry AND one.root < other.root")) \
-                .filter(similar("one.", "other.")).select(F.greatest("one.node", "other.node").alias("a"),
-                                                          F.least("one.node", "other.node").alias("b"))
-        else:
-            # Sketches are fetched only for the pairs that sizes allow, each pair once.
-            pairs = named(labelled.join(split.select("entry", "other"), "entry").filter("root != other.root")
-                          .filter(alike("", "other."))).distinct()
-            for end in "ab":
-                pairs = pairs.join(sketches.select(F.col("node").alias(end), F.struct("size", "sketch").alias(f"set_{end}")), end)
-            pairs = pairs.filter(similar("set_a.", "set_b.")).select("a", "b")
-        found = linked(pairs, step)
-        n_found = found.count()
-        # Earlier links are in the groups already, each node one step from its root.
-        groups = components(found.union(groups) if step else found, tables, f"groups-{step}") if n_found else groups
-        tables.drop(f"links-{step}")
+        labelled = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")) if step \
+            else lists.withColumn("root", F.col("node"))
+        # Pivots are drawn by node, so that lists with the same nodes have the same ones.
+        rows = labelled.select("node", "root", "size", "sketch", F.explode("entries").alias("entry")).repartition("entry") \
+            .sortWithinPartitions("entry", "root" if last else F.xxhash64("node", F.lit(step)))
+        judged = linked(rows.mapInArrow(_alike(percent, None if last else PIVOTS), "a long, b long"), step)
+        n_found, n_wrong = judged.agg(F.count_if("similar"), F.count_if(~F.col("similar"))).first()
+        if n_found:
+            # Earlier links are in the groups already, each node one step from its root.
+            found = judged.filter("similar").select("a", "b")
+            groups = components(found.union(groups) if step else found, tables, f"groups-{step}")
+        tables.drop(f"judged-{step}")
         if last:
             break
-        last, step = n_found * FEW_LINKS <= compared, step + 1
-    tables.drop("lists", "sketches")
+        # Nodes whose closest pivot was a wrong one may each be compared with a whole group.
+        largest = groups.groupBy("root").count().agg(F.max("count")).first()[0] or 0
+        last, step = min(n_found, n_wrong) * largest <= compared * FEW_PAIRS, step + 1
+    tables.drop("lists")
     members = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_content = members.join(least, "root").select("content", "root", "component_id")

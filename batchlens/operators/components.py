@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.working_tables import WorkingTables
@@ -10,8 +10,7 @@ from batchlens.working_tables import WorkingTables
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
     """Edges (u, v) with the smallest node among u and its neighbours v as ``least``."""
-    least = edges.groupBy("u").agg(F.min("v").alias("least"))
-    return edges.join(least, "u").withColumn("least", F.least("u", "least"))
+    return edges.withColumn("least", F.least("u", F.min("v").over(Window.partitionBy("u"))))
 
 
 def _finished(edges: DataFrame) -> bool:
@@ -26,7 +25,7 @@ def components(edges: DataFrame, tables: WorkingTables, name: str) -> DataFrame:
 
     Alternating stars: every node hands its larger, then its smaller neighbours to the smallest
     node it knows, until all edges lead to a root. This takes a number of steps that grows with
-    the logarithm of the graph, whatever its shape. Neighbours are never gathered in one place.
+    the logarithm of the graph, whatever its shape. Neighbours are never gathered in one row.
     """
     now = tables.save(f"{name}-0", edges.filter("a != b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())

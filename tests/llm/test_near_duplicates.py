@@ -6,6 +6,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from batchlens.llm import near_duplicates as nd
@@ -84,6 +85,41 @@ def test_whole_table(spark, odd_tables):
     assert len({c for _, _, c in expected}) < len(expected) - 50
 
 
+@pytest.mark.parametrize("pivots", [None, 3, 100])
+def test_pairs_of_lists_cut_by_batches(pivots):
+    random.seed(6)
+    sets = [np.array(sorted(random.sample(range(40), 30)), np.uint64) for _ in range(25)]
+    rows = sorted((entry, node // 3 if pivots is None else node, node) for entry in range(9)
+                  for node in random.sample(range(25), random.choice([1, 2, 20])))
+    table = pa.table({
+        "entry": [e for e, _, _ in rows], "node": [x for _, _, x in rows], "root": [r for _, r, _ in rows],
+        "size": [len(sets[x]) for _, _, x in rows], "sketch": [nd.sketch(sets[x]) for _, _, x in rows]})
+    found = {(a, b) for batch in nd._alike(60, pivots)(iter(table.to_batches(max_chunksize=7)))
+             for a, b in zip(*(column.to_pylist() for column in batch.columns))}
+    similar = {(a, b) for e, r, a in rows for f, q, b in rows if e == f and r != q and a > b
+               and 100 * len(set(sets[a]) & set(sets[b])) >= 60 * len(set(sets[a]) | set(sets[b]))}
+    assert similar
+    if pivots is None:
+        assert found == similar
+    else:
+        assert found <= similar
+        first = {e: [x for f, _, x in rows if f == e][:pivots] for e, _, _ in rows}
+        for e, _, a in rows:
+            if any((a, b) in similar for b in first[e] if b < a):
+                assert any(x == a for x, _ in found)
+
+
+def test_large_group_takes_two_comparisons(documents, monkeypatch):
+    saved, save = [], nd.WorkingTables.save
+    monkeypatch.setattr(nd.WorkingTables, "save", lambda self, name, df: saved.append(name) or save(self, name, df))
+    random.seed(7)
+    words = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join(words[:k] + [f"x{i}"] + words[k + 1:]))
+            for i, k in enumerate(random.choices(range(120), k=150))]
+    assert by_operator(documents(rows), 3, 90) == by_pairs(rows, 3, 90)
+    assert [name for name in saved if name.startswith("pairs-")] == ["pairs-0", "pairs-1"]
+
+
 def test_empty_table(documents):
     assert by_operator(documents([]), 3, 90) == []
 
