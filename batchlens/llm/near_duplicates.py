@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.operators.components import components
@@ -253,6 +253,11 @@ def _sets(n: int):
     return run
 
 
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """Those rows (entry, node) whose entry occurs in others too. Rows are shuffled once."""
+    return entries.withColumn("n", F.count("*").over(Window.partitionBy("entry"))).filter("n > 1").drop("n")
+
+
 def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """For each row of ``documents``, its group of near copies.
 
@@ -283,9 +288,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
         F.min("row").alias("node"), F.min("doc_id").alias("first_id")))
     distinct = scanned.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").select(
         F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch", "entries")
-    entries = distinct.select(F.explode("entries").alias("entry"), "node")
-    shared = entries.join(entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                          .filter("low < high").select("entry"), "entry")
+    shared = shared_entries(distinct.select(F.explode("entries").alias("entry"), "node"))
     # One row for each node, so that groups are joined before its entries are spread out.
     lists = tables.save("lists", shared.groupBy("node").agg(F.collect_list("entry").alias("entries"))
                         .join(distinct.drop("entries"), "node"))

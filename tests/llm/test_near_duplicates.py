@@ -120,6 +120,13 @@ def test_large_group_takes_two_comparisons(documents, monkeypatch):
     assert [name for name in saved if name.startswith("pairs-")] == ["pairs-0", "pairs-1"]
 
 
+def test_entries_are_shuffled_once(spark):
+    entries = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (3, 7), (3, 5), (3, 6)], "entry long, node long")
+    shared = nd.shared_entries(entries)
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, shared.collect())) == [(1, 5), (1, 6), (3, 5), (3, 6), (3, 7)]
+
+
 def test_empty_table(documents):
     assert by_operator(documents([]), 3, 90) == []
 
