@@ -6,9 +6,11 @@ Rare ones are indexed singly. A document without enough rare ones extends its pr
 ones, of which two must be shared, and these are indexed in pairs. Long texts would have too many
 pairs; they index frequent shingles singly as well.
 
-Documents with equal sets are one node. In each list of the index, all nodes are first compared with a few
-of its nodes, and each is linked to the closest. This joins a group of near copies without comparing all its
-pairs. When few nodes can have missed their group, the pairs that are still in different groups are compared.
+Documents with equal sets are one node. Most near copies also agree in the smallest shingles of some part of
+their sets, of which there are few. In each list of nodes that agree so, all are first compared with a few of
+them, and each is linked to the closest. This joins a group of near copies without comparing all its pairs.
+When few nodes can have missed their group, the index is searched for pairs that are still in different
+groups. Entries with the same nodes, as a passage has that two texts share, count as one list there.
 
 A comparison starts with sketches of 512 bits, in which every shingle of a set flips one bit. Two
 sets differ in at least as many shingles as their sketches do in bits, so most pairs end there, and
@@ -37,6 +39,7 @@ FREQUENT = 128           # sets from which a shingle counts as frequent
 PORTION = 1 << 22        # shingles that a task counts at a time
 PAIRED_SIZE = 600        # largest set whose frequent shingles are indexed in pairs
 FREQUENT_LIMIT = 1 << 21  # most shingles in that class: 16 MB are sent to each worker
+BANDS = 4                # places where near copies are looked for at first
 PIVOTS = 32              # nodes of a list with which the others are compared at first
 FEW_PAIRS = 100          # such rounds go on while more pairs than that are left for each node, by a rough estimate
 PAIRS_HELD = 1 << 20     # pairs that a task gathers before it passes them on
@@ -116,6 +119,15 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int, paired_
     return np.concatenate(found)
 
 
+def bands(shingles: np.ndarray) -> np.ndarray:
+    """Hashes of a set's smallest shingles in two of eight classes each; near copies mostly share one."""
+    classes, first = np.unique(shingles & np.uint64(2 * BANDS - 1), return_index=True)
+    least = np.zeros(2 * BANDS, np.uint64)
+    least[classes.astype(np.int64)] = shingles[first]
+    one, other = least[::2], least[1::2]
+    return mix(one * np.uint64(BASE) + other)[(one | other) != 0]
+
+
 def sketch(shingles: np.ndarray) -> bytes:
     """Bits that tell which of 512 classes hold an odd number of a set's shingles."""
     bits = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
@@ -217,26 +229,30 @@ def _close(percent: int):
     return run
 
 
+def _arrays(hashes: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(np.concatenate(hashes))))
+
+
 def _index(n: int, percent: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, common = TaskContext.get().partitionId() << 33, frequent.value
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                sizes, contents, sketches, wide, entries = [], [], [], [], []
+                sizes, contents, sketches, wide, places, entries = [], [], [], [], [], []
                 for shingles in shingle_sets(part.column("text"), n):
                     sizes.append(len(shingles))
                     contents.append(hashlib.blake2b(shingles, digest_size=16).digest())
                     sketches.append(sketch(shingles))
                     wide.append(wide_sketch(shingles))
+                    places.append(bands(shingles))
                     entries.append(signatures(shingles, common, percent))
-                ends = np.cumsum([0, *map(len, entries)]).astype(np.int32)
                 yield pa.record_batch([
                     pa.array(np.arange(row, row + len(part))), part.column("doc_id"), part.column("key"),
                     pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()),
-                    pa.array(sketches, pa.binary()), pa.array(wide, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(np.concatenate(entries))))],
-                    names=["row", "doc_id", "key", "n_shingles", "content", "sketch", "wide", "entries"])
+                    pa.array(sketches, pa.binary()), pa.array(wide, pa.binary()), _arrays(places), _arrays(entries)],
+                    names=["row", "doc_id", "key", "n_shingles", "content", "sketch", "wide", "bands", "entries"])
                 row += len(part)
     return run
 
@@ -246,10 +262,8 @@ def _sets(n: int):
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                sets = list(shingle_sets(part.column("text"), n))
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.record_batch([part.column("node"), pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(signed(np.concatenate(sets))))], names=["node", "shingles"])
+                yield pa.record_batch([part.column("node"), _arrays(list(shingle_sets(part.column("text"), n)))],
+                                      names=["node", "shingles"])
     return run
 
 
@@ -258,6 +272,13 @@ def shared_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumn("n", F.count("*").over(Window.partitionBy("entry"))).filter("n > 1").drop("n")
 
 
+def different_lists(entries: DataFrame) -> DataFrame:
+    """For each node its ``lists``: the shared entries, of which those with the same nodes count as one."""
+    members = F.bit_xor(F.xxhash64("node")).over(Window.partitionBy("entry"))
+    return shared_entries(entries).select("node", members.alias("list")) \
+        .groupBy("node").agg(F.collect_set("list").alias("lists"))
+
+
 def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """For each row of ``documents``, its group of near copies.
 
@@ -283,16 +304,18 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     scanned = tables.save("scanned", source.mapInArrow(
         _index(n, percent, frequent),
         f"row long, doc_id long, key {KEY}, n_shingles long, content binary, sketch binary, "
-        "wide binary, entries array<long>"))
+        "wide binary, bands array<long>, entries array<long>"))
     nodes = tables.save("nodes", scanned.filter("n_shingles > 0").groupBy("content").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("first_id")))
     distinct = scanned.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").select(
-        F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch", "entries")
-    shared = shared_entries(distinct.select(F.explode("entries").alias("entry"), "node"))
-    # One row for each node, so that groups are joined before its entries are spread out.
-    lists = tables.save("lists", shared.groupBy("node").agg(F.collect_list("entry").alias("entries"))
-                        .join(distinct.drop("entries"), "node"))
-    compared = lists.count()
+        F.col("row").alias("node"), F.col("n_shingles").alias("size"), "sketch", "bands", "entries")
+
+    def lists_of(column: str) -> DataFrame:
+        """Nodes with the lists that they share by their hashes in ``column``."""
+        return tables.save(f"lists-{column}", different_lists(distinct.select(F.explode(column).alias("entry"), "node"))
+                           .join(distinct.select("node", "size", "sketch"), "node"))
+
+    lists, n_nodes = lists_of("bands"), nodes.count()
     keys = scanned.select(F.col("row").alias("node"), "key")
 
     def linked(pairs: DataFrame, step: int) -> DataFrame:
@@ -318,9 +341,9 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     while True:
         labelled = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")) if step \
             else lists.withColumn("root", F.col("node"))
-        # Pivots are drawn by node, so that lists with the same nodes have the same ones.
-        rows = labelled.select("node", "root", "size", "sketch", F.explode("entries").alias("entry")).repartition("entry") \
-            .sortWithinPartitions("entry", "root" if last else F.xxhash64("node", F.lit(step)))
+        # Pivots are drawn anew for each list, so that a node meets others in each of its lists.
+        rows = labelled.select("node", "root", "size", "sketch", F.explode("lists").alias("entry")).repartition("entry") \
+            .sortWithinPartitions("entry", "root" if last else F.xxhash64("node", "entry", F.lit(step)))
         judged = linked(rows.mapInArrow(_alike(percent, None if last else PIVOTS), "a long, b long"), step)
         n_found, n_wrong = judged.agg(F.count_if("similar"), F.count_if(~F.col("similar"))).first()
         if n_found:
@@ -332,8 +355,10 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
             break
         # Nodes whose closest pivot was a wrong one may each be compared with a whole group.
         largest = groups.groupBy("root").count().agg(F.max("count")).first()[0] or 0
-        last, step = min(n_found, n_wrong) * largest <= compared * FEW_PAIRS, step + 1
-    tables.drop("lists")
+        last, step = min(n_found, n_wrong) * largest <= n_nodes * FEW_PAIRS, step + 1
+        if last:
+            lists = lists_of("entries")
+    tables.drop("lists-bands", "lists-entries")
     members = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_content = members.join(least, "root").select("content", "root", "component_id")

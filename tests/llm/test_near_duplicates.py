@@ -127,6 +127,25 @@ def test_entries_are_shuffled_once(spark):
     assert sorted(map(tuple, shared.collect())) == [(1, 5), (1, 6), (3, 5), (3, 6), (3, 7)]
 
 
+def test_a_shared_passage_is_one_list(spark):
+    passage = [(entry, node) for entry in range(100) for node in (5, 6)]
+    entries = spark.createDataFrame([*passage, (200, 5), (200, 6), (200, 7), (300, 7)], "entry long, node long")
+    lists = {r.node: set(r.lists) for r in nd.different_lists(entries).collect()}
+    assert {node: len(found) for node, found in lists.items()} == {5: 2, 6: 2, 7: 1}
+    assert lists[5] == lists[6] > lists[7]
+
+
+def test_near_copies_share_a_band():
+    draw = np.random.default_rng(8)
+    missed = 0
+    for size in (1, 2, 9, 100, 2000) * 100:
+        drawn = draw.integers(0, 1 << 63, size + size // 20, np.uint64)
+        one, other = np.unique(drawn[:size]), np.unique(drawn[size // 20:])
+        assert 1 <= len(nd.bands(one)) <= nd.BANDS
+        missed += not set(nd.bands(one).tolist()) & set(nd.bands(other).tolist())
+    assert missed <= 5
+
+
 def test_empty_table(documents):
     assert by_operator(documents([]), 3, 90) == []
 
