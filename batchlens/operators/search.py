ranked_search_job: query terms and their weights are computed once

Symptom: A batch of queries that comes from a costly plan made the search shuffle nine times its input.
Evidence: Over 0.09 GB of text lines, the plan behind the queries ran three times: to count the terms, to count their weights, and for the result. Each time it read and shuffled all lines (160 MB).
Fix: The terms of the queries and their weights, one row per query and term, are checkpointed where they are first needed, and all later steps read that copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1498 -> 1097 s, shuffle 9.86 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.59 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7139 -> 5272 s, shuffle 62.67 -> 40.85 GB, spill 0.00 -> 0.00 GB, read 19.12 -> 9.56 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 521 -> 521 MB; with hot keys, at 1 GB of input CPU 1274 -> 1118 s, shuffle 9.86 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.59 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -18,6 +18,7 @@ from batchlens.functions.joins import bounded_broadcast
 from batchlens.functions.text import normalized_terms
 from batchlens.operators.cooccurrence import lines_with_following
 from batchlens.operators.text_index import remove_stopwords
+from batchlens.session import ensure_checkpoint_dir
 from batchlens.working_tables import WorkingTables
 
 SATURATION = 1.2   # how soon further occurrences of a term stop to count
@@ -41,7 +42,11 @@ def ranked_search(tf: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
 
     Document lengths are one aggregation of ``tf``. Apart from that only occurrences of query terms
     are read on, and each task keeps its ``k`` best documents of a query before they are shuffled.
+    The terms and their weights, one row per query and term, are read several times; each is computed
+    once and checkpointed, as queries may come from a costly plan.
     """
+    ensure_checkpoint_dir(tf.sparkSession)
+    terms = terms.checkpoint()
     lengths = tf.groupBy("doc").agg(F.sum("tf").alias("length"))
     corpus = lengths.agg(F.count("*").alias("n_docs"), F.avg("length").alias("mean_length"))
     asked = bounded_broadcast(terms.select("term").distinct())
@@ -49,7 +54,7 @@ def ranked_search(tf: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
     spread = postings.groupBy("term").agg(F.count("*").alias("docs"))
     rarity = F.log(1 + (F.col("n_docs") - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
     weights = terms.join(spread, "term").join(F.broadcast(corpus)).select(
-        "query", "term", "mean_length", rarity.alias("rarity"))
+        "query", "term", "mean_length", rarity.alias("rarity")).checkpoint()
     norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.col("mean_length"))
     gain = F.col("rarity") * (SATURATION + 1) * F.col("tf") / (F.col("tf") + norm)
     scores = (postings.join(lengths, "doc").join(bounded_broadcast(weights), "term")

@@ -73,6 +73,25 @@ def test_ranked_search_on_tables(spark, small_tables):
     assert close(sorted(map(tuple, found.collect())), plain_ranking(tf, {q: set(t.split()) for q, t in queries.items()}, 10))
 
 
+def test_queries_are_computed_once(spark, corpus):
+    stop = spark.createDataFrame([("and",), ("the",)], "term string")
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    # Made up for the test: a repeated number, a query without number, one without text and an empty one.
+    rows = [(1, "red apples"), (1, "pears red"), (None, "green"), (2, None), (3, ""), (4, "car")]
+    queries = spark.createDataFrame(rows, "query int, text string").mapInArrow(counted, "query int, text string")
+    tf = term_frequency(text_jobs.lines_of(corpus), stop)
+    found = sorted(map(tuple, ranked_search(tf, query_terms(queries, stop)).collect()), key=lambda r: (r[0] or 0, r[1]))
+    assert made.value == len(rows)
+    counts = {(r.term, r.doc): r.tf for r in tf.collect()}
+    assert close(found, plain_ranking(counts, {None: {"green"}, 1: {"red", "apples", "pears"}, 4: {"car"}}, 10))
+
+
 def plain_phrases(lines: list, phrases: dict) -> set:
     files = defaultdict(list)
     for path, offset, line, text in sorted({(p, o, i, t) for i, p, o, t in lines}):
