@@ -5,10 +5,10 @@ With ``w = min(window, 20)``, positions ``i < j`` pair when ``j - i < w``; by de
 ``i <= max(0, n - w + 1)`` takes part (at the end of a file only one more token gets its pairs),
 and ``full_tail=True`` drops that bound. ``w <= 1`` gives no pairs.
 
-Plan (:func:`lines_with_following`): each line is tokenized where it is read, and the token arrays are
-shuffled once, by ``(path, block)`` with ``block = offset // 1 MiB``, so a file holding a large
-share of the corpus still spreads over many tasks. Two branches read that one shuffle (both use
-all of its columns, so Spark reuses the exchange):
+Plan (:func:`lines_with_following`): each line is tokenized where it is read, and its tokens are
+shuffled once, joined to one string, by ``(path, block)`` with ``block = offset // 1 MiB``, so a file
+holding a large share of the corpus still spreads over many tasks. Two branches read that one shuffle
+(both use all of its columns, so Spark reuses the exchange):
 
 * per block, a small summary -- its token count and its first ``w - 1`` tokens -- is aggregated
   without a further shuffle and turned, per file, into the block's starting position, the
@@ -53,9 +53,9 @@ def _block_summaries(shuffled: DataFrame, reach: int) -> DataFrame:
     collected as a set (copies are identical rows, so they collapse), which is bounded by the
     block's bytes.
     """
-    entry = F.when(F.size("tokens") > 0, F.struct(
-        "offset", "line_id", F.size("tokens").cast("long").alias("n"),
-        F.slice("tokens", 1, reach).alias("head")))
+    entry = F.when(F.col("ntok") > 0, F.struct(
+        "offset", "line_id", F.col("ntok").alias("n"),
+        F.slice(F.split("joined", " ", reach + 1), 1, reach).alias("head")))
     blocks = (shuffled.groupBy("path", "block")
               .agg(F.array_sort(F.collect_set(entry)).alias("lines")))
     blocks = blocks.select(
@@ -86,6 +86,7 @@ def lines_with_following(raw: DataFrame, reach: int, tokenize: Callable[[str], C
 
     ``start`` is the file position of the line's first token, ``file_total`` the file's token
     count and ``follow`` the first ``reach`` tokens after the line in its file (fewer at the end).
+    The tokens that ``tokenize`` finds must not hold blanks.
     """
     reach = max(reach, 1)
     shuffled = raw.select(
@@ -93,15 +94,17 @@ def lines_with_following(raw: DataFrame, reach: int, tokenize: Callable[[str], C
         # Non-nullable, so both branches below keep identical plans and share the shuffle.
         F.coalesce(F.floor(F.col("byte_offset") / F.lit(block_bytes)).cast("long"),
                    F.lit(0).cast("long")).alias("block"),
-        tokenize("text").alias("tokens"),
+        # An array takes about twice the shuffled bytes of a string, so tokens are split after the shuffle.
+        F.array_join(tokenize("text"), " ").alias("joined"),
+        F.size(tokenize("text")).cast("long").alias("ntok"),
     ).filter(F.col("path").isNotNull()).repartition("path", "block")
     summaries = _block_summaries(shuffled, reach)
 
     in_block = Window.partitionBy("path", "block").orderBy("offset", "line_id")
     once = (shuffled.withColumn("prev", F.lag("line_id").over(in_block))
             .filter(F.col("prev").isNull() | (F.col("prev") != F.col("line_id")))
-            .withColumn("ntok", F.size("tokens").cast("long"))
-            .filter(F.col("ntok") > 0))
+            .filter(F.col("ntok") > 0)
+            .withColumn("tokens", F.split("joined", " ")))
     lines = once.select(
         "line_id", "path", "offset", "block", "tokens", "ntok",
         F.coalesce(F.sum("ntok").over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
@@ -180,19 +183,22 @@ def _counted_pairs(window: int):
                 pairs.append(np.minimum(one, other) * len(names) + np.maximum(one, other))
             pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
             first, second = np.divmod(pairs, max(len(names), 1))
-            yield pa.record_batch([names.take(pa.array(first)), names.take(pa.array(second)), pa.array(counts, pa.int64())],
-                                  names=["word_a", "word_b", "count"])
+            pair = pc.binary_join_element_wise(names.take(pa.array(first)), names.take(pa.array(second)), " ")
+            yield pa.record_batch([pair, pa.array(counts, pa.int64())], names=["pair", "count"])
     return run
 
 
 def cooccurrence(raw: DataFrame, window: int = 2, full_tail: bool = False) -> DataFrame:
     """Unordered pair counts: ``word_a, word_b, count`` with ``word_a <= word_b`` (binary).
 
-    Each batch of lines is counted where it is read, so that no pair becomes a row of its own.
+    Each batch of lines is counted where it is read, so that no pair becomes a row of its own. Until the
+    counts are summed, a pair is one string, its words parted by a blank, which is smaller to shuffle than two.
     """
     return (_pair_sources(raw, window, full_tail).select("reach", "sources")
-            .mapInArrow(_counted_pairs(effective_window(window)), "word_a string, word_b string, count long")
-            .groupBy("word_a", "word_b").agg(F.sum("count").alias("count")))
+            .mapInArrow(_counted_pairs(effective_window(window)), "pair string, count long")
+            .groupBy("pair").agg(F.sum("count").alias("count"))
+            .select(F.substring_index("pair", " ", 1).alias("word_a"),
+                    F.substring_index("pair", " ", -1).alias("word_b"), "count"))
 
 
 def top_neighbors(counts: DataFrame, k: int = 5) -> DataFrame:

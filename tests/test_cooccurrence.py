@@ -126,3 +126,26 @@ def test_top_neighbors_and_shares(raw):
 def test_counted_pairs_are_no_rows_of_their_own(raw):
     plan = co.cooccurrence(raw, 3)._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan
+
+
+def test_words_are_shuffled_as_plain_strings(raw):
+    execution = co.cooccurrence(raw, 3)._jdf.queryExecution()
+    nodes, shuffled = [execution.sparkPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.schema().simpleString())
+    assert shuffled and not any("array" in columns for columns in shuffled)
+    assert "hashpartitioning(pair" in execution.executedPlan().toString()
+
+
+def test_lines_without_text_or_path_or_offset(spark):
+    # Made up for the test: copies, an empty text and missing values.
+    rows = [(1, "/a", 0, "x y"), (2, "/a", 4, None), (2, "/a", 4, None), (3, "/a", 5, ""), (4, "/a", 6, "z x"),
+            (4, "/a", 6, "z x"), (5, None, 0, "p q"), (6, "/b", None, "m"), (7, "/b", 0, "n")]
+    got = sorted(map(tuple, co.cooccurrence(spark.createDataFrame(rows, SCHEMA), 2, full_tail=True).collect()))
+    assert got == [("m", "n", 1), ("x", "y", 1), ("x", "z", 1), ("y", "z", 1)]
+    lines = co.numbered_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("path", "start")
+    assert [(r.line_id, r.start, r.tokens, r.ntok) for r in lines.collect()] == [
+        (1, 0, ["x", "y"], 2), (4, 2, ["z", "x"], 2), (6, 0, ["m"], 1), (7, 1, ["n"], 1)]
