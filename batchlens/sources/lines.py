text_folder_load_job: text files are read once

Symptom: Loading folders of text files read every file twice, once for its lines and once only to add up the length of each split.
Evidence: With 12,357 files (139 MB), two stages of 3,090 tasks each read all 1,700,000 lines and decoded the path of each.
Fix: Lines are shuffled once by file and split. The offsets within a split and the lengths of the splits both come from that shuffle, so Spark reuses it.
Effect: at 1 GB of input CPU 2474 -> 2110 s, shuffle 4.70 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.16 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9334 -> 6693 s, shuffle 29.46 -> 28.40 GB, spill 0.00 -> 0.00 GB, read 21.68 -> 13.23 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2572 -> 2117 s, shuffle 4.70 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.16 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -72,7 +72,8 @@ def read_text_files(spark: SparkSession, paths: str | list[str], with_offsets: b
 
     Reads with ``lineSep="\\n"`` so a CR of a CRLF file stays in the value and counts in the
     byte length; the offset is a two-level running sum of line lengths, first within each file
-    split (in scan order) and then over the splits of a file. A trailing CR is stripped last.
+    split (in scan order) and then over the splits of a file. Both levels read the same shuffle, so
+    that files are read once. A trailing CR is stripped last.
     In folders, files whose names start with ``_`` or ``.`` are skipped, as Spark's own markers have such
     names; to list one is an error.
     """
@@ -81,32 +82,30 @@ def read_text_files(spark: SparkSession, paths: str | list[str], with_offsets: b
     if hidden:
         raise ValueError(f"names that start with _ or . can't be read: {hidden}")
     df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
-    meta = df.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value"),
-    )
     # file_path is a URI; decode percent-escapes so names with spaces read as written.
-    decoded = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
+    decoded = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
     if below is None:
         path = F.regexp_replace(decoded, r"^file:(//)?", "")
     else:
         path = F.substring(F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""),
                            F.lit(len(absolute_path(spark, below)) + 1), F.lit(2 ** 31 - 1))
-    meta = meta.withColumn("path", path)
-    meta = meta.withColumn("doc", base_name("path"))
+    lines = df.select(
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value"),
+    )
+    doc, text = base_name("path").alias("doc"), F.regexp_replace("value", r"\r\z", "").alias("text")
     if not with_offsets:
-        return meta.select("line_id", "path", "doc", F.regexp_replace("value", r"\r\z", "").alias("text"))
-    meta = meta.withColumn("len", utf8_length("value") + F.lit(1))
+        return lines.select("line_id", "path", doc, text)
+    length = utf8_length("value") + F.lit(1)
     in_split = Window.partitionBy("path", "split_start").orderBy("line_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    meta = meta.withColumn("rel", F.coalesce(F.sum("len").over(in_split), F.lit(0)))
-    splits = meta.groupBy("path", "split_start").agg(F.sum("len").alias("split_bytes"))
+        Window.unboundedPreceding, Window.currentRow)
+    ended = lines.repartition("path", "split_start").withColumn("end", F.sum(length).over(in_split))
+    splits = ended.groupBy("path", "split_start").agg(F.max("end").alias("split_bytes"))
     earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.select("path", "split_start",
                            F.coalesce(F.sum("split_bytes").over(earlier), F.lit(0)).alias("base"))
-    return (meta.join(splits, ["path", "split_start"])
-            .select("line_id", "path", "doc", (F.col("base") + F.col("rel")).cast("long").alias("offset"),
-                    F.regexp_replace("value", r"\r\z", "").alias("text")))
+    return (ended.join(splits, ["path", "split_start"])
+            .select("line_id", "path", doc, (F.col("base") + F.col("end") - length).cast("long").alias("offset"), text))

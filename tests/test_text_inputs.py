@@ -107,3 +107,27 @@ def test_text_folder(spark, tmp_path):
     assert text_jobs.text_folder_load_job(spark, str(tmp_path)).count() == 8
     with pytest.raises(ValueError, match="_x"):
         text_jobs.text_folder_load_job(spark, str(tmp_path), ["_x"])
+
+
+def test_offsets_in_split_files_read_once(spark, tmp_path):
+    # Made up for the test: lines of many lengths, empty ones, CR LF and no final line end, over many splits.
+    files = {"a+b %.txt": "".join("é" * (k % 7) + "x" * (k * k % 90) + ("\r\n" if k % 5 == 0 else "\n") for k in range(400)),
+             "sub/a+b %.txt": "one\n\nlast", "empty.txt": ""}
+    expected = []
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+        offset = 0
+        for line in content.encode().splitlines(keepends=True):
+            expected.append((f"/{name}", offset, line.decode().rstrip("\r\n")))
+            offset += len(line)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = text_jobs.text_folder_load_job(spark, str(tmp_path))
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.path, r.offset, r.text) for r in rows) == sorted(expected)
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan text") == 1
